@@ -193,12 +193,15 @@ def seed_cities_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Typed requests
 # --------------------------------------------------------------------------
 
-def membership_as_of(requests: DataFrame, checks: DataFrame) -> DataFrame:
-    """Add ``subscribed`` from the user's latest check at or before each request.
+def membership_as_of(requests: DataFrame, checks: DataFrame, out: str = "subscribed",
+                     errors_as_null: bool = False) -> DataFrame:
+    """Add ``out`` from the user's latest check at or before each request.
 
     Checks and requests are merged into one ordered stream per user (checks
     first at equal times) and the last check is carried forward with the
-    skew-safe scan, so no request is paired with more than one check.
+    skew-safe scan, so no request is paired with more than one check. A
+    missing check or an API error (null status) means not subscribed, or
+    null with ``errors_as_null``.
     """
     req = requests.select("event_id", "tg_id", "ts", F.lit(1).alias("_tag"),
                           F.lit(None).cast("struct<status:string>").alias("_check"))
@@ -206,9 +209,12 @@ def membership_as_of(requests: DataFrame, checks: DataFrame) -> DataFrame:
                         F.struct("status").alias("_check"))
     carried = carry_last(req.unionByName(chk), ["tg_id"], ["ts", "_tag", "event_id"],
                          F.col("_check"), hour_bucket(F.col("ts")), "_last_check")
-    answers = (carried.where(F.col("_tag") == 1)
-               .select("event_id", is_subscribed(F.col("_last_check.status")).alias("subscribed")))
-    return requests.join(answers, "event_id", "inner")
+    status = F.col("_last_check.status")
+    answer = (F.when(status.isNotNull(), is_subscribed(status)) if errors_as_null
+              else is_subscribed(status))
+    answers = carried.where(F.col("_tag") == 1).select(F.col("event_id").alias("_eid"),
+                                                      answer.alias(out))
+    return (requests.join(answers, requests.event_id == answers._eid, "inner").drop("_eid"))
 
 
 def classify_requests(requests: DataFrame, checks: DataFrame, exact: DataFrame,

@@ -161,3 +161,32 @@ SELECT week_start, CASE WHEN src IS NULL OR src = '' THEN '(none)' ELSE src END
        count(*) AS new_users
 FROM s GROUP BY 1, 2
 """.replace("{ws}", WS_RE2)
+
+
+def apply_last_city(users: DataFrame, selections: DataFrame) -> DataFrame:
+    """Set ``last_city`` to each user's latest selected name; advance ``updated_at``.
+
+    ``selections`` has event_id, tg_id, ts and city_name_uk; ``last_seen_at``
+    is left alone and unknown users are ignored.
+    """
+    latest = selections.groupBy("tg_id").agg(
+        F.max_by(F.struct("city_name_uk", "ts"), F.struct("ts", "event_id")).alias("_c"))
+    joined = users.join(latest, "tg_id", "left")
+    hit = F.col("_c").isNotNull()
+    return joined.select(
+        "id", "tg_id", "username", "first_name", "lang",
+        F.when(hit, F.col("_c.city_name_uk")).otherwise(F.col("last_city")).alias("last_city"),
+        "is_active", "is_blocked", "created_at",
+        F.when(hit, F.col("_c.ts")).otherwise(F.col("updated_at")).alias("updated_at"),
+        "last_seen_at", "utm_source")
+
+
+def city_history_rows(users: DataFrame, selections: DataFrame, id_offset: int = 0) -> DataFrame:
+    """One user_city_history row per selection of a known user, with the name as chosen.
+
+    The row id is ``id_offset + event_id`` of the selection, so replaying a
+    selection reproduces its row.
+    """
+    return (selections.join(users.select(F.col("id").alias("user_id"), "tg_id"), "tg_id", "inner")
+            .select((F.lit(id_offset) + F.col("event_id")).alias("id"), "user_id", "city_code",
+                    "city_name_uk", F.col("ts").alias("selected_at")))
