@@ -18,7 +18,7 @@ from ..functions.folds import ship_by_value
 from ..functions.joins import broadcast_if_small
 from ..functions.outcomes import is_subscribed
 from ..functions.scans import carry_last
-from ..functions.text import WS_RE2, search_key
+from ..functions.text import MENU_BUTTONS, WS_RE2, search_key
 from ..sources.tables import read_table
 from .updates import city_requests, typed_texts
 
@@ -342,3 +342,88 @@ SELECT p.code, count(DISTINCT p.event_id) AS presses, count(DISTINCT p.tg_id) AS
 FROM p LEFT JOIN cities c ON c.code = p.code
 GROUP BY p.code
 """
+
+_TEXTS_SQL = "SELECT DISTINCT text FROM updates WHERE kind = 'message' AND text IS NOT NULL"
+_DIM_SQL = """
+  SELECT a.alias, lower(a.alias) AS alias_key, c.code, c.name_uk, c.channel_url
+  FROM city_aliases a JOIN cities c ON a.city_code = c.code
+  WHERE c.is_active AND a.city_code IS NOT NULL"""
+_KEY_SQL = SEARCH_KEY_SQL
+
+MATCH_PREFIX_SQL = f"""
+WITH k AS (SELECT text, {_KEY_SQL} AS key FROM ({_TEXTS_SQL})),
+dim AS ({_DIM_SQL}),
+m AS (
+  SELECT k.text, d.alias, d.code, d.name_uk, d.channel_url,
+         row_number() OVER (PARTITION BY k.text ORDER BY length(d.alias), d.alias, d.code) AS rank
+  FROM k JOIN dim d ON starts_with(d.alias_key, k.key))
+SELECT text, CAST(rank AS INTEGER) AS rank, alias, code, name_uk, channel_url FROM m WHERE rank <= 5
+"""
+
+_RESOLVE_SQL = f"""
+dim AS ({_DIM_SQL}),
+exact AS (
+  SELECT alias_key, code, name_uk, channel_url FROM (
+    SELECT *, row_number() OVER (PARTITION BY alias_key ORDER BY code) AS rn FROM dim) WHERE rn = 1),
+keys AS (SELECT DISTINCT {_KEY_SQL} AS key FROM inputs),
+best AS (
+  SELECT key, code, name_uk, channel_url FROM (
+    SELECT keys.key, d.code, d.name_uk, d.channel_url,
+           row_number() OVER (PARTITION BY keys.key ORDER BY length(d.alias), d.alias, d.code) AS rn
+    FROM keys JOIN dim d ON starts_with(d.alias_key, keys.key)) WHERE rn = 1),
+resolved AS (
+  SELECT keys.key,
+         coalesce(e.code, b.code) AS code, coalesce(e.name_uk, b.name_uk) AS name_uk,
+         CASE WHEN e.code IS NOT NULL THEN e.channel_url ELSE b.channel_url END AS channel_url,
+         CASE WHEN e.code IS NOT NULL THEN 'exact' WHEN b.code IS NOT NULL THEN 'prefix'
+              ELSE 'none' END AS match_type
+  FROM keys LEFT JOIN exact e ON e.alias_key = keys.key LEFT JOIN best b ON b.key = keys.key)"""
+
+RESOLVE_CITY_SQL = f"""
+WITH inputs AS ({_TEXTS_SQL}),
+{_RESOLVE_SQL}
+SELECT i.text, r.code, r.name_uk, r.channel_url, r.match_type
+FROM inputs i JOIN resolved r ON r.key = {_KEY_SQL.replace('text', 'i.text')}
+"""
+
+_BUTTONS_SQL = ", ".join("'" + b.replace("'", "''") + "'" for b in MENU_BUTTONS)
+_REQUESTS_SQL = f"""
+  SELECT DISTINCT ON (event_id) event_id, tg_id, ts, text FROM updates
+  WHERE kind = 'message' AND text IS NOT NULL AND NOT starts_with(text, '/')
+    AND text NOT IN ({_BUTTONS_SQL})"""
+
+CLASSIFY_REQUESTS_SQL = f"""
+WITH inputs AS ({_REQUESTS_SQL}),
+{_RESOLVE_SQL},
+m AS (
+  SELECT i.event_id, i.tg_id, r.code, r.channel_url, r.match_type,
+         (SELECT c.status FROM membership_checks c WHERE c.tg_id = i.tg_id AND c.ts <= i.ts
+          ORDER BY c.ts DESC, c.event_id DESC LIMIT 1) AS status
+  FROM inputs i JOIN resolved r ON r.key = {_KEY_SQL.replace('text', 'i.text')})
+SELECT event_id, tg_id, code,
+       CASE WHEN match_type = 'none' THEN 'not_found'
+            WHEN channel_url IS NULL OR channel_url = '' THEN 'no_channel'
+            WHEN coalesce(status IN ('member', 'administrator', 'creator'), false) THEN 'granted'
+            ELSE 'needs_subscription' END AS outcome
+FROM m
+"""
+
+UNRESOLVED_CITY_TEXTS_SQL = f"""
+WITH inputs AS ({_REQUESTS_SQL}),
+{_RESOLVE_SQL}
+SELECT r.key AS search_key, count(*) AS requests, count(DISTINCT i.tg_id) AS users,
+       min(i.ts) AS first_ts, max(i.ts) AS last_ts
+FROM inputs i JOIN resolved r ON r.key = {_KEY_SQL.replace('text', 'i.text')}
+WHERE r.match_type = 'none'
+GROUP BY r.key
+"""
+
+SEED_CITIES_SQL = """
+WITH missing AS (
+  SELECT code AS city_code, code AS alias FROM cities c
+  WHERE NOT EXISTS (SELECT 1 FROM city_aliases a WHERE a.city_code = c.code AND a.alias = c.code)),
+top AS (SELECT coalesce(max(id), 0) AS top FROM city_aliases)
+SELECT id, city_code, alias FROM city_aliases
+UNION ALL
+SELECT top + row_number() OVER (ORDER BY city_code) AS id, city_code, alias FROM missing, top
+"""
