@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.calendar import week_start
@@ -52,41 +52,33 @@ def upsert_profiles(users: DataFrame, events: DataFrame, id_offset: int = 0) ->
     per_user = events.groupBy("tg_id").agg(
         F.max_by(F.struct("username", "first_name", "ts"), o).alias("_last"),
         F.min_by(F.struct("ts", "event_id"), o).alias("_first"))
-    old = users.withColumn("_present", F.lit(True))
-    merged = old.join(per_user, "tg_id", "full_outer")
-
-    has_event = F.col("_last").isNotNull()
-    existing = F.col("_present").isNotNull()
-    new_id = F.lit(id_offset) + F.col("_first.event_id")
-
-    def pick(name: str, from_event: Column, default: Column) -> Column:
-        return (F.when(existing & has_event, from_event)
-                .when(existing, F.col(name))
-                .otherwise(default)).alias(name)
 
+    hit = F.col("_last").isNotNull()
     ts_last = F.col("_last.ts")
-    out = merged.select(
-        F.when(existing, F.col("id")).otherwise(new_id).alias("id"),
-        "tg_id",
-        pick("username", F.col("_last.username"), F.col("_last.username")),
-        pick("first_name", F.col("_last.first_name"), F.col("_last.first_name")),
-        pick("lang", F.col("lang"), F.lit("uk")),
-        pick("last_city", F.col("last_city"), F.lit(None).cast("string")),
-        pick("is_active", F.col("is_active"), F.lit(True)),
-        pick("is_blocked", F.col("is_blocked"), F.lit(False)),
-        pick("created_at", F.col("created_at"), F.col("_first.ts")),
-        pick("updated_at", ts_last, ts_last),
-        pick("last_seen_at", ts_last, ts_last),
-        pick("utm_source", F.col("utm_source"), F.lit(None).cast("string")),
-        existing.alias("_existing"))
+    updated = users.join(per_user, "tg_id", "left").select(
+        "id", "tg_id",
+        F.when(hit, F.col("_last.username")).otherwise(F.col("username")).alias("username"),
+        F.when(hit, F.col("_last.first_name")).otherwise(F.col("first_name")).alias("first_name"),
+        "lang", "last_city", "is_active", "is_blocked", "created_at",
+        F.when(hit, ts_last).otherwise(F.col("updated_at")).alias("updated_at"),
+        F.when(hit, ts_last).otherwise(F.col("last_seen_at")).alias("last_seen_at"),
+        "utm_source")
+
+    new = (per_user.join(users.select("tg_id"), "tg_id", "left_anti")
+           .withColumn("_new_id", F.lit(id_offset) + F.col("_first.event_id")))
     # Guard: a new id must not be an existing user's id.
     taken = users.select(F.col("id").alias("_taken"))
-    clash = (out.where(~F.col("_existing"))
-             .join(taken, F.col("id") == F.col("_taken"), "left_semi")
-             .select(F.raise_error(F.lit("new user id already in use")).cast("long").alias("id"),
-                     *[F.lit(None).cast(f.dataType).alias(f.name)
-                       for f in SCHEMAS["users"].fields[1:]]))
-    return out.drop("_existing").unionByName(clash)
+    checked = new.join(taken, F.col("_new_id") == F.col("_taken"), "left")
+    new_id = F.when(F.col("_taken").isNull(), F.col("_new_id")).otherwise(
+        F.raise_error(F.lit("new user id already in use")).cast("long"))
+    created = checked.select(
+        new_id.alias("id"), "tg_id", F.col("_last.username").alias("username"),
+        F.col("_last.first_name").alias("first_name"), F.lit("uk").alias("lang"),
+        F.lit(None).cast("string").alias("last_city"), F.lit(True).alias("is_active"),
+        F.lit(False).alias("is_blocked"), F.col("_first.ts").alias("created_at"),
+        ts_last.alias("updated_at"), ts_last.alias("last_seen_at"),
+        F.lit(None).cast("string").alias("utm_source"))
+    return updated.unionByName(created)
 
 
 def sync_user_profiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
