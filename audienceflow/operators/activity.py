@@ -140,10 +140,16 @@ def rolling_active_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rolling_active_users(_updates(spark, tables_dir))
 
 
-def approx_daily_active_users(updates: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate of distinct senders per day (repeats do not matter)."""
+def approx_daily_active_users(updates: DataFrame, lg_k: int = 16) -> DataFrame:
+    """HyperLogLog estimate of distinct senders per day (repeats do not matter).
+
+    Each partition builds a sketch of 2^``lg_k`` registers per day and the
+    sketches are merged, so memory is fixed whatever the traffic; with
+    ``lg_k`` 16 the relative standard error is about 0.4 %. The sketches are
+    mergeable, so weekly or monthly figures can be built from daily ones.
+    """
     return (updates.groupBy(utc_date(F.col("ts")).alias("day"))
-            .agg(F.approx_count_distinct("tg_id", rsd).alias("users_estimate")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("tg_id", lg_k)).alias("users_estimate")))
 
 
 def approx_daily_active_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from .. import config
 from ..functions.calendar import hour_bucket
 from ..functions.folds import ship_by_value
-from ..functions.joins import broadcast_if_small
+from ..functions.joins import BROADCAST_ROW_LIMIT, broadcast_if_small
 from ..functions.outcomes import is_subscribed
 from ..functions.scans import carry_last
 from ..functions.text import MENU_BUTTONS, WS_RE2, search_key
@@ -57,10 +57,27 @@ def prefix_index(dim: DataFrame, k: int = config.PREFIX_MATCHES) -> DataFrame:
             .select("prefix", F.col("rank").cast("int").alias("rank"), "alias", *CITY))
 
 
+def lookups(aliases: DataFrame, cities: DataFrame, k: int = config.PREFIX_MATCHES,
+            max_rows: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, DataFrame]:
+    """The exact and prefix lookup tables, broadcast when provably small.
+
+    One small job counts the alias dimension and its prefixes; the exact
+    table has at most one row per alias and the prefix index at most ``k``
+    rows per prefix, so both bounds are known before anything is shipped.
+    Beyond the bound the tables are returned unhinted and joined by shuffle.
+    """
+    dim = alias_dimension(aliases, cities)
+    stats = dim.agg(F.count("*").alias("n"),
+                    F.coalesce(F.sum(F.char_length("alias_key") + 1), F.lit(0)).alias("p")).first()
+    exact, index = exact_lookup(dim), prefix_index(dim, k)
+    if stats.n <= max_rows and stats.p * k <= max_rows:
+        return F.broadcast(exact), F.broadcast(index)
+    return exact, index
+
+
 def _lookups(spark: SparkSession, tables_dir: str, k: int):
-    dim = alias_dimension(read_table(spark, tables_dir, "city_aliases"),
-                          read_table(spark, tables_dir, "cities"))
-    return broadcast_if_small(exact_lookup(dim)), broadcast_if_small(prefix_index(dim, k))
+    return lookups(read_table(spark, tables_dir, "city_aliases"),
+                   read_table(spark, tables_dir, "cities"), k)
 
 
 def match_alias(texts: DataFrame, exact: DataFrame) -> DataFrame:

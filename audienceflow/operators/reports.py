@@ -125,12 +125,16 @@ def repeat_unsubscribers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repeat_unsubscribers(read_table(spark, tables_dir, "unsubscriptions"))
 
 
-def approx_city_reach(history: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Selections and an HyperLogLog++ estimate of distinct users per city code."""
+def approx_city_reach(history: DataFrame, lg_k: int = 16) -> DataFrame:
+    """Selections and a HyperLogLog estimate of distinct users per city code.
+
+    Fixed-size mergeable sketches (2^``lg_k`` registers, about 0.4 %
+    relative standard error) replace per-city sets of user ids.
+    """
     return (history.where(F.col("city_code").isNotNull() & F.col("user_id").isNotNull())
             .groupBy("city_code")
             .agg(F.count("*").alias("selections"),
-                 F.approx_count_distinct("user_id", rsd).alias("users_estimate")))
+                 F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).alias("users_estimate")))
 
 
 def approx_city_reach_job(spark: SparkSession, tables_dir: str) -> DataFrame:
