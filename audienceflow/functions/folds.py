@@ -20,6 +20,7 @@ from typing import Protocol
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -34,6 +35,19 @@ def ship_by_value(*modules: str) -> None:
         cloudpickle.register_pickle_by_value(sys.modules[name])
 
 
+def _co_locate(df: DataFrame, keys: list[str], order: Sequence[str]) -> DataFrame:
+    """Hash-partition by a digest of the keys, then sort by keys and order.
+
+    Partitioning on the digest rather than on the key columns themselves
+    keeps this shuffle even when the input is already partitioned by the
+    keys (say, by a join on them): that input partitioning may have been cut
+    into pieces by adaptive skew handling, which would split a key across
+    tasks. A user repartition is never split, so each key stays whole.
+    """
+    return (df.repartition(F.xxhash64(*keys))
+            .sortWithinPartitions(*keys, *order))
+
+
 class Machine(Protocol):
     def start(self) -> object: ...
 
@@ -57,9 +71,7 @@ def keyed_fold(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     names = schema.names
     nk = len(keys)
     order_cols = [c for c in order if c not in keys]
-    ordered = (df.select(*dict.fromkeys(keys + inputs + order_cols))
-               .repartition(*keys)
-               .sortWithinPartitions(*keys, *order))
+    ordered = _co_locate(df.select(*dict.fromkeys(keys + inputs + order_cols)), keys, order)
 
     ship_by_value(__name__, type(machine).__module__)
 
@@ -79,3 +91,52 @@ def keyed_fold(df: DataFrame, keys: Sequence[str], order: Sequence[str],
             yield pd.DataFrame.from_records(rows, columns=names)
 
     return ordered.mapInPandas(run, schema)
+
+
+class Summarizer(Protocol):
+    def start(self) -> object: ...
+
+    def add(self, state: object, values: tuple) -> None: ...
+
+    def finish(self, state: object) -> tuple: ...
+
+
+def keyed_summaries(df: DataFrame, keys: Sequence[str], order: Sequence[str],
+                    inputs: Sequence[str], summarizer: Summarizer,
+                    outputs: Sequence[tuple[str, T.DataType]]) -> DataFrame:
+    """Fold each key's rows in ``order`` into one summary row (keys + ``outputs``).
+
+    Like ``keyed_fold`` it streams sorted partitions, holding one key's
+    summary state at a time.
+    """
+    keys, inputs = list(keys), list(inputs)
+    in_fields = {f.name: f for f in df.schema.fields}
+    schema = T.StructType([in_fields[c] for c in keys]
+                          + [T.StructField(n, t, True) for n, t in outputs])
+    names = schema.names
+    nk = len(keys)
+    order_cols = [c for c in order if c not in keys]
+    ordered = _co_locate(df.select(*dict.fromkeys(keys + inputs + order_cols)), keys, order)
+    ship_by_value(__name__, type(summarizer).__module__)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, state = None, None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            columns = [pdf[c].astype(object).where(pdf[c].notna(), None).tolist()
+                       for c in keys + inputs]
+            rows = []
+            for row in zip(*columns):
+                key = row[:nk]
+                if key != current:
+                    if current is not None:
+                        rows.append(current + summarizer.finish(state))
+                    current, state = key, summarizer.start()
+                summarizer.add(state, row[nk:])
+            if rows:
+                yield pd.DataFrame.from_records(rows, columns=names)
+        if current is not None:
+            yield pd.DataFrame.from_records([current + summarizer.finish(state)], columns=names)
+
+    return ordered.mapInPandas(run, schema)

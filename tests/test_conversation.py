@@ -125,3 +125,16 @@ def test_final_sessions_and_selections(spark, dims):
         [], SCHEMAS["user_city_history"]), sel)
     assert new_users.where(F.col("tg_id") == 5).first().last_city == "Київ"
     assert history.count() == 1
+
+
+def test_heavy_users_split_into_segments_give_the_same_replay(spark, odd):
+    from frames import spark_rows
+
+    from audienceflow.sources.tables import read_table
+    exact, index = cities.lookups(read_table(spark, odd, "city_aliases"),
+                                  read_table(spark, odd, "cities"), 1)
+    args = (read_table(spark, odd, "updates"), read_table(spark, odd, "users"),
+            read_table(spark, odd, "membership_checks").dropDuplicates(["event_id"]), exact, index)
+    whole = spark_rows(cv.conversation(*args, heavy_user_rows=None))[1]
+    split = spark_rows(cv.conversation(*args, heavy_user_rows=300))[1]
+    assert whole == split
