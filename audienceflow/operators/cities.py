@@ -216,22 +216,23 @@ def membership_as_of(requests: DataFrame, checks: DataFrame, out: str = "subscri
 
     Checks and requests are merged into one ordered stream per user (checks
     first at equal times) and the last check is carried forward with the
-    skew-safe scan, so no request is paired with more than one check. A
-    missing check or an API error (null status) means not subscribed, or
-    null with ``errors_as_null``.
+    skew-safe scan, so no request is paired with more than one check and the
+    requests keep their own columns without a join back. A missing check or
+    an API error (null status) means not subscribed, or null with
+    ``errors_as_null``.
     """
-    req = requests.select("event_id", "tg_id", "ts", F.lit(1).alias("_tag"),
-                          F.lit(None).cast("struct<status:string>").alias("_check"))
+    req = requests.withColumn("_tag", F.lit(1)).withColumn(
+        "_check", F.lit(None).cast("struct<status:string>"))
     chk = checks.select("event_id", "tg_id", "ts", F.lit(0).alias("_tag"),
                         F.struct("status").alias("_check"))
-    carried = carry_last(req.unionByName(chk), ["tg_id"], ["ts", "_tag", "event_id"],
-                         F.col("_check"), hour_bucket(F.col("ts")), "_last_check")
+    merged = req.unionByName(chk, allowMissingColumns=True)
+    carried = carry_last(merged, ["tg_id"], ["ts", "_tag", "event_id"], F.col("_check"),
+                         hour_bucket(F.col("ts")), "_last_check")
     status = F.col("_last_check.status")
     answer = (F.when(status.isNotNull(), is_subscribed(status)) if errors_as_null
               else is_subscribed(status))
-    answers = carried.where(F.col("_tag") == 1).select(F.col("event_id").alias("_eid"),
-                                                      answer.alias(out))
-    return (requests.join(answers, requests.event_id == answers._eid, "inner").drop("_eid"))
+    return (carried.where(F.col("_tag") == 1).withColumn(out, answer)
+            .select(*requests.columns, out))
 
 
 def classify_requests(requests: DataFrame, checks: DataFrame, exact: DataFrame,

@@ -359,7 +359,8 @@ def prepare_updates(updates: DataFrame, users: DataFrame, checks: DataFrame, exa
     * ``epoch``: admin cache resets before the update; ``audience``: whether
       any user is reachable.
     """
-    rows = distinct_updates(updates)
+    rows = distinct_updates(updates.select("event_id", "tg_id", "ts", "kind", "text", "data",
+                                           "caption", "photo_ids"))
     is_msg = F.col("kind") == "message"
     rows = rows.withColumn(
         "cls", F.when(is_msg, message_class(F.col("text"))).otherwise(callback_class(F.col("data"))))
@@ -425,7 +426,12 @@ def conversation(updates: DataFrame, users: DataFrame, checks: DataFrame, exact:
 
     heavy = (updates.groupBy("tg_id").agg(F.count("*").alias("_n"))
              .where(F.col("_n") > heavy_user_rows).select("tg_id", F.lit(True).alias("_heavy")))
-    flagged = prepared.join(heavy, "tg_id", "left")
+    # One small aggregate decides whether any user needs splitting at all.
+    if heavy.limit(1).count() == 0:
+        whole = keyed_fold(prepared, ["tg_id"], ["t_us", "event_id"], INPUTS, _Adapter(machine),
+                           OUTPUTS)
+        return whole.select(*columns)
+    flagged = prepared.join(F.broadcast(heavy), "tg_id", "left")
     light = flagged.where(F.col("_heavy").isNull()).withColumn("_init", F.lit(None).cast("string"))
     light_out = keyed_fold(light, ["tg_id"], ["t_us", "event_id"], INPUTS + ["_init"],
                            _Adapter(machine), OUTPUTS)
