@@ -29,6 +29,7 @@ from .. import config
 from ..functions.calendar import hour_bucket
 from ..functions.outcomes import reachable
 from ..functions.scans import carry_last, running_sums
+from ..session import checkpoint_dir
 from ..sources.tables import read_table
 from .updates import distinct_updates
 
@@ -44,7 +45,8 @@ def _probe_features(probes: DataFrame, updates: DataFrame, results: DataFrame,
     Updates and results at the probe's own instant do not count.
     """
     # Rows are ordered by (ts, _tag, _src, _seq): probes (_tag 0) come before
-    # events of the same instant, and (_src, _seq) is unique per kind of row.
+    # events of the same instant, and (_src, _seq) is unique per kind of row
+    # (probes: 0 at the probe time, 1 thirty days earlier).
     ev = distinct_updates(updates).select(
         "tg_id", "ts", F.lit(1).alias("_u"), (F.col("kind") == "callback").cast("int").alias("_c"),
         F.lit(0).alias("_r"), F.lit(0).alias("_f"), F.lit(0).alias("_x"), F.lit(0).alias("_b"),
@@ -66,8 +68,8 @@ def _probe_features(probes: DataFrame, updates: DataFrame, results: DataFrame,
     p_now = probes.select("tg_id", "ts", *zeros, F.lit(0).alias("_tag"), F.lit(0).alias("_src"),
                           F.col("probe_id").alias("_seq"))
     p_old = probes.select("tg_id", (F.col("ts") - month).alias("ts"), *zeros,
-                          F.lit(0).alias("_tag"), F.lit(0).alias("_src"),
-                          (-F.col("probe_id") - 1).alias("_seq"))
+                          F.lit(0).alias("_tag"), F.lit(1).alias("_src"),
+                          F.col("probe_id").alias("_seq"))
     timeline = ev.unionByName(res).unionByName(blocks).unionByName(p_now).unionByName(p_old)
     order = ["ts", "_tag", "_src", "_seq"]
     bucket = hour_bucket(F.col("ts"))
@@ -77,11 +79,11 @@ def _probe_features(probes: DataFrame, updates: DataFrame, results: DataFrame,
     last = carry_last(sums, ["tg_id"], order, F.when(F.col("_u") == 1, F.col("ts")), bucket,
                       "_last_update")
     at = last.where(F.col("_tag") == 0)
-    now = at.where(F.col("_seq") >= 0).select(
+    now = at.where(F.col("_src") == 0).select(
         F.col("_seq").alias("probe_id"), "tg_id", "ts", "cu", "cc", "cr", "cf", "cx", "cb",
         "_last_update")
-    old = at.where(F.col("_seq") < 0).select((-F.col("_seq") - 1).alias("probe_id"),
-                                            F.col("cu").alias("cu_old"))
+    old = at.where(F.col("_src") == 1).select(F.col("_seq").alias("probe_id"),
+                                             F.col("cu").alias("cu_old"))
     joined = (now.join(old, "probe_id", "left")
               .join(users.select("tg_id", "created_at", "utm_source"), "tg_id", "left"))
     day = F.lit(86400.0)
@@ -101,22 +103,31 @@ def _probe_features(probes: DataFrame, updates: DataFrame, results: DataFrame,
         F.col("utm_source").isNotNull().cast("double").alias("has_source"))
 
 
-def training_examples(deliveries: DataFrame, broadcasts: DataFrame, users: DataFrame,
-                      updates: DataFrame, results: DataFrame,
-                      unsubscriptions: DataFrame) -> DataFrame:
-    """One row per (campaign, recipient) with results: features at start and label."""
+def _examples(deliveries: DataFrame, broadcasts: DataFrame, users: DataFrame,
+              results: DataFrame) -> DataFrame:
+    """(probe_id, tg_id, ts, broadcast_id, started_at, label) per campaign recipient."""
     started = broadcasts.where(F.col("started_at").isNotNull()).select(
         F.col("id").alias("broadcast_id"), "started_at")
     outcome = (distinct_updates(results).groupBy("broadcast_id", "tg_id")
                .agg(F.max(F.coalesce(F.col("error_code") == "forbidden", F.lit(False)))
                     .cast("double").alias("label")))
-    examples = (deliveries.select("broadcast_id", "user_id")
-                .join(users.select(F.col("id").alias("user_id"), "tg_id"), "user_id", "inner")
-                .join(outcome, ["broadcast_id", "tg_id"], "inner")
-                .join(F.broadcast(started), "broadcast_id", "inner")
-                .withColumn("probe_id", F.col("broadcast_id") * F.lit(1 << 40) + F.col("user_id")))
-    probes = examples.select("probe_id", "tg_id", F.col("started_at").alias("ts"))
-    feats = _probe_features(probes, updates, results, users, unsubscriptions)
+    # Campaigns are a small dimension; their start times travel to every task.
+    return (deliveries.select("broadcast_id", "user_id")
+            .join(users.select(F.col("id").alias("user_id"), "tg_id"), "user_id", "inner")
+            .join(outcome, ["broadcast_id", "tg_id"], "inner")
+            .join(F.broadcast(started), "broadcast_id", "inner")
+            .select((F.col("broadcast_id") * F.lit(1 << 40) + F.col("user_id")).alias("probe_id"),
+                    "tg_id", F.col("started_at").alias("ts"), "broadcast_id", "started_at",
+                    "label"))
+
+
+def training_examples(deliveries: DataFrame, broadcasts: DataFrame, users: DataFrame,
+                      updates: DataFrame, results: DataFrame,
+                      unsubscriptions: DataFrame) -> DataFrame:
+    """One row per (campaign, recipient) with results: features at start and label."""
+    examples = _examples(deliveries, broadcasts, users, results)
+    feats = _probe_features(examples.select("probe_id", "tg_id", "ts"), updates, results, users,
+                            unsubscriptions)
     return examples.select("probe_id", "broadcast_id", "started_at", "label").join(
         feats, "probe_id", "inner")
 
@@ -131,18 +142,24 @@ def fit_risk_model(examples: DataFrame, holdout_campaigns: int = 2) -> RiskModel
     """Fit on all but the newest ``holdout_campaigns`` campaigns; report held-out AUC."""
     newest = (examples.select("broadcast_id", "started_at").distinct()
               .orderBy(F.desc("started_at")).limit(holdout_campaigns))
-    test = examples.join(newest.select("broadcast_id"), "broadcast_id", "left_semi")
-    train = examples.join(newest.select("broadcast_id"), "broadcast_id", "left_anti")
+    test = examples.join(F.broadcast(newest.select("broadcast_id")), "broadcast_id", "left_semi")
+    train = examples.join(F.broadcast(newest.select("broadcast_id")), "broadcast_id", "left_anti")
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.01),
     ])
     model = pipeline.fit(train)
     auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test))
     return RiskModel(model, auc)
 
 
+def score(model: RiskModel, features: DataFrame) -> DataFrame:
+    scored = model.pipeline.transform(features)
+    return scored.select(F.col("probe_id").alias("user_id"), "tg_id",
+                         vector_to_array("probability")[1].alias("risk"), *FEATURES)
+
+
 def score_reachable_users(model: RiskModel, users: DataFrame, updates: DataFrame,
                           results: DataFrame, unsubscriptions: DataFrame,
                           as_of: str) -> DataFrame:
@@ -150,19 +167,31 @@ def score_reachable_users(model: RiskModel, users: DataFrame, updates: DataFrame
     audience = users.where(reachable(F.col("is_active"), F.col("is_blocked")))
     probes = audience.select(F.col("id").alias("probe_id"), "tg_id",
                              F.to_timestamp(F.lit(as_of)).alias("ts"))
-    feats = _probe_features(probes, updates, results, users, unsubscriptions)
-    scored = model.pipeline.transform(feats)
-    return scored.select(F.col("probe_id").alias("user_id"), "tg_id",
-                         vector_to_array("probability")[1].alias("risk"), *FEATURES)
+    return score(model, _probe_features(probes, updates, results, users, unsubscriptions))
 
 
 def forbidden_send_risk_job(spark: SparkSession, tables_dir: str,
                             as_of: str = config.REPORT_AS_OF) -> DataFrame:
-    """Reachable users scored by a model fitted on every past campaign's results."""
+    """Reachable users scored by a model fitted on every past campaign's results.
+
+    Training probes (each recipient at each campaign's start) and scoring
+    probes (each reachable user at ``as_of``) share one pass over the
+    timelines; the features are checkpointed to the cluster's checkpoint
+    folder, since fitting, evaluating and scoring each read them.
+    """
     t = {n: read_table(spark, tables_dir, n) for n in
          ("users", "updates", "send_results", "deliveries", "broadcasts", "unsubscriptions")}
-    examples = training_examples(t["deliveries"], t["broadcasts"], t["users"], t["updates"],
-                                 t["send_results"], t["unsubscriptions"])
-    model = fit_risk_model(examples)
-    return score_reachable_users(model, t["users"], t["updates"], t["send_results"],
-                                 t["unsubscriptions"], as_of)
+    examples = _examples(t["deliveries"], t["broadcasts"], t["users"], t["send_results"])
+    audience = t["users"].where(reachable(F.col("is_active"), F.col("is_blocked")))
+    # Scoring probes use negative ids so they never meet a training probe's id.
+    scoring = audience.select((-F.col("id") - 1).alias("probe_id"), "tg_id",
+                              F.to_timestamp(F.lit(as_of)).alias("ts"))
+    probes = examples.select("probe_id", "tg_id", "ts").unionByName(scoring)
+    checkpoint_dir(spark)
+    feats = _probe_features(probes, t["updates"], t["send_results"], t["users"],
+                            t["unsubscriptions"]).checkpoint()
+    train = examples.select("probe_id", "broadcast_id", "started_at", "label").join(
+        feats.where(F.col("probe_id") >= 0), "probe_id", "inner")
+    model = fit_risk_model(train)
+    to_score = feats.where(F.col("probe_id") < 0).withColumn("probe_id", -F.col("probe_id") - 1)
+    return score(model, to_score)

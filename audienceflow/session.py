@@ -21,19 +21,20 @@ def ensure_utc(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints.
+    """The shared folder the cluster names for checkpoints, registered with Spark.
 
     On a cluster ``spark.checkpoint.dir`` points at shared storage and is
     used as is. Only when it is unset (a local session) is a fresh local
     folder created and registered.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        return current
-    local = tempfile.mkdtemp(prefix="audienceflow-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    sc = spark.sparkContext
+    current = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not current:
+        current = tempfile.mkdtemp(prefix="audienceflow-ckpt-")
+        spark.conf.set("spark.checkpoint.dir", current)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(current)
+    return current
 
 
 def local_session(app_name: str = "audienceflow", cores: int = 8) -> SparkSession:
