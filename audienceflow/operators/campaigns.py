@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from .. import config
 from ..functions.calendar import hour_bucket, seconds_between
 from ..functions.joins import broadcast_if_small
-from ..functions.outcomes import reachable, send_outcome
+from ..functions.outcomes import send_outcome
 from ..functions.scans import carry_last, running_sums
 from ..sources.tables import read_table
 from .updates import distinct_updates
+from .users import select_audience
 
 DELIVERY_COLUMNS = ["id", "broadcast_id", "user_id", "status", "attempts", "error_code", "sent_at"]
 
@@ -84,8 +85,7 @@ def campaign_fan_out(broadcasts: DataFrame, users: DataFrame, deliveries: DataFr
     sending = broadcasts.where(F.col("status") == "sending").select(F.col("id").alias("broadcast_id"))
     # The campaigns in flight are few; their ids travel as one small list.
     campaign_list = sending.agg(F.collect_set("broadcast_id").alias("_campaigns"))
-    audience = users.where(reachable(F.col("is_active"), F.col("is_blocked"))).select(
-        F.col("id").alias("user_id"))
+    audience = select_audience(users).select(F.col("id").alias("user_id"))
     pairs = (audience.crossJoin(F.broadcast(campaign_list))
              .select(F.explode("_campaigns").alias("broadcast_id"), "user_id"))
     new = pairs.join(deliveries.select("broadcast_id", "user_id"), ["broadcast_id", "user_id"],

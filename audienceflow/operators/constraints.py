@@ -36,7 +36,6 @@ REFERENCES = [
 SNAPSHOTS = ["users", "cities", "city_aliases", "user_city_history", "unsubscriptions",
              "broadcasts", "deliveries"]
 
-_OUT = "table_name string, rule string, key_value string, rows long"
 
 
 def _repeated(df: DataFrame, table: str, rule: str, cols: list[str]) -> DataFrame:

@@ -25,6 +25,11 @@ def count_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return count_users(read_table(spark, tables_dir, "users"))
 
 
+def select_audience(users: DataFrame) -> DataFrame:
+    """Users the bot can still message: (id, tg_id) of active, unblocked users."""
+    return users.where(reachable(F.col("is_active"), F.col("is_blocked"))).select("id", "tg_id")
+
+
 def lookup_users(keys: DataFrame, users: DataFrame) -> DataFrame:
     """The stored row of every distinct ``tg_id`` in ``keys``; nulls when unknown."""
     distinct_keys = keys.select("tg_id").distinct()

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from audienceflow.functions.text import CHECK_BUTTON, CHOOSE_CITY_BUTTON, HELP_BUTTON
+from audienceflow.functions.text import CHOOSE_CITY_BUTTON, HELP_BUTTON
 from audienceflow.operators import cities
 from audienceflow.plans import conversation as cv
 from audienceflow.sources.tables import SCHEMAS
