@@ -75,13 +75,19 @@ def username_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_updates_daily(updates: DataFrame, late_after_seconds: float = 60.0) -> DataFrame:
-    """Per day of ts: rows, distinct updates, repeats, late updates and the worst delay."""
+    """Per day of ts: rows, distinct updates, repeats, late updates and the worst delay.
+
+    Copies are first folded per event_id (a partial aggregate on an evenly
+    spread key), then per day, so no distinct count needs an expanded copy
+    of the log.
+    """
     delay = seconds_between(F.col("ingested_at"), F.col("ts"))
-    return (updates.groupBy(utc_date(F.col("ts")).alias("day"))
-            .agg(F.count("*").alias("rows"), F.count_distinct("event_id").alias("updates"),
-                 F.count_distinct(F.when(delay > late_after_seconds, F.col("event_id")))
-                 .alias("late"),
-                 F.max(delay).alias("max_delay_seconds"))
+    per_update = (updates.groupBy(utc_date(F.col("ts")).alias("day"), "event_id")
+                  .agg(F.count("*").alias("_copies"), F.max(delay).alias("_delay")))
+    return (per_update.groupBy("day")
+            .agg(F.sum("_copies").alias("rows"), F.count("*").alias("updates"),
+                 F.count_if(F.col("_delay") > late_after_seconds).alias("late"),
+                 F.max("_delay").alias("max_delay_seconds"))
             .withColumn("repeated", F.col("rows") - F.col("updates"))
             .select("day", "rows", "updates", "repeated", "late", "max_delay_seconds"))
 

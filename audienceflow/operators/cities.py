@@ -169,10 +169,10 @@ def alias_conflicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def city_button_presses(updates: DataFrame, cities: DataFrame) -> DataFrame:
     """Presses per city button code, flagging unknown and inactive codes."""
     presses = (updates.where((F.col("kind") == "callback") & F.col("data").startswith("city_"))
-               .select("event_id", "tg_id", F.expr("substring(data, 6)").alias("code")))
+               .select("event_id", "tg_id", F.expr("substring(data, 6)").alias("code"))
+               .dropDuplicates(["event_id"]))
     counted = presses.groupBy("code").agg(
-        F.count_distinct("event_id").alias("presses"),
-        F.count_distinct("tg_id").alias("users"))
+        F.count("*").alias("presses"), F.count_distinct("tg_id").alias("users"))
     dim = broadcast_if_small(cities.select(F.col("code").alias("_code"),
                                            F.col("is_active").alias("active")))
     return (counted.join(dim, counted.code == dim._code, "left")

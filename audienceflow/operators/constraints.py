@@ -37,7 +37,6 @@ SNAPSHOTS = ["users", "cities", "city_aliases", "user_city_history", "unsubscrip
              "broadcasts", "deliveries"]
 
 
-
 def _repeated(df: DataFrame, table: str, rule: str, cols: list[str]) -> DataFrame:
     key = F.concat_ws("|", *[F.col(c).cast("string") for c in cols])
     present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
