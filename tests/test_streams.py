@@ -138,3 +138,19 @@ def test_ingest_stream_and_batch_agree(spark, sf0001, workdir, update_files):
     batch_table = os.path.join(workdir, "clean_batch")
     ingest.write_updates(spark.read.parquet(src), batch_table, os.path.join(workdir, "bad2"))
     _same(spark.read.parquet(batch_table), ingest.ingest_updates_job(spark, sf0001))
+
+
+def test_suppress_repeats_stream_equals_batch(spark, sf0001, workdir):
+    table = pq.read_table(os.path.join(sf0001, "message_edits.parquet"))
+    src = os.path.join(workdir, "edits")
+    _split(table, src, 3)
+    _heartbeat(table, src, event_id=-1, chat_id=-1)
+    out, ck = os.path.join(workdir, "sr"), os.path.join(workdir, "ck")
+    stream = stateful_streams.suppress_repeats_stream(
+        streams.read_stream(spark, src, "message_edits"))
+    q = (stream.writeStream.format("parquet").option("path", out)
+         .option("checkpointLocation", ck).trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = spark.read.parquet(out).where("chat_id >= 0").select(
+        "event_id", "chat_id", "message_id", "action")
+    _same(got, stateful.suppress_repeats_job(spark, sf0001))
