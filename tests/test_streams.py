@@ -154,3 +154,14 @@ def test_suppress_repeats_stream_equals_batch(spark, sf0001, workdir):
     got = spark.read.parquet(out).where("chat_id >= 0").select(
         "event_id", "chat_id", "message_id", "action")
     _same(got, stateful.suppress_repeats_job(spark, sf0001))
+
+
+def test_debounce_stream_equals_batch(spark, sf0001, workdir, update_files):
+    table, src = update_files
+    _heartbeat(table, src, event_id=-1, tg_id=-1, kind="message", text=None)
+    out, ck = os.path.join(workdir, "db"), os.path.join(workdir, "ck")
+    stream = stateful_streams.debounce_stream(streams.read_stream(spark, src, "updates"))
+    q = (stream.writeStream.format("parquet").option("path", out)
+         .option("checkpointLocation", ck).trigger(availableNow=True).start())
+    q.awaitTermination()
+    _same(spark.read.parquet(out), stateful.debounce_job(spark, sf0001))
