@@ -326,3 +326,18 @@ SELECT broadcast_id, count(*) AS delivered_users, count(*) FILTER (WHERE churned
        count(*) FILTER (WHERE churned) / count(*) AS churn_rate
 FROM c GROUP BY broadcast_id
 """
+
+CAMPAIGN_FAN_OUT_SQL = """
+WITH b AS (SELECT id AS broadcast_id FROM broadcasts WHERE status = 'sending'),
+a AS (SELECT id AS user_id FROM users WHERE is_active AND NOT is_blocked),
+n AS (
+  SELECT b.broadcast_id, a.user_id FROM b CROSS JOIN a
+  WHERE NOT EXISTS (SELECT 1 FROM deliveries d
+                    WHERE d.broadcast_id = b.broadcast_id AND d.user_id = a.user_id)),
+k AS (SELECT (SELECT coalesce(max(id), 0) FROM deliveries) AS top,
+             (SELECT coalesce(max(id), 0) + 1 FROM users) AS stride)
+SELECT k.top + n.broadcast_id * k.stride + n.user_id AS id, n.broadcast_id, n.user_id,
+       'queued' AS status, CAST(0 AS INTEGER) AS attempts, CAST(NULL AS VARCHAR) AS error_code,
+       CAST(NULL AS TIMESTAMPTZ) AS sent_at
+FROM n, k
+"""

@@ -312,3 +312,35 @@ def membership_status_changes(checks: DataFrame) -> DataFrame:
 def membership_status_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     checks = read_table(spark, tables_dir, "membership_checks").dropDuplicates(["event_id"])
     return membership_status_changes(checks)
+
+
+# SQL statements of the carry-based rules, for engines with window functions.
+SUPPRESS_REPEATS_SQL = """
+WITH e AS (SELECT DISTINCT ON (event_id) * FROM message_edits),
+w AS (
+  SELECT *, last_value(CASE WHEN succeeded THEN text END IGNORE NULLS) OVER (
+           PARTITION BY chat_id, message_id ORDER BY ts, event_id
+           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS written
+  FROM e)
+SELECT event_id, chat_id, message_id,
+       CASE WHEN written IS NOT NULL AND written = text THEN 'suppressed' ELSE 'attempted' END AS action
+FROM w
+"""
+
+MEMBERSHIP_STATUS_CHANGES_SQL = """
+WITH c AS (
+  SELECT event_id, tg_id, ts, status IN ('member', 'administrator', 'creator') AS subscribed
+  FROM (SELECT DISTINCT ON (event_id) * FROM membership_checks) WHERE status IS NOT NULL),
+l AS (SELECT *, lag(subscribed) OVER (PARTITION BY tg_id ORDER BY ts, event_id) AS previous FROM c)
+SELECT event_id, tg_id, ts, subscribed, previous FROM l
+WHERE previous IS NULL OR previous <> subscribed
+"""
+
+RESET_EPOCHS_SQL = """
+WITH u AS (SELECT DISTINCT ON (event_id) event_id, tg_id, ts, kind, data FROM updates),
+r AS (SELECT ts, event_id FROM u WHERE kind = 'callback' AND data = 'admin_clear_cache'
+      AND tg_id = 6999999000)
+SELECT u.event_id, u.tg_id,
+       (SELECT count(*) FROM r WHERE r.ts < u.ts OR (r.ts = u.ts AND r.event_id < u.event_id)) AS epoch
+FROM u
+"""

@@ -187,3 +187,31 @@ def city_history_rows(users: DataFrame, selections: DataFrame, id_offset: int =
     return (selections.join(users.select(F.col("id").alias("user_id"), "tg_id"), "tg_id", "inner")
             .select((F.lit(id_offset) + F.col("event_id")).alias("id"), "user_id", "city_code",
                     "city_name_uk", F.col("ts").alias("selected_at")))
+
+SYNC_USER_PROFILES_SQL = """
+WITH s AS (
+  SELECT DISTINCT ON (event_id) event_id, tg_id, ts, username, first_name FROM updates
+  WHERE kind = 'message' AND (text = '/start' OR starts_with(text, '/start '))),
+p AS (
+  SELECT tg_id,
+         arg_max_null(username, (epoch_us(ts), event_id)) AS username,
+         arg_max_null(first_name, (epoch_us(ts), event_id)) AS first_name,
+         max(ts) AS last_ts,
+         arg_min(ts, (epoch_us(ts), event_id)) AS first_ts,
+         arg_min(event_id, (epoch_us(ts), event_id)) AS first_event
+  FROM s GROUP BY tg_id)
+SELECT u.id, u.tg_id,
+       CASE WHEN p.tg_id IS NULL THEN u.username ELSE p.username END AS username,
+       CASE WHEN p.tg_id IS NULL THEN u.first_name ELSE p.first_name END AS first_name,
+       u.lang, u.last_city, u.is_active, u.is_blocked, u.created_at,
+       coalesce(p.last_ts, u.updated_at) AS updated_at,
+       CASE WHEN p.tg_id IS NULL THEN u.last_seen_at ELSE p.last_ts END AS last_seen_at,
+       u.utm_source
+FROM users u LEFT JOIN p ON p.tg_id = u.tg_id
+UNION ALL
+SELECT p.first_event AS id, p.tg_id, p.username, p.first_name, 'uk' AS lang,
+       CAST(NULL AS VARCHAR) AS last_city, true AS is_active, false AS is_blocked,
+       p.first_ts AS created_at, p.last_ts AS updated_at, p.last_ts AS last_seen_at,
+       CAST(NULL AS VARCHAR) AS utm_source
+FROM p WHERE p.tg_id NOT IN (SELECT tg_id FROM users WHERE tg_id IS NOT NULL)
+"""
