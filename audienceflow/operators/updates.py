@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import HELP_BUTTON, is_city_request, is_start_command, is_throttled_message
@@ -12,9 +12,14 @@ def distinct_updates(updates: DataFrame) -> DataFrame:
     """One row per event_id.
 
     Rows that share an event_id are copies of one update, so any copy will
-    do. The shuffle is on event_id, which spreads evenly whatever the users.
+    do. The first copy per event_id is kept with ``row_number() == 1``, which
+    Spark limits per partition before the shuffle; the shuffle is on
+    event_id, which spreads evenly whatever the users. Unlike an aggregate
+    of ``first`` values it needs no per-column buffers for long texts.
     """
-    return updates.dropDuplicates(["event_id"])
+    first = Window.partitionBy("event_id").orderBy("event_id")
+    return (updates.withColumn("_copy", F.row_number().over(first))
+            .where(F.col("_copy") == 1).drop("_copy"))
 
 
 def throttled_messages(updates: DataFrame) -> DataFrame:
