@@ -30,9 +30,10 @@ def test_message_filters_and_columns_reach_the_scan(spark, sf0001):
 
 
 def test_no_window_over_a_whole_user(spark, sf0001):
-    # Per-user scans are partitioned by user and hour slice, never by user alone.
+    # Windows keyed by user run over (user, hour slice) rows, or over one
+    # summary row per slice ordered by slice; never over a user's raw rows alone.
     plan = _plan(activity.username_changes_job(spark, sf0001))
-    windows = [line for line in plan.splitlines() if line.strip().startswith("+- Window") or
-               line.strip().startswith("Window")]
-    assert windows
-    assert all("_bucket" in line for line in windows)
+    per_user = [line for line in plan.splitlines()
+                if "Window [" in line and "windowspecdefinition(tg_id" in line]
+    assert per_user
+    assert all("_bucket" in line for line in per_user)
