@@ -45,3 +45,32 @@ def test_send_summary_counts_add_up(spark, rows):
         per[b] = per.get(b, 0) + 1
     assert {r.broadcast_id: r.total for r in out} == per
     assert all(r.sent + r.failed + r.blocked == r.total for r in out)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=st.lists(st.tuples(st.integers(1, 3), st.integers(0, 20_000),
+                               st.one_of(st.none(), st.integers(0, 9))),
+                     min_size=1, max_size=60),
+       slice_seconds=st.sampled_from([60, 600, 3600]))
+def test_sliced_scans_equal_one_pass(spark, rows, slice_seconds):
+    from pyspark.sql import functions as F
+
+    from audienceflow.functions.scans import carry_last, running_sums
+
+    data = [(i + 1, k, BASE + dt.timedelta(seconds=s), v) for i, (k, s, v) in enumerate(rows)]
+    df = spark.createDataFrame(data, "event_id long, k long, ts timestamp, v long")
+    bucket = F.floor(F.unix_seconds("ts") / slice_seconds)
+    carried = carry_last(df, ["k"], ["ts", "event_id"], F.col("v"), bucket, "prev")
+    summed = running_sums(df, ["k"], ["ts", "event_id"], {"total": F.coalesce("v", F.lit(0))},
+                          bucket)
+    got_prev = {r.event_id: r.prev for r in carried.collect()}
+    got_sum = {r.event_id: r.total for r in summed.collect()}
+    last, acc, exp_prev, exp_sum = {}, {}, {}, {}
+    for e, k, ts, v in sorted(data, key=lambda r: (r[2], r[0])):
+        exp_prev[e] = last.get(k)
+        if v is not None:
+            last[k] = v
+        acc[k] = acc.get(k, 0) + (v or 0)
+        exp_sum[e] = acc[k]
+    assert got_prev == exp_prev
+    assert got_sum == exp_sum
