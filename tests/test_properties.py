@@ -74,3 +74,26 @@ def test_sliced_scans_equal_one_pass(spark, rows, slice_seconds):
         exp_sum[e] = acc[k]
     assert got_prev == exp_prev
     assert got_sum == exp_sum
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=st.lists(st.tuples(st.integers(1, 3), st.integers(0, 20_000)), min_size=1,
+                     max_size=60),
+       gap=st.sampled_from([5.0, 60.0, 300.0]))
+def test_gap_segments_match_plain_split(spark, rows, gap):
+    from pyspark.sql import functions as F
+
+    from audienceflow.functions.scans import gap_segments
+
+    data = [(i + 1, k, BASE + dt.timedelta(seconds=s)) for i, (k, s) in enumerate(rows)]
+    df = spark.createDataFrame(data, "event_id long, k long, ts timestamp")
+    out = gap_segments(df, ["k"], ["ts", "event_id"], "ts", gap,
+                       F.floor(F.unix_seconds("ts") / 600), out="segment")
+    got = {r.event_id: r.segment for r in out.collect()}
+    prev, seg, expected = {}, {}, {}
+    for e, k, ts in sorted(data, key=lambda r: (r[2], r[0])):
+        if k not in prev or (ts - prev[k]).total_seconds() >= gap:
+            seg[k] = e
+        prev[k] = ts
+        expected[e] = seg[k]
+    assert got == expected
