@@ -90,6 +90,7 @@ def campaign_fan_out(broadcasts: DataFrame, users: DataFrame, deliveries: DataFr
              .select(F.explode("_campaigns").alias("broadcast_id"), "user_id"))
     new = pairs.join(deliveries.select("broadcast_id", "user_id"), ["broadcast_id", "user_id"],
                      "left_anti")
+    # One row: the largest delivery id and the id stride.
     bounds = (deliveries.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_top"))
               .crossJoin(users.agg((F.coalesce(F.max("id"), F.lit(0)) + 1).alias("_stride"))))
     new_id = F.when((F.col("user_id") >= 0) & (F.col("user_id") < F.col("_stride"))

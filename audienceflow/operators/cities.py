@@ -195,6 +195,7 @@ def seed_cities(cities: DataFrame, aliases: DataFrame) -> DataFrame:
                .join(aliases.select("city_code", "alias"), ["city_code", "alias"], "left_anti"))
     top = aliases.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_top"))
     # The new rows number at most the city count, a fixed dimension.
+    # ``top`` is a one-row aggregate.
     numbered = (missing.crossJoin(top)
                 .withColumn("id", F.col("_top") + F.row_number().over(Window.orderBy("city_code")))
                 .select("id", "city_code", "alias"))
@@ -311,6 +312,7 @@ def approx_top_city_texts(requests: DataFrame, capacity: int = 2000,
     summaries = keyed.mapInPandas(_misra_gries(capacity), schema)
     merged = summaries.groupBy("is_total", "search_key").agg(F.sum("count").alias("estimate"))
     total = merged.where(F.col("is_total")).select(F.col("estimate").alias("_n"))
+    # ``total`` is one row: the number of requests.
     return (merged.where(~F.col("is_total")).crossJoin(total)
             .where(F.col("estimate") >= F.col("_n") * F.lit(min_share))
             .select("search_key", F.col("estimate").cast("long").alias("requests_estimate")))

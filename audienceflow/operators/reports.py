@@ -54,6 +54,7 @@ def admin_report(users: DataFrame, unsubscriptions: DataFrame, history: DataFram
         F.coalesce(F.array_sort(F.collect_list(F.struct("rank", "city_name_uk", "selections"))),
                    F.array().cast("array<struct<rank:int,city_name_uk:string,selections:bigint>>"))
         .alias("top_cities"))
+    # Every side is a one-row aggregate, so the cross joins only place them side by side.
     return (u.crossJoin(s).crossJoin(c).crossJoin(t)
             .select("total_users", "active_users", "blocked_users", "total_unsubscriptions",
                     "new_users_7d", "unsubscribed_7d", "available_cities", "top_cities"))

@@ -388,6 +388,7 @@ def prepare_updates(updates: DataFrame, users: DataFrame, checks: DataFrame, exa
     merged = msgs.unionByName(cbs)
     answered = membership_as_of(merged, checks.select("event_id", "tg_id", "ts", "status"),
                                 out="answer", errors_as_null=True)
+    # One row: whether anyone is reachable (a campaign to nobody is dropped).
     audience = count_users(users).select((F.col("reachable_users") > 0).alias("audience"))
     resets = cache_resets(updates, admin_tg_id)
     return (with_epoch(classify_content(answered), resets)
@@ -559,7 +560,7 @@ def campaign_drafts(conv: DataFrame, updates: DataFrame, users: DataFrame,
     """
     sent = conv.where(F.col("campaign")).select("event_id")
     content = classify_content(distinct_updates(updates).join(sent, "event_id", "left_semi"))
-    top = broadcasts.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_top"))
+    top = broadcasts.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_top"))  # one row
     creators = users.select(F.col("id").alias("created_by"), "tg_id")
     w = Window.orderBy("ts", "event_id")
     title = F.substring(F.split(F.col("content"), "\n").getItem(0), 1, 100)
@@ -638,6 +639,7 @@ def state_summary(conv: DataFrame, users: DataFrame, cities: DataFrame, checks:
     helps = latest.where((F.col("route") == 5) & (F.col("verdict") == "accepted")).agg(
         F.count_distinct("tg_id").alias("cached_message_keys"))
     cached = answered.agg(F.count_distinct("tg_id").alias("cached_memberships"))
+    # Every part is a one-row aggregate.
     return (count_users(users).select(F.col("reachable_users"))
             .crossJoin(available_cities(cities).agg(F.count("*").alias("available_cities")))
             .crossJoin(banned).crossJoin(cached).crossJoin(helps).crossJoin(current))
