@@ -165,3 +165,21 @@ def test_debounce_stream_equals_batch(spark, sf0001, workdir, update_files):
          .option("checkpointLocation", ck).trigger(availableNow=True).start())
     q.awaitTermination()
     _same(spark.read.parquet(out), stateful.debounce_job(spark, sf0001))
+
+
+def test_batch_ingest_quarantines_malformed_rows_and_reruns_cleanly(spark, odd, workdir):
+    from pyspark.sql import functions as F
+
+    from audienceflow.sources.tables import read_table
+    raw = read_table(spark, odd, "updates")
+    bad = raw.where(~F.col("kind").isin("message", "callback") | F.col("kind").isNull()
+                    | ((F.col("kind") == "callback") & F.col("data").isNull()))
+    table, quarantine = os.path.join(workdir, "clean"), os.path.join(workdir, "bad")
+    ingest.write_updates(raw, table, quarantine)
+    ingest.write_updates(raw, table, quarantine)
+    clean = spark.read.parquet(table)
+    assert spark.read.parquet(quarantine).count() == bad.count() > 0
+    assert clean.count() == clean.select("event_id").distinct().count()
+    assert clean.join(bad.select("event_id"), "event_id", "left_semi").count() == 0
+    assert any(name.startswith("event_date=") for name in os.listdir(table))
+    _same(clean, ingest.ingest_updates_job(spark, odd))
