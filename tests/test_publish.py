@@ -58,3 +58,16 @@ def test_daily_metrics_upsert_replaces_dates(spark, sf0001, workdir):
     assert table.count() == 41
     assert table.select("date").distinct().count() == 41
     assert table.columns == SCHEMAS["metrics_daily"].names
+
+
+def test_uncommitted_version_stays_invisible(spark, sf0001, workdir):
+    store = TableStore(spark, os.path.join(workdir, "store"))
+    users = read_table(spark, sf0001, "users")
+    assert store.publish({"users": users}) == 0
+    # A job that died after writing its table but before committing it.
+    users.limit(3).write.mode("overwrite").parquet(store.path("users", 1))
+    assert store.current_version() == 0
+    assert store.read("users").count() == users.count()
+    # The rerun writes the same version number over the leftovers and commits it.
+    assert store.publish({"users": users.limit(5)}) == 1
+    assert store.read("users").count() == 5
