@@ -16,6 +16,7 @@ from ..operators.cities import seed_cities
 from ..operators.updates import start_events
 from ..operators.users import upsert_profiles
 from ..sources.versioned import TableStore
+from .conversation import final_sessions
 
 
 def publish_profiles(store: TableStore, updates: DataFrame) -> int:
@@ -50,3 +51,9 @@ def publish_daily_metrics(store: TableStore, fresh: DataFrame) -> int:
     return store.publish({"metrics_daily": upsert_daily_metrics(current, fresh)},
                          carry=store.tables())
 
+
+
+def publish_sessions(store: TableStore, conversation: DataFrame) -> int:
+    """Write every known user's final conversation state as the sessions table."""
+    sessions = final_sessions(conversation, store.read("users"))
+    return store.publish({"sessions": sessions}, carry=store.tables())

@@ -71,3 +71,15 @@ def test_uncommitted_version_stays_invisible(spark, sf0001, workdir):
     # The rerun writes the same version number over the leftovers and commits it.
     assert store.publish({"users": users.limit(5)}) == 1
     assert store.read("users").count() == 5
+
+
+def test_sessions_written_from_the_replay(spark, sf0001, workdir):
+    from audienceflow.plans import conversation
+
+    store = _store(spark, sf0001, workdir)
+    conv = conversation.conversation_states_job(spark, sf0001)
+    publish.publish_sessions(store, conv)
+    sessions = store.read("sessions")
+    assert sessions.columns == SCHEMAS["sessions"].names
+    assert sessions.count() == sessions.select("user_id").distinct().count() > 0
+    assert sessions.where("state NOT IN ('none', 'city', 'admin', 'campaign')").count() == 0
