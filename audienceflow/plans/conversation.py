@@ -34,6 +34,7 @@ from collections import deque
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from .. import config
 from ..functions.calendar import hour_bucket
@@ -615,7 +616,8 @@ def append_admin_actions(actions: DataFrame, table_path: str) -> None:
     try:
         existing = spark.read.parquet(table_path).select("id")
         rows = rows.join(existing, "id", "left_anti")
-    except Exception:
+    except AnalysisException:
+        # No table yet: every row is new.
         pass
     rows.write.mode("append").parquet(table_path)
 

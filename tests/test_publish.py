@@ -83,3 +83,14 @@ def test_sessions_written_from_the_replay(spark, sf0001, workdir):
     assert sessions.columns == SCHEMAS["sessions"].names
     assert sessions.count() == sessions.select("user_id").distinct().count() > 0
     assert sessions.where("state NOT IN ('none', 'city', 'admin', 'campaign')").count() == 0
+
+
+def test_admin_actions_append_once(spark, sf001, workdir):
+    from audienceflow.plans import conversation
+
+    path = os.path.join(workdir, "admin_actions")
+    actions = conversation.log_admin_actions_job(spark, sf001)
+    conversation.append_admin_actions(actions, path)
+    first = spark.read.parquet(path).count()
+    conversation.append_admin_actions(actions, path)
+    assert spark.read.parquet(path).count() == first == actions.count() > 0
