@@ -37,8 +37,9 @@ class PieceBpe:
         pieces = [model.id_to_piece(i) for i in range(n)]
         special = [model.is_control(i) or model.is_unknown(i) for i in range(n)]
         is_byte = [model.is_byte(i) for i in range(n)]
+        probe = " a  ① ﬁ "
         if any(model.is_unused(i) for i in range(n)) or sum(is_byte) != 256 or \
-                model.encode(" a  ①") != model.encode(" a ") + model.encode("①"):
+                model.decode(model.encode(probe)) != probe:
             raise ValueError("only BPE models with byte fallback that leave texts as they are")
         self.byte_ids = np.zeros(256, np.int32)
         for i in np.flatnonzero(is_byte):
@@ -158,6 +159,7 @@ class PieceBpe:
         """Ids of each text as bytes of 32-bit integers; the empty text has none."""
         words = []
         for text in texts:
+            text = text.replace(SPACE, " ")
             if not text:
                 words.append([])
             elif not self.by_words:
