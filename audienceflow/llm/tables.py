@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.joins import broadcast_if_small
 from ..session import checkpoint_dir
 from ..sources.tables import table_path
 
@@ -75,3 +76,15 @@ def bounded_sample(rows: DataFrame, strata: str, per_stratum: int, key: str = "d
     for value, n in counts.items():
         chosen |= (F.col(strata) == F.lit(value)) & (draw < int(1_000_003 * min(1.0, per_stratum / n)) + 1)
     return rows.where(chosen)
+
+
+def with_label(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
+    """``doc_id``, ``text`` and ``label`` (0 or 1) of the documents that have one.
+
+    A document labelled several times has label 1 if any row says so. Rows with a null id, null
+    label or null text are left out.
+    """
+    known = (labels.where(F.col("doc_id").isNotNull() & F.col(label).isin(0, 1))
+             .groupBy("doc_id").agg(F.max(label).cast("int").alias("label")))
+    return docs.select("doc_id", "text").where(F.col("text").isNotNull()).join(
+        broadcast_if_small(known), "doc_id")
