@@ -7,8 +7,9 @@ agree in most places. Each of ``WALKS`` walks is sampled in ``SAMPLES`` places;
 agrees with an item in all samples of one walk is a candidate, and its edit distance to the item
 is then worked out exactly.
 
-Only windows that can match are embedded: if an item differs from a passage by ``e`` edits, all but
-``e`` of its words, hence of its distinctive words, stand in the passage.
+Only windows that can match are embedded: an edit breaks at most two pairs of neighbouring words,
+so a passage at ``e`` edits from an item keeps all but ``2 e`` of the item's word pairs. And a window
+begins at one of the item's first word pairs; each item is embedded from all of these places.
 """
 
 from __future__ import annotations
@@ -26,9 +27,11 @@ from .text_arrays import byte_set, hash_spans, mix, runs, text_blocks
 
 #: Edits allowed for each word of an item.
 EDIT_SHARE = 0.2
-WALKS, SAMPLES = 16, 2
+WALKS, SAMPLES = 16, 4
 #: Benchmark items sent to the tasks at once; larger benchmarks take several passes.
 ITEMS_AT_ONCE = 20_000
+#: Windows begin where one of the first word pairs of an item stands; so many are tried.
+FIRST_PAIRS = 4
 #: Items whose sizes differ by less than this factor share their windows.
 SIZE_STEP = 1.2
 
@@ -62,10 +65,17 @@ def edit_distance(item: np.ndarray, text: np.ndarray) -> int:
     return int(row.min())
 
 
+def _pair_cells(words: np.ndarray) -> np.ndarray:
+    """Cell of each pair of neighbouring words in a table of 2^20."""
+    return (mix(words[:-1] * np.uint64(3) + words[1:]) >> np.uint64(44)).astype(np.int64)
+
+
 @dataclass
 class _SizeClass:
     size: int
-    least_distinctive: int
+    edits: int                # most edits allowed for one of its items
+    least_pairs: int          # word pairs that a passage shares with the benchmark at least
+    first_pairs: np.ndarray   # whether a cell holds one of the pairs at which windows begin
     keys: list[np.ndarray]    # for each walk: sorted keys of the items
     items: list[np.ndarray]   # and the items in that order
 
@@ -81,32 +91,35 @@ class BenchmarkIndex:
                 self.ids.append(ids[block.first_row])
                 self.words.append(hash_spans(block.data, starts, ends))
         self.edits = [int(EDIT_SHARE * len(w)) for w in self.words]
-        # Distinctive words are in few items; the others would let nearly every window through.
-        word, items = np.unique(np.concatenate([np.unique(w) for w in self.words] or [np.zeros(0, np.uint64)]),
-                                return_counts=True)
-        self.distinctive = word[items <= max(2, 0.03 * len(self.words))]
+        self.has_pair = np.zeros(1 << 20, dtype=bool)
+        for words in self.words:
+            self.has_pair[_pair_cells(words)] = True
         self.classes = []
         order = sorted(range(len(self.words)), key=lambda i: len(self.words[i]))
         while order:
-            size = len(self.words[order[0]])
-            own = [i for i in order if len(self.words[i]) <= max(size, size * SIZE_STEP)]
+            least = len(self.words[order[0]])
+            own = [i for i in order if len(self.words[i]) <= max(least, least * SIZE_STEP)]
             order = order[len(own):]
-            # Of a longer item, its first words are compared.
-            keys = np.concatenate([_walk(self.words[i], np.array([0]), size) for i in own])
-            least = min(int(np.isin(self.words[i][:size], self.distinctive).sum()) - self.edits[i] for i in own)
+            places = np.arange(min(FIRST_PAIRS, max(least - 1, 1)))
+            size = least - len(places) + 1
+            # A window covers ``size`` words of the item from each of those places.
+            keys = np.concatenate([_walk(self.words[i], places, size) for i in own])
+            first_pairs = np.full(1 << 20, least == 1)
+            for i in own:
+                first_pairs[_pair_cells(self.words[i][:len(places) + 1])] = True
+            edits = max(self.edits[i] for i in own)
             by_key = [np.argsort(keys[:, t]) for t in range(WALKS)]
-            self.classes.append(_SizeClass(size, least, [keys[o, t] for t, o in enumerate(by_key)],
-                                           [np.array(own)[o] for o in by_key]))
+            self.classes.append(_SizeClass(size, edits, size - 1 - 2 * edits, first_pairs, [keys[o, t] for t, o in enumerate(by_key)],
+                                           [np.repeat(own, len(places))[o] for o in by_key]))
 
     def candidates(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Pairs of a window's first word and an item that agree in one walk."""
-        at = np.minimum(np.searchsorted(self.distinctive, words), len(self.distinctive) - 1)
-        counts = np.r_[0, np.cumsum(self.distinctive[at] == words)] if len(self.distinctive) else \
-            np.zeros(len(words) + 1, np.int64)
+        cells = np.r_[_pair_cells(words), 0]
+        counts = np.r_[0, np.cumsum(self.has_pair[cells])]
         for c in self.classes:
-            end = np.minimum(np.arange(len(words)) + c.size, len(words))
-            for part in np.array_split(starts := np.flatnonzero(counts[end] - counts[:-1] >= c.least_distinctive),
-                                       len(starts) // 20_000 + 1):
+            end = np.minimum(np.arange(len(words)) + c.size + c.edits - 1, len(words))
+            starts = np.flatnonzero(c.first_pairs[cells] & (counts[end] - counts[:-1] >= c.least_pairs))
+            for part in np.array_split(starts, len(starts) // 20_000 + 1):
                 if not len(part):
                     continue
                 keys = _walk(words, part, c.size)
@@ -128,7 +141,7 @@ class BenchmarkIndex:
         found, tried, out = set(), {}, []
         for text, i, s in order.tolist():
             # A comparison covers the starts up to the allowed edits on both sides.
-            slack = self.edits[i] + 1
+            slack = self.edits[i] + FIRST_PAIRS
             if (text, i) in found or s < tried.get((text, i), -1):
                 continue
             tried[text, i] = s + slack
