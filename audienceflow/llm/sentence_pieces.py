@@ -211,6 +211,9 @@ def piece_digests(docs: DataFrame, model: str) -> DataFrame:
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
+def default_model() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def sentence_pieces_job(spark: SparkSession, tables_dir: str, model: str | None = None) -> DataFrame:
-    model = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return piece_digests(read_corpus(spark, tables_dir, "documents"), model)
+    return piece_digests(read_corpus(spark, tables_dir, "documents"), model or default_model())

@@ -70,10 +70,11 @@ class Block:
         return len(self.offsets) - 1
 
 
-def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
-    """Cut a string column into blocks of about ``block_bytes``; nulls read as empty texts.
+def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES,
+                most_texts: int = 1 << 13) -> Iterator[Block]:
+    """Cut a string column into blocks of about ``block_bytes`` and at most ``most_texts`` texts.
 
-    A text longer than a block makes a block of its own, so no text is ever cut.
+    Nulls read as empty texts. A text longer than a block makes a block of its own, so no text is ever cut.
     """
     column = column.cast(pa.large_string()) if not pa.types.is_large_string(column.type) else column
     if column.null_count:
@@ -87,7 +88,7 @@ def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Bl
     first = 0
     while first < n:
         last = int(np.searchsorted(offsets, offsets[first] + block_bytes, side="right")) - 1
-        last = min(max(last, first + 1), n)
+        last = min(max(last, first + 1), first + most_texts, n)
         yield Block(first, data[offsets[first]:offsets[last]],
                     offsets[first:last + 1] - offsets[first])
         first = last
