@@ -151,7 +151,13 @@ def _link(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
 
 def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
     """Edges (a, b) between sets that connect exactly the sets connected by similar pairs."""
-    firsts = sets.where(F.size("first") > 0).select(F.explode("first").alias("token"), "set", "n")
+    # Similar sets are in the same band of sizes or in neighbouring ones, so with its own band and
+    # the next one in the key they still meet, and sets of other sizes don't.
+    band = F.floor(F.log("n") / F.log(F.lit(100.0 / percent)) - 1e-6)
+    firsts = (sets.where(F.size("first") > 0)
+              .select("set", "n", F.explode("first").alias("token"), F.array(band, band + 1).alias("bands"))
+              .select("set", "n", "token", F.explode("bands").alias("band"))
+              .select("set", "n", F.xxhash64("token", "band").alias("token")))
     met = (firsts.groupBy("token").agg(F.min("set").alias("leader"), F.max("set").alias("last"))
            .where("leader < last").select("token", "leader"))
     meeting = stored(firsts.join(broadcast_if_small(stored(met, "met-tokens")), "token").distinct(), "meeting-sets")
@@ -160,8 +166,12 @@ def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
     cuts = home.groupBy("home").agg(F.ceil(F.sum("n") / GROUP_TOKENS).alias("cuts"))
     place = stored(home.join(cuts, "home").select(
         "set", "n", "home", F.pmod(F.xxhash64("set"), "cuts").alias("part")), "set-groups")
-    groups = meeting.select("token", "set").join(place, "set").select("token", "home", "part").distinct()
-    sent = (meeting.select("token", "set", "n").join(groups, "token").select("set", "n", "home", "part").distinct()
+    groups = (meeting.select("token", "set").join(place, "set").groupBy("token", "home", "part")
+              .agg(F.min("n").alias("least"), F.max("n").alias("most")))
+    # Similar sets are of similar size.
+    alike = (F.col("n") * 100 >= F.col("least") * percent) & (F.col("most") * 100 >= F.col("n") * percent)
+    sent = (meeting.select("token", "set", "n").join(groups, "token").where(alike)
+            .select("set", "n", "home", "part").distinct()
             .join(place.select("set", "home", "part"), ["set", "home", "part"], "left_anti"))
     sent = stored(sent, "sent-sets")
     loads = sent.groupBy("home", "part").agg(F.ceil(F.sum("n") / GROUP_TOKENS).alias("loads"))
@@ -171,10 +181,13 @@ def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
     columns = ["set", "home", "part", "load"]
     seats = members.select(*columns, F.lit(True).alias("member")).union(
         visitors.select(*columns, F.lit(False).alias("member")))
-    wanted = place.select("set")
+    # A set alone in its group, to which none is sent, has nothing to be compared with.
+    busy = seats.groupBy("home", "part", "load").count().where("count > 1").drop("count")
+    seats = stored(seats.join(busy, ["home", "part", "load"]), "seats")
+    wanted = seats.select("set").distinct()
     contents = (sets.select("set", "doc_id", "tokens").join(broadcast_if_small(wanted), "set")
                 .groupBy("set").agg(F.max("tokens").alias("tokens")))
-    return (seats.join(contents, "set").groupBy("home", "part", "load")
+    return (contents.join(broadcast_if_small(seats), "set").groupBy("home", "part", "load")
             .applyInPandas(lambda rows: _link(rows, percent), "a long, b long"))
 
 
