@@ -123,7 +123,7 @@ def summarize_sends(results: DataFrame) -> DataFrame:
         F.count_if(o == "blocked").alias("blocked"))
     total = F.col("sent") + F.col("failed") + F.col("blocked")
     return (counts.withColumn("total", total)
-            .withColumn("success_rate", F.try_divide(F.col("sent") * F.lit(100.0), F.col("total"))))
+            .withColumn("success_rate", F.try_divide(F.col("sent"), F.col("total")) * 100))
 
 
 def summarize_sends_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -257,7 +257,7 @@ SELECT broadcast_id,
        count(*) FILTER (WHERE outcome = 'failed') AS failed,
        count(*) FILTER (WHERE outcome = 'blocked') AS blocked,
        count(*) AS total,
-       100.0 * count(*) FILTER (WHERE outcome = 'sent') / count(*) AS success_rate
+       count(*) FILTER (WHERE outcome = 'sent') / count(*) * 100 AS success_rate
 FROM r GROUP BY broadcast_id
 """
 

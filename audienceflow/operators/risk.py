@@ -139,19 +139,24 @@ class RiskModel:
 
 
 def fit_risk_model(examples: DataFrame, holdout_campaigns: int = 2) -> RiskModel:
-    """Fit on all but the newest ``holdout_campaigns`` campaigns; report held-out AUC."""
-    newest = (examples.select("broadcast_id", "started_at").distinct()
-              .orderBy(F.desc("started_at")).limit(holdout_campaigns))
-    test = examples.join(F.broadcast(newest.select("broadcast_id")), "broadcast_id", "left_semi")
-    train = examples.join(F.broadcast(newest.select("broadcast_id")), "broadcast_id", "left_anti")
+    """Fit on every campaign.
+
+    With ``holdout_campaigns``, a model of all but the newest ones is measured on those first.
+    """
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.01),
     ])
-    model = pipeline.fit(train)
-    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test))
-    return RiskModel(model, auc)
+    if not holdout_campaigns:
+        return RiskModel(pipeline.fit(examples), None)
+    newest = (examples.select("broadcast_id", "started_at").distinct()
+              .orderBy(F.desc("started_at")).limit(holdout_campaigns))
+    test = examples.join(F.broadcast(newest.select("broadcast_id")), "broadcast_id", "left_semi")
+    train = examples.join(F.broadcast(newest.select("broadcast_id")), "broadcast_id", "left_anti")
+    measured = pipeline.fit(train).transform(test)
+    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(measured)
+    return RiskModel(pipeline.fit(examples), auc)
 
 
 def score(model: RiskModel, features: DataFrame) -> DataFrame:
@@ -192,6 +197,6 @@ def forbidden_send_risk_job(spark: SparkSession, tables_dir: str,
                             t["unsubscriptions"]).checkpoint()
     train = examples.select("probe_id", "broadcast_id", "started_at", "label").join(
         feats.where(F.col("probe_id") >= 0), "probe_id", "inner")
-    model = fit_risk_model(train)
+    model = fit_risk_model(train, holdout_campaigns=0)
     to_score = feats.where(F.col("probe_id") < 0).withColumn("probe_id", -F.col("probe_id") - 1)
     return score(model, to_score)

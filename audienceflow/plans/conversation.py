@@ -564,7 +564,7 @@ def campaign_drafts(conv: DataFrame, updates: DataFrame, users: DataFrame,
     top = broadcasts.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_top"))  # one row
     creators = users.select(F.col("id").alias("created_by"), "tg_id")
     w = Window.orderBy("ts", "event_id")
-    title = F.substring(F.split(F.col("content"), "\n").getItem(0), 1, 100)
+    title = F.split(F.col("content"), "\n").getItem(0)
     return (content.join(creators, "tg_id", "inner").crossJoin(F.broadcast(top))
             .select((F.col("_top") + F.row_number().over(w)).alias("id"),
                     title.alias("title"), F.col("content").alias("body_markdown"),

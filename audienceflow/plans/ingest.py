@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.calendar import utc_date
-from ..sources.tables import SCHEMAS, read_table
+from ..sources.tables import SCHEMAS, read_if_present, read_table
 
 UPDATE_COLUMNS = SCHEMAS["updates"].names
 
@@ -40,16 +40,27 @@ def ingest_updates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_updates(updates: DataFrame, table_path: str, quarantine_path: str) -> None:
-    """Batch load: write the clean table partitioned by event_date, and the quarantine.
+    """Batch load: add new updates to the clean table, partitioned by event_date, and the quarantine.
 
-    Only the partitions of days present in the input are replaced, so
-    reloading a day's files rewrites that day and nothing else.
+    Only event_ids that the tables don't hold yet are appended, so the log can
+    come in any batches, late rows included, and loading a batch again adds nothing.
+    Copies of a malformed row are all kept if they come in one batch.
     """
-    spark = updates.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    (clean_updates(updates).repartition("event_date")
-     .write.mode("overwrite").partitionBy("event_date").parquet(table_path))
-    quarantined_updates(updates).write.mode("overwrite").parquet(quarantine_path)
+    clean = _not_yet_in(table_path, clean_updates(updates), by_day=True)
+    # Large days are split over several tasks, small ones share a file.
+    clean.hint("rebalance", "event_date").write.mode("append").partitionBy("event_date").parquet(table_path)
+    _not_yet_in(quarantine_path, quarantined_updates(updates)).write.mode("append").parquet(quarantine_path)
+
+
+def _not_yet_in(path: str, rows: DataFrame, by_day: bool = False) -> DataFrame:
+    """Rows whose event_id the table at ``path`` lacks; ``by_day`` reads only the days concerned."""
+    existing = read_if_present(rows.sparkSession, path)
+    if existing is None:
+        return rows
+    if by_day:
+        days = [r.event_date for r in rows.select("event_date").distinct().collect()]
+        existing = existing.where(F.col("event_date").isin(days)) if days else existing.limit(0)
+    return rows.join(existing.select("event_id"), "event_id", "left_anti").select(*rows.columns)
 
 
 def stream_updates(spark: SparkSession, source_dir: str, table_path: str, quarantine_path: str,

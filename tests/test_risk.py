@@ -62,3 +62,13 @@ def test_model_learns_a_planted_signal(spark):
                                         df["unsubscriptions"], "2025-06-01 00:00:00")
     assert scored.count() == n_users
     assert scored.where("risk < 0 OR risk > 1").count() == 0
+
+
+def test_every_campaign_counts_for_the_scoring_model(spark):
+    # Made-up examples: only the newest campaign shows that an earlier block matters.
+    rows = [(c, T0 + dt.timedelta(days=c), float(k % 2) if c == 2 else float(k % 4 < 2), *[float(k % 2)] * len(risk.FEATURES))
+            for c in (1, 2) for k in range(200)]
+    examples = spark.createDataFrame(rows, ["broadcast_id", "started_at", "label", *risk.FEATURES])
+    weights = [risk.fit_risk_model(e, holdout_campaigns=h).pipeline.stages[-1].coefficients[0] for e, h in
+               ((examples, 1), (examples, 0), (examples.where("broadcast_id = 1"), 0))]
+    assert weights[0] == weights[1] > weights[2] + 0.01

@@ -183,3 +183,21 @@ def test_batch_ingest_quarantines_malformed_rows_and_reruns_cleanly(spark, odd,
     assert clean.join(bad.select("event_id"), "event_id", "left_semi").count() == 0
     assert any(name.startswith("event_date=") for name in os.listdir(table))
     _same(clean, ingest.ingest_updates_job(spark, odd))
+
+
+def test_batch_ingest_in_several_loads_equals_one_load(spark, odd, workdir):
+    from pyspark.sql import functions as F
+
+    from audienceflow.sources.tables import read_table
+    raw = read_table(spark, odd, "updates")
+    once, parts = [[os.path.join(workdir, kind, name) for name in ("clean", "bad")] for kind in ("once", "parts")]
+    ingest.write_updates(raw, *once)
+    middle = raw.agg(F.percentile_approx("ingested_at", 0.5)).first()[0]
+    early = F.coalesce(F.col("ingested_at") <= F.lit(middle), F.lit(True))
+    for batch in (raw.where(~early), raw.where(early), raw.where(~early)):
+        ingest.write_updates(batch, *parts)
+    for one, several in zip(once, parts):
+        ids = [[r[0] for r in spark.read.parquet(p).select("event_id").collect()] for p in (one, several)]
+        assert set(ids[0]) == set(ids[1])
+        if one == once[0]:
+            assert len(ids[0]) == len(ids[1]) == len(set(ids[0]))
