@@ -21,6 +21,11 @@ def hour_bucket(ts: Column) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(3_600_000_000)).cast("long")
 
 
+def minute_bucket(ts: Column) -> Column:
+    """Whole minutes since the epoch."""
+    return F.floor(F.unix_micros(ts) / F.lit(60_000_000)).cast("long")
+
+
 def seconds_between(later: Column, earlier: Column) -> Column:
     """``later - earlier`` in seconds as a double, microseconds kept."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000.0)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import config
-from ..functions.calendar import hour_bucket, seconds_between
+from ..functions.calendar import hour_bucket, minute_bucket, seconds_between
 from ..functions.joins import broadcast_if_small
 from ..functions.outcomes import send_outcome
 from ..functions.scans import carry_last, running_sums
@@ -137,7 +137,7 @@ def send_progress(results: DataFrame, every: int = config.PROGRESS_EVERY) -> Dat
     running = running_sums(
         classified, ["broadcast_id"], ["ts", "event_id"],
         {"n": F.lit(1), "sent": o == "sent", "failed": o == "failed", "blocked": o == "blocked"},
-        hour_bucket(F.col("ts")))
+        minute_bucket(F.col("ts")))
     totals = classified.groupBy("broadcast_id").agg(F.count("*").alias("total"))
     return (running.where(F.col("n") % every == 0)
             .join(totals, "broadcast_id", "inner")

@@ -14,7 +14,6 @@ from pyspark.sql import types as T
 
 from .. import config
 from ..functions.calendar import hour_bucket
-from ..functions.folds import ship_by_value
 from ..functions.joins import BROADCAST_ROW_LIMIT, broadcast_if_small
 from ..functions.outcomes import is_subscribed
 from ..functions.scans import carry_last
@@ -270,52 +269,23 @@ def unresolved_city_texts_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return unresolved_city_texts(requests, exact, index)
 
 
-# --------------------------------------------------------------------------
-# Frequent request texts, one pass
-# --------------------------------------------------------------------------
-
-def _misra_gries(capacity: int):
-    """Per-partition weighted Misra-Gries summary of ``search_key`` counts."""
-    import pandas as pd
-
-    def summarise(batches):
-        counts: dict[str, int] = {}
-        seen = 0
-        for pdf in batches:
-            seen += len(pdf)
-            for key, c in pdf["search_key"].value_counts().items():
-                counts[key] = counts.get(key, 0) + int(c)
-            if len(counts) > capacity:
-                cut = sorted(counts.values(), reverse=True)[capacity]
-                counts = {k: c - cut for k, c in counts.items() if c > cut}
-        rows = [(k, c, False) for k, c in counts.items()] + [(None, seen, True)]
-        yield pd.DataFrame.from_records(rows, columns=["search_key", "count", "is_total"])
-
-    return summarise
-
-
 def approx_top_city_texts(requests: DataFrame, capacity: int = 2000,
                           min_share: float = 0.0075) -> DataFrame:
-    """Frequent request keys from mergeable Misra-Gries summaries.
+    """Frequent request keys from one mergeable frequent-items sketch.
 
-    Each partition keeps at most ``capacity`` counters, so every estimate
-    is at most N / (capacity + 1) below the true count, N being the number
-    of requests. Keys are reported when their estimate reaches
-    ``min_share`` of N: with the defaults every key of at least 1 % is
+    An estimate is never below the true count, and at most N / capacity above
+    it, N being the number of requests. Keys are reported when their estimate
+    reaches ``min_share`` of N: with the defaults every key of at least 1 % is
     reported, none under 0.5 %, and estimates are within 0.05 % of N.
     """
-    keyed = requests.select(search_key(F.col("text")).alias("search_key"))
-    schema = T.StructType([T.StructField("search_key", T.StringType()),
-                           T.StructField("count", T.LongType()),
-                           T.StructField("is_total", T.BooleanType())])
-    ship_by_value(__name__)
-    summaries = keyed.mapInPandas(_misra_gries(capacity), schema)
-    merged = summaries.groupBy("is_total", "search_key").agg(F.sum("count").alias("estimate"))
-    total = merged.where(F.col("is_total")).select(F.col("estimate").alias("_n"))
-    # ``total`` is one row: the number of requests.
-    return (merged.where(~F.col("is_total")).crossJoin(total)
-            .where(F.col("estimate") >= F.col("_n") * F.lit(min_share))
-            .select("search_key", F.col("estimate").cast("long").alias("requests_estimate")))
+    # The sketch errs by at most 3.5 / (4 / 3 * the items tracked), so it tracks four for each of ``capacity``.
+    most = int(2 / min_share)
+    top = F.expr(f"approx_top_k(search_key, {most}, {max(4 * capacity, most)})")
+    found = (requests.select(search_key(F.col("text")).alias("search_key"))
+             .agg(top.alias("top"), F.count("*").alias("n")))
+    return (found.select(F.explode("top").alias("key"), "n")
+            .where(F.col("key.count") >= F.col("n") * F.lit(min_share))
+            .select("key.item", "key.count").toDF("search_key", "requests_estimate"))
 
 
 def approx_top_city_texts_job(spark: SparkSession, tables_dir: str) -> DataFrame:

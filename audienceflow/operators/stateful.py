@@ -17,13 +17,14 @@ from __future__ import annotations
 
 from collections import deque
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import config
-from ..functions.calendar import hour_bucket
+from ..functions.calendar import hour_bucket, minute_bucket
 from ..functions.folds import keyed_fold
+from ..functions.joins import broadcast_if_small
 from ..functions.outcomes import is_subscribed
 from ..functions.scans import carry_last, gap_segments
 from ..sources.tables import read_table
@@ -141,9 +142,6 @@ def rate_limit_summary_job(spark: SparkSession, tables_dir: str, cooldown_s: flo
 # Reset epochs
 # --------------------------------------------------------------------------
 
-MAX_RESETS = 100_000
-
-
 def cache_resets(updates: DataFrame, admin_tg_id: int = config.ADMIN_TG_ID) -> DataFrame:
     """The admin's cache-clearing presses, one row per update."""
     return (updates.where((F.col("kind") == "callback")
@@ -152,21 +150,34 @@ def cache_resets(updates: DataFrame, admin_tg_id: int = config.ADMIN_TG_ID) -> D
             .select("event_id", "ts").dropDuplicates(["event_id"]))
 
 
-def with_epoch(rows: DataFrame, resets: DataFrame, max_resets: int = MAX_RESETS) -> DataFrame:
+def with_epoch(rows: DataFrame, resets: DataFrame) -> DataFrame:
     """Add ``epoch``: the number of resets ordered before each row.
 
-    The resets are an admin's button presses, so their sorted list is small;
-    it is built as a one-row table, checked against ``max_resets`` and
-    joined to every task, and each row counts the entries before it.
+    A table with one row per minute, from the first reset to the minute after the last, holds the
+    number of resets before the minute and the resets in it. A row takes the first from its minute
+    and is compared with the second only. The table grows with the period, not with the log.
     """
-    listing = resets.agg(F.array_sort(F.collect_list(F.struct("ts", "event_id"))).alias("_resets"))
-    listing = listing.select(F.when(F.size("_resets") <= max_resets, F.col("_resets"))
-                             .otherwise(F.raise_error(F.lit("too many cache resets to list")))
-                             .alias("_resets"))
+    minute, resets = minute_bucket(F.col("ts")), resets.where(F.col("ts").isNotNull())
+    by_minute = Window.orderBy("_minute")
+    busy = (resets.groupBy(minute.alias("_minute"))
+            .agg(F.collect_list(F.struct("ts", "event_id")).alias("_resets"))
+            .withColumn("_upto", F.sum(F.size("_resets")).over(by_minute))
+            .withColumn("_next", F.lead("_minute").over(by_minute)))
+    own = busy.select("_minute", (F.col("_upto") - F.size("_resets")).alias("_before"), "_resets")
+    quiet = busy.where(F.col("_next").isNull() | (F.col("_next") > F.col("_minute") + 1)).select(
+        F.explode(F.sequence(F.col("_minute") + 1, F.coalesce(F.col("_next") - 1, F.col("_minute") + 1))),
+        "_upto", F.lit(None))
+    # One row: all later minutes are like the one after the last reset.
+    last = resets.agg((F.max(minute) + 1).alias("_last"))
     key = F.struct("ts", "event_id")
-    return (rows.crossJoin(F.broadcast(listing))
-            .withColumn("epoch", F.size(F.filter("_resets", lambda r: r < key)).cast("long"))
-            .drop("_resets"))
+    inside = F.coalesce(F.size(F.filter("_resets", lambda r: r < key)), F.lit(0))
+    return (rows.crossJoin(F.broadcast(last))
+            .withColumn("_minute", F.when(minute > F.col("_last"), F.col("_last")).otherwise(minute))
+            .join(broadcast_if_small(own.union(quiet)), "_minute", "left")
+            .withColumn("epoch", F.when(F.col("_before").isNull(), F.lit(0))
+                        .when(F.col("_resets").isNull(), F.col("_before"))
+                        .otherwise(F.col("_before") + inside).cast("long"))
+            .select(*rows.columns, "epoch"))
 
 
 def reset_epochs_job(spark: SparkSession, tables_dir: str,
@@ -251,21 +262,24 @@ class MembershipCacheMachine:
         return (bool(fetched), "fetch")
 
 
-def cached_membership(checks: DataFrame, ttl_s: float = config.MEMBERSHIP_TTL_SECONDS) -> DataFrame:
+def cached_membership(checks: DataFrame, ttl_s: float = config.MEMBERSHIP_TTL_SECONDS,
+                      keys: tuple[str, ...] = ("tg_id",)) -> DataFrame:
     """Answer each check from the per-user cache or by the fresh answer.
 
     ``checks`` has event_id, tg_id, ts and status (null for an API error).
     A gap of ``ttl_s`` expires the cache, so segments between such gaps run
-    in parallel.
+    in parallel. With ``epoch`` (see ``with_epoch``) among the ``keys`` the
+    cache starts empty after each reset.
     """
+    keys = list(keys)
     timed = (checks.withColumn("t_us", F.unix_micros("ts"))
              .withColumn("answer", F.when(F.col("status").isNotNull(), is_subscribed(F.col("status")))))
-    segmented = gap_segments(timed, ["tg_id"], ORDER, "ts", ttl_s, _bucket(), out="segment",
+    segmented = gap_segments(timed, keys, ORDER, "ts", ttl_s, _bucket(), out="segment",
                              start_id="event_id")
-    folded = keyed_fold(segmented, ["tg_id", "segment"], ["t_us", "event_id"],
+    folded = keyed_fold(segmented, keys + ["segment"], ["t_us", "event_id"],
                         ["event_id", "t_us", "answer"], MembershipCacheMachine(ttl_s),
                         [("subscribed", T.BooleanType()), ("source", T.StringType())])
-    return folded.select("event_id", "tg_id", F.timestamp_micros("t_us").alias("ts"),
+    return folded.select("event_id", *keys, F.timestamp_micros("t_us").alias("ts"),
                          "subscribed", "source")
 
 
@@ -280,19 +294,22 @@ def cached_membership_job(spark: SparkSession, tables_dir: str,
 # Edit suppression and status changes (plain carries)
 # --------------------------------------------------------------------------
 
-def suppress_repeats(edits: DataFrame) -> DataFrame:
+def suppress_repeats(edits: DataFrame,
+                     keys: tuple[str, ...] = ("chat_id", "message_id")) -> DataFrame:
     """Label each edit 'suppressed' when its text equals the last text written.
 
     The last written text before a row is the text of the latest earlier
     successful edit of the same message: a suppressed edit repeats that text,
-    so counting it changes nothing, and failed edits never count.
+    so counting it changes nothing, and failed edits never count. With
+    ``epoch`` (see ``with_epoch``) among the ``keys`` texts written before a
+    reset are forgotten.
     """
-    keys = ["chat_id", "message_id"]
+    keys = list(keys)
     carried = carry_last(edits, keys, ORDER, F.when(F.col("succeeded"), F.col("text")),
                          _bucket(), "_written")
     action = F.when(F.col("_written").isNotNull() & (F.col("_written") == F.col("text")),
                     "suppressed").otherwise("attempted")
-    return carried.select("event_id", "chat_id", "message_id", action.alias("action"))
+    return carried.select("event_id", *keys, action.alias("action"))
 
 
 def suppress_repeats_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,13 +10,15 @@ are replaced by date.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ..operators.campaigns import campaign_fan_out
 from ..operators.cities import seed_cities
+from ..operators.constraints import delete_users
 from ..operators.updates import start_events
 from ..operators.users import upsert_profiles
 from ..sources.versioned import TableStore
-from .conversation import final_sessions
+from .conversation import campaign_drafts, city_request_flow, final_sessions, granted_selections
 
 
 def publish_profiles(store: TableStore, updates: DataFrame) -> int:
@@ -52,8 +54,37 @@ def publish_daily_metrics(store: TableStore, fresh: DataFrame) -> int:
                          carry=store.tables())
 
 
-
 def publish_sessions(store: TableStore, conversation: DataFrame) -> int:
     """Write every known user's final conversation state as the sessions table."""
     sessions = final_sessions(conversation, store.read("users"))
     return store.publish({"sessions": sessions}, carry=store.tables())
+
+
+def publish_city_choices(store: TableStore, conversation: DataFrame) -> int:
+    """Save granted city choices: each user's last city and the history rows, in one version.
+
+    Choices whose history row is already there are left out, so a rerun changes neither table.
+    """
+    users, history = store.read("users"), store.read("user_city_history")
+    new = granted_selections(conversation).join(history.select("id"), F.col("event_id") == F.col("id"), "left_anti")
+    users, history = city_request_flow(users, history, new)
+    return store.publish({"users": users, "user_city_history": history}, carry=store.tables())
+
+
+def publish_campaign_drafts(store: TableStore, conversation: DataFrame, updates: DataFrame) -> int:
+    """Add the admin's campaign drafts, except those of a creator and time already in the table."""
+    campaigns = store.read("broadcasts")
+    drafts = campaign_drafts(conversation, updates, store.read("users"), campaigns)
+    new = drafts.join(campaigns.select("created_by", "created_at"), ["created_by", "created_at"], "left_anti")
+    return store.publish({"broadcasts": campaigns.unionByName(new)}, carry=store.tables())
+
+
+def publish_deletions(store: TableStore, requests: DataFrame) -> int:
+    """Delete the requested users (``user_id``) and what depends on them, in one version.
+
+    Creators of campaigns are refused and stay.
+    """
+    before = {name: store.read(name) for name in store.tables()}
+    after = delete_users(before, requests)
+    return store.publish({name: after[name] for name in before if after[name] is not before[name]},
+                         carry=store.tables())

@@ -1,9 +1,10 @@
 """Versioned Parquet tables that are published together.
 
 Parquet has no MERGE and no multi-table transaction. A ``TableStore`` keeps
-each version of a set of tables under ``<root>/v=<n>/<table>`` and marks a
-version visible only after all of its tables are written, by adding a small
-commit record under ``<root>/_commits``. Readers see the latest committed
+the tables that version ``n`` changed under ``<root>/v=<n>/<table>`` and marks
+the version visible only after they are all written, by adding a small commit
+record under ``<root>/_commits``. The record names, for every table of the set,
+the version that wrote it, so unchanged tables stay where they are. Readers see the latest committed
 version, so a job that dies half way leaves the previous version in place,
 and a rerun writes the same version number again (overwriting its own
 uncommitted output).
@@ -35,13 +36,16 @@ class TableStore:
         row = commits.agg(F.max("version").alias("v")).first()
         return None if row is None or row.v is None else int(row.v)
 
-    def tables(self, version: int | None = None) -> list[str]:
-        version = self.current_version() if version is None else version
+    def _written_in(self, version: int | None) -> dict[str, int]:
+        """For each table of a version, the version that wrote it."""
         commits = self._commits()
         if commits is None or version is None:
-            return []
+            return {}
         row = commits.where(F.col("version") == version).first()
-        return list(row.tables) if row else []
+        return {t.name: t.version for t in row.tables} if row else {}
+
+    def tables(self, version: int | None = None) -> list[str]:
+        return list(self._written_in(self.current_version() if version is None else version))
 
     def path(self, name: str, version: int) -> str:
         return f"{self.root}/v={version}/{name}"
@@ -50,24 +54,24 @@ class TableStore:
         version = self.current_version() if version is None else version
         if version is None:
             raise FileNotFoundError(f"no committed version in {self.root}")
-        if name not in self.tables(version):
+        written = self._written_in(version)
+        if name not in written:
             raise FileNotFoundError(f"{name} is not in version {version} of {self.root}")
-        return self.spark.read.parquet(self.path(name, version))
+        return self.spark.read.parquet(self.path(name, written[name]))
 
     def publish(self, tables: dict[str, DataFrame], carry: list[str] | None = None) -> int:
         """Write ``tables`` as the next version and commit them together.
 
-        Tables named in ``carry`` are copied from the current version
-        unchanged, so a version always holds the whole set.
+        Tables named in ``carry`` stay as they are in the current version, so a
+        version always holds the whole set; their files are not written again.
         """
         current = self.current_version()
         version = 0 if current is None else current + 1
-        for name in carry or []:
-            if name not in tables and current is not None and name in self.tables(current):
-                tables = {**tables, name: self.read(name, current)}
+        kept = {n: v for n, v in self._written_in(current).items() if n in (carry or [])}
         for name, df in tables.items():
             df.write.mode("overwrite").parquet(self.path(name, version))
+        written = sorted((kept | dict.fromkeys(tables, version)).items())
         record = self.spark.createDataFrame(
-            [(version, sorted(tables))], "version long, tables array<string>")
+            [(version, written)], "version long, tables array<struct<name: string, version: long>>")
         record.coalesce(1).write.mode("overwrite").json(f"{self.root}/_commits/v={version}")
         return version

@@ -51,7 +51,7 @@ def test_frequent_texts_guarantees(spark, sf001, capacity, partitions):
             assert key in got
     for key, est in got.items():
         assert exact[key] >= 0.005 * total
-        assert 0 <= exact[key] - est <= total / (capacity + 1)
+        assert 0 <= est - exact[key] <= total / (capacity + 1)
 
 
 def test_latency_quantiles_within_rank_bounds(spark, sf001):

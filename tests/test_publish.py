@@ -33,6 +33,8 @@ def test_fan_out_and_seeding_are_idempotent(spark, sf0001, workdir):
     assert sorted(store.read("city_aliases").collect()) == seeded
     assert store.read("city_aliases").groupBy("city_code", "alias").count().where("count > 1").count() == 0
     assert set(store.tables()) == set(NAMES)
+    # Seeding aliases wrote no other table again.
+    assert os.listdir(os.path.join(store.root, f"v={store.current_version()}")) == ["city_aliases"]
 
 
 def test_profiles_one_version_or_two_agree(spark, sf0001, workdir):
@@ -94,3 +96,38 @@ def test_admin_actions_append_once(spark, sf001, workdir):
     first = spark.read.parquet(path).count()
     conversation.append_admin_actions(actions, path)
     assert spark.read.parquet(path).count() == first == actions.count() > 0
+
+
+def test_conversation_decisions_are_saved_once(spark, sf0001, workdir):
+    from audienceflow.plans import conversation
+
+    store = _store(spark, sf0001, workdir)
+    store.publish({"user_city_history": read_table(spark, sf0001, "user_city_history").limit(0)},
+                  carry=store.tables())
+    conv = conversation.conversation_states_job(spark, sf0001).checkpoint()
+    updates = read_table(spark, sf0001, "updates")
+    names = ["users", "user_city_history", "broadcasts"]
+    rows = []
+    for _ in range(2):
+        publish.publish_city_choices(store, conv)
+        publish.publish_campaign_drafts(store, conv, updates)
+        rows.append([sorted(store.read(n).collect(), key=str) for n in names])
+    assert rows[0] == rows[1]
+    users, history, campaigns = rows[0]
+    chosen = {}
+    for h in sorted(history, key=lambda h: (h.selected_at, h.id)):
+        chosen[h.user_id] = h.city_name_uk
+    assert chosen and all(u.last_city == chosen[u.id] for u in users if u.id in chosen)
+    assert len({c.id for c in campaigns}) == len(campaigns)
+
+
+def test_deletions_leave_no_dependent_rows(spark, sf0001, workdir):
+    store = _store(spark, sf0001, workdir)
+    creators = {r.created_by for r in store.read("broadcasts").collect()}
+    asked = [r.id for r in store.read("users").orderBy("id").limit(20).collect()]
+    requests = spark.createDataFrame([(i,) for i in asked], "user_id long")
+    publish.publish_deletions(store, requests)
+    left = {r.id for r in store.read("users").collect()}
+    assert left & set(asked) == creators & set(asked)
+    assert {r.user_id for r in store.read("deliveries").collect()} & set(asked) <= creators
+    assert store.read("users", 0).count() > len(left)
