@@ -137,6 +137,41 @@ def utm_source_growth_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return utm_source_growth(read_table(spark, tables_dir, "users"))
 
 
+def returned_users(users: DataFrame, unsubscriptions: DataFrame, updates: DataFrame) -> DataFrame:
+    """Blocked users who wrote in their private chat after their last block: when they came back.
+
+    A user without unsubscriptions counts as blocked since ``updated_at``.
+    """
+    last = unsubscriptions.groupBy(F.col("user_id").alias("id")).agg(F.max("created_at").alias("_last"))
+    blocked = (users.where("is_blocked").join(last, "id", "left")
+               .select("id", "tg_id", F.coalesce("_last", "updated_at").alias("blocked_at")))
+    private = updates.where(F.col("chat_id") == F.col("tg_id")).select("tg_id", "ts")
+    return (private.join(blocked, "tg_id").where(F.col("ts") > F.col("blocked_at"))
+            .groupBy("id", "tg_id", "blocked_at").agg(F.min("ts").alias("returned_at")))
+
+
+def reactivate(users: DataFrame, returned: DataFrame) -> DataFrame:
+    """The users table with the ``returned`` users reachable again."""
+    back = F.col("returned_at").isNotNull()
+    changed = {"is_blocked": F.col("is_blocked") & ~back, "is_active": F.col("is_active") | back,
+               "updated_at": F.coalesce("returned_at", "updated_at")}
+    return (users.join(returned.select("id", "returned_at"), "id", "left").withColumns(changed)
+            .select(*users.columns))
+
+
+def reactivate_returning_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return returned_users(*(read_table(spark, tables_dir, n) for n in ("users", "unsubscriptions", "updates")))
+
+
+RETURNED_USERS_SQL = """
+WITH b AS (
+  SELECT u.id, u.tg_id, coalesce(max(n.created_at), any_value(u.updated_at)) AS blocked_at
+  FROM users u LEFT JOIN unsubscriptions n ON n.user_id = u.id WHERE u.is_blocked GROUP BY u.id, u.tg_id)
+SELECT b.id, b.tg_id, b.blocked_at, min(m.ts) AS returned_at
+FROM b JOIN updates m ON m.tg_id = b.tg_id AND m.chat_id = m.tg_id AND m.ts > b.blocked_at
+GROUP BY ALL
+"""
+
 COUNT_USERS_SQL = """
 SELECT count(*) AS all_users,
        count(*) FILTER (WHERE is_active AND NOT is_blocked) AS reachable_users

@@ -550,6 +550,12 @@ def city_request_flow_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return city_history_rows(read_table(spark, tables_dir, "users"), granted_selections(conv))
 
 
+def record_city_choices_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The users table with every user's last granted city choice in it."""
+    conv = _conversation_for(spark, tables_dir)
+    return apply_last_city(read_table(spark, tables_dir, "users"), granted_selections(conv))
+
+
 def campaign_drafts(conv: DataFrame, updates: DataFrame, users: DataFrame,
                     broadcasts: DataFrame) -> DataFrame:
     """Draft campaigns from the admin's accepted campaign messages.

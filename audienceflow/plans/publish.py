@@ -16,9 +16,10 @@ from ..operators.campaigns import campaign_fan_out
 from ..operators.cities import seed_cities
 from ..operators.constraints import delete_users
 from ..operators.updates import start_events
-from ..operators.users import upsert_profiles
+from ..operators.users import (apply_last_city, city_history_rows, reactivate, returned_users,
+                               upsert_profiles)
 from ..sources.versioned import TableStore
-from .conversation import campaign_drafts, city_request_flow, final_sessions, granted_selections
+from .conversation import campaign_drafts, final_sessions, granted_selections
 
 
 def publish_profiles(store: TableStore, updates: DataFrame) -> int:
@@ -63,12 +64,16 @@ def publish_sessions(store: TableStore, conversation: DataFrame) -> int:
 def publish_city_choices(store: TableStore, conversation: DataFrame) -> int:
     """Save granted city choices: each user's last city and the history rows, in one version.
 
-    Choices whose history row is already there are left out, so a rerun changes neither table.
+    History rows are known again by user, city and time, so a rerun adds none. New rows get ids
+    above those in the table.
     """
     users, history = store.read("users"), store.read("user_city_history")
-    new = granted_selections(conversation).join(history.select("id"), F.col("event_id") == F.col("id"), "left_anti")
-    users, history = city_request_flow(users, history, new)
-    return store.publish({"users": users, "user_city_history": history}, carry=store.tables())
+    choices = granted_selections(conversation)
+    top = history.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    new = city_history_rows(users, choices, id_offset=top + 1).join(
+        history.select("user_id", "city_code", "selected_at"), ["user_id", "city_code", "selected_at"], "left_anti")
+    return store.publish({"users": apply_last_city(users, choices), "user_city_history": history.unionByName(new)},
+                         carry=store.tables())
 
 
 def publish_campaign_drafts(store: TableStore, conversation: DataFrame, updates: DataFrame) -> int:
@@ -88,3 +93,10 @@ def publish_deletions(store: TableStore, requests: DataFrame) -> int:
     after = delete_users(before, requests)
     return store.publish({name: after[name] for name in before if after[name] is not before[name]},
                          carry=store.tables())
+
+
+def publish_returning_users(store: TableStore, updates: DataFrame) -> int:
+    """Make blocked users who wrote again reachable for campaigns."""
+    users = store.read("users")
+    back = returned_users(users, store.read("unsubscriptions"), updates)
+    return store.publish({"users": reactivate(users, back)}, carry=store.tables())

@@ -102,7 +102,7 @@ def test_conversation_decisions_are_saved_once(spark, sf0001, workdir):
     from audienceflow.plans import conversation
 
     store = _store(spark, sf0001, workdir)
-    store.publish({"user_city_history": read_table(spark, sf0001, "user_city_history").limit(0)},
+    store.publish({"user_city_history": read_table(spark, sf0001, "user_city_history")},
                   carry=store.tables())
     conv = conversation.conversation_states_job(spark, sf0001).checkpoint()
     updates = read_table(spark, sf0001, "updates")
@@ -114,10 +114,11 @@ def test_conversation_decisions_are_saved_once(spark, sf0001, workdir):
         rows.append([sorted(store.read(n).collect(), key=str) for n in names])
     assert rows[0] == rows[1]
     users, history, campaigns = rows[0]
-    chosen = {}
-    for h in sorted(history, key=lambda h: (h.selected_at, h.id)):
-        chosen[h.user_id] = h.city_name_uk
-    assert chosen and all(u.last_city == chosen[u.id] for u in users if u.id in chosen)
+    before = read_table(spark, sf0001, "user_city_history").count()
+    choices = conversation.granted_selections(conv).join(store.read("users").select("tg_id"), "tg_id").collect()
+    assert len(history) == before + len(choices) > before and len({h.id for h in history}) == len(history)
+    chosen = {c.tg_id: c.city_name_uk for c in sorted(choices, key=lambda c: (c.ts, c.event_id))}
+    assert all(u.last_city == chosen[u.tg_id] for u in users if u.tg_id in chosen)
     assert len({c.id for c in campaigns}) == len(campaigns)
 
 
