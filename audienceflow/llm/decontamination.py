@@ -1,20 +1,14 @@
 """Benchmark decontamination: find passages of benchmark items in texts, edits included.
 
-Words are the symbols. An item and a window of its size are compared through CGK embeddings: a
-pointer walks over the words, and random bits, drawn from the step and the word, decide whether it
-moves on. Walks over texts of small edit distance soon fall into step again, so the embeddings
-agree in most places. Each of ``WALKS`` walks is sampled in ``SAMPLES`` places; a window that
-agrees with an item in all samples of one walk is a candidate, and its edit distance to the item
-is then worked out exactly.
-
-Only windows that can match are embedded: an edit breaks at most two pairs of neighbouring words,
-so a passage at ``e`` edits from an item keeps all but ``2 e`` of the item's word pairs. And a window
-begins at one of the item's first word pairs; each item is embedded from all of these places.
+Words are the symbols. An item that may differ by ``e`` edits is cut into ``e + 1`` pieces. Edits
+can't break them all, so every passage of the item holds one of its pieces unchanged, wherever the
+edits are. Where a text holds a piece, the item's edit distance to the words around it is worked
+out exactly, if enough of these words' pairs are in the benchmark at all: an edit breaks at most
+two pairs of neighbouring words, so a passage keeps all but ``2 e`` of the item's.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,61 +21,50 @@ from .text_arrays import byte_set, hash_spans, mix, runs, text_blocks
 
 #: Edits allowed for each word of an item.
 EDIT_SHARE = 0.2
-WALKS, SAMPLES = 16, 4
 #: Benchmark items sent to the tasks at once; larger benchmarks take several passes.
 ITEMS_AT_ONCE = 20_000
-#: Windows begin where one of the first word pairs of an item stands; so many are tried.
-FIRST_PAIRS = 4
-#: Items whose sizes differ by less than this factor share their windows.
-SIZE_STEP = 1.2
+#: Cells of the tables that tell words outside the benchmark at once.
+CELL_BITS = 22
 
 PUNCTUATION = byte_set(bytes(c for c in range(128) if not chr(c).isalnum()))
 
 
-def _walk(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
-    """Keys of the windows ``words[start:start + size]``, one column for each walk."""
-    rng = np.random.default_rng(size)
-    places = np.sort(rng.integers(0, 2 * size, (WALKS, SAMPLES)), axis=1)
-    seeds = rng.integers(0, 1 << 63, WALKS, dtype=np.uint64)
-    pointer = np.zeros((len(starts), WALKS), np.int64)
-    keys = np.tile(seeds, (len(starts), 1))
-    for step in range(int(places.max()) + 1):
-        inside = pointer < size
-        at = np.minimum(starts[:, None] + np.minimum(pointer, size - 1), len(words) - 1)
-        symbol = np.where(inside, words[at], np.uint64(0))
-        sampled = (places == step).any(axis=1)
-        keys[:, sampled] = mix(keys[:, sampled] + symbol[:, sampled])
-        pointer += (mix(symbol + seeds + np.uint64(step)) & np.uint64(1)).astype(np.int64)
-    return keys
-
-
-def edit_distance(item: np.ndarray, text: np.ndarray) -> int:
-    """Fewest word edits that turn the item into some passage of the text."""
-    row, n = np.zeros(len(text) + 1, np.int64), np.arange(len(text) + 1)
-    for k, word in enumerate(item, 1):
-        other = np.minimum(row[:-1] + (text != word), row[1:] + 1)
+def edit_distances(items: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """Fewest word edits that turn each item into some passage of the text in the same row."""
+    n = np.arange(texts.shape[1] + 1)
+    row = np.zeros((len(texts), len(n)), np.int64)
+    for k in range(1, items.shape[1] + 1):
+        other = np.minimum(row[:, :-1] + (texts != items[:, k - 1:k]), row[:, 1:] + 1)
         # Insertions: the least of all cells to the left plus their distance.
-        row = np.minimum.accumulate(np.r_[k, other] - n) + n
-    return int(row.min())
+        row = np.minimum.accumulate(np.c_[np.full(len(row), k), other] - n, axis=1) + n
+    return row.min(axis=1)
 
 
-def _pair_cells(words: np.ndarray) -> np.ndarray:
-    """Cell of each pair of neighbouring words in a table of 2^20."""
-    return (mix(words[:-1] * np.uint64(3) + words[1:]) >> np.uint64(44)).astype(np.int64)
+def _sequences(words: np.ndarray, length: int) -> np.ndarray:
+    """Hash of the ``length`` words from each place on; places too near the end are left out."""
+    n = len(words) - length + 1
+    out = np.zeros(max(n, 0), np.uint64)
+    for k in range(length if n > 0 else 0):
+        out = mix(out * np.uint64(3) + words[k:k + n])
+    return out
+
+
+def _cells(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - CELL_BITS)).astype(np.int64)
 
 
 @dataclass
-class _SizeClass:
-    size: int
-    edits: int                # most edits allowed for one of its items
-    least_pairs: int          # word pairs that a passage shares with the benchmark at least
-    first_pairs: np.ndarray   # whether a cell holds one of the pairs at which windows begin
-    keys: list[np.ndarray]    # for each walk: sorted keys of the items
-    items: list[np.ndarray]   # and the items in that order
+class _Pieces:
+    """All pieces of one length, sorted by hash."""
+
+    hashes: np.ndarray
+    items: np.ndarray
+    places: np.ndarray        # where in its item each piece begins
+    has: np.ndarray           # whether a cell holds a piece
 
 
 class BenchmarkIndex:
-    """Benchmark items as word hashes, with their embeddings by size."""
+    """Benchmark items as word hashes, with their pieces by length."""
 
     def __init__(self, ids: list[int], texts: list[str]):
         column, self.ids, self.words = pa.array(texts, pa.large_string()), [], []
@@ -90,68 +73,70 @@ class BenchmarkIndex:
             if len(starts):
                 self.ids.append(ids[block.first_row])
                 self.words.append(hash_spans(block.data, starts, ends))
-        self.edits = [int(EDIT_SHARE * len(w)) for w in self.words]
-        self.has_pair = np.zeros(1 << 20, dtype=bool)
-        for words in self.words:
-            self.has_pair[_pair_cells(words)] = True
-        self.classes = []
-        order = sorted(range(len(self.words)), key=lambda i: len(self.words[i]))
-        while order:
-            least = len(self.words[order[0]])
-            own = [i for i in order if len(self.words[i]) <= max(least, least * SIZE_STEP)]
-            order = order[len(own):]
-            places = np.arange(min(FIRST_PAIRS, max(least - 1, 1)))
-            size = least - len(places) + 1
-            # A window covers ``size`` words of the item from each of those places.
-            keys = np.concatenate([_walk(self.words[i], places, size) for i in own])
-            first_pairs = np.full(1 << 20, least == 1)
-            for i in own:
-                first_pairs[_pair_cells(self.words[i][:len(places) + 1])] = True
-            edits = max(self.edits[i] for i in own)
-            by_key = [np.argsort(keys[:, t]) for t in range(WALKS)]
-            self.classes.append(_SizeClass(size, edits, size - 1 - 2 * edits, first_pairs, [keys[o, t] for t, o in enumerate(by_key)],
-                                           [np.repeat(own, len(places))[o] for o in by_key]))
-
-    def candidates(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Pairs of a window's first word and an item that agree in one walk."""
-        cells = np.r_[_pair_cells(words), 0]
-        counts = np.r_[0, np.cumsum(self.has_pair[cells])]
-        for c in self.classes:
-            end = np.minimum(np.arange(len(words)) + c.size + c.edits - 1, len(words))
-            starts = np.flatnonzero(c.first_pairs[cells] & (counts[end] - counts[:-1] >= c.least_pairs))
-            for part in np.array_split(starts, len(starts) // 20_000 + 1):
-                if not len(part):
-                    continue
-                keys = _walk(words, part, c.size)
-                for t in range(WALKS):
-                    low = np.searchsorted(c.keys[t], keys[:, t])
-                    n = np.searchsorted(c.keys[t], keys[:, t], side="right") - low
-                    hit = np.flatnonzero(n)
-                    if len(hit):
-                        nth = np.arange(n[hit].sum()) - np.repeat(np.cumsum(n[hit]) - n[hit], n[hit])
-                        yield np.repeat(part[hit], n[hit]), c.items[t][np.repeat(low[hit], n[hit]) + nth]
+        self.sizes = np.array([len(w) for w in self.words], np.int64)
+        self.edits = (EDIT_SHARE * self.sizes).astype(np.int64)
+        every = np.concatenate([*self.words, np.zeros(0, np.uint64)])
+        # Pairs across two items do no harm: they only let a few more places be compared.
+        self.has_pair = np.zeros(1 << CELL_BITS, dtype=bool)
+        self.has_pair[_cells(_sequences(every, 2))] = True
+        found: dict[int, list[tuple[int, int]]] = {}
+        for i, (size, edits) in enumerate(zip(self.sizes.tolist(), self.edits.tolist())):
+            cuts = [size * k // (edits + 1) for k in range(edits + 2)]
+            for begin, end in zip(cuts, cuts[1:]):
+                found.setdefault(end - begin, []).append((i, begin))
+        first_words, self.pieces = np.cumsum(self.sizes) - self.sizes, {}
+        for length, rows in found.items():
+            items, places = np.array(rows).T
+            hashes, has = _sequences(every, length)[first_words[items] + places], np.zeros(1 << CELL_BITS, dtype=bool)
+            has[_cells(hashes)] = True
+            order = np.argsort(hashes)
+            self.pieces[length] = _Pieces(hashes[order], items[order], places[order], has)
+
+    def candidates(self, words: np.ndarray, owner: np.ndarray) -> np.ndarray:
+        """Text, item and the item's likely first word, in order, wherever a text holds a piece."""
+        pairs = np.r_[0, np.cumsum(self.has_pair[_cells(_sequences(words, 2))])]
+        out = [np.zeros((0, 3), np.int64)]
+        for length, own in self.pieces.items():
+            hashes = _sequences(words, length)
+            at = np.flatnonzero(own.has[_cells(hashes)])
+            at = at[owner[at] == owner[at + length - 1]]
+            low = np.searchsorted(own.hashes, hashes[at])
+            n = np.searchsorted(own.hashes, hashes[at], side="right") - low
+            piece = np.arange(n.sum()) + np.repeat(low - np.cumsum(n) + n, n)
+            at, item = np.repeat(at, n), own.items[piece]
+            start, edits = at - own.places[piece], self.edits[item]
+            first = np.clip(start - edits, 0, len(pairs) - 1)
+            last = np.clip(start + self.sizes[item] + edits - 1, 0, len(pairs) - 1)
+            full = pairs[last] - pairs[first] >= self.sizes[item] - 1 - 2 * edits
+            out.append(np.stack([owner[at], item, start], axis=1)[full])
+        return np.unique(np.concatenate(out), axis=0)
 
     def leaks(self, words: np.ndarray, owner: np.ndarray) -> list[tuple[int, dict]]:
-        """(text, leak) of every item found in a text, at its first candidate place that holds."""
-        pairs = list(self.candidates(words))
-        if not pairs:
+        """(text, leak) of every item found in a text, with the fewest edits of all its passages."""
+        # One comparison covers all candidates that begin within an item's size of the first.
+        places, last = [], (-1, -1, 0)
+        for text, i, start in self.candidates(words, owner).tolist():
+            if (text, i) != last[:2] or start > last[2]:
+                last = (text, i, start + int(self.sizes[i]))
+                places.append((text, i, start))
+        if not places:
             return []
-        start, item = map(np.concatenate, zip(*pairs))
-        order = np.unique(np.stack([owner[start], item, start], axis=1), axis=0)
-        found, tried, out = set(), {}, []
-        for text, i, s in order.tolist():
-            # A comparison covers the starts up to the allowed edits on both sides.
-            slack = self.edits[i] + FIRST_PAIRS
-            if (text, i) in found or s < tried.get((text, i), -1):
-                continue
-            tried[text, i] = s + slack
-            low, high = max(0, s - slack), s + len(self.words[i]) + 2 * slack
-            near = words[low:high][owner[low:high] == text]
-            distance = edit_distance(self.words[i], near)
-            if distance <= self.edits[i]:
-                found.add((text, i))
-                out.append((text, {"item_id": self.ids[i], "distance": distance}))
-        return out
+        text, item, start = np.array(places).T
+        best: dict[tuple[int, int], int] = {}
+        for size in np.unique(self.sizes[item]):
+            own = np.flatnonzero(self.sizes[item] == size)
+            edits = int(self.edits[item[own[0]]])
+            for part in np.array_split(own, len(own) * size // 100_000 + 1):
+                at = start[part, None] + np.arange(-edits, 2 * size + edits)
+                inside = np.clip(at, 0, len(words) - 1)
+                # Words of other texts are edits like any other: they match no word of an item.
+                same = (inside == at) & (owner[inside] == text[part, None])
+                near = np.where(same, words[inside], np.uint64(0))
+                distance = edit_distances(np.stack([self.words[i] for i in item[part]]), near)
+                for t, i, d in zip(text[part].tolist(), item[part].tolist(), distance.tolist()):
+                    if d <= edits:
+                        best[t, i] = min(d, best.get((t, i), d))
+        return [(t, {"item_id": self.ids[i], "distance": d}) for (t, i), d in sorted(best.items())]
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
@@ -159,7 +144,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> Dat
 
     ``benchmark`` has ``item_id`` and ``text``. An item leaks if some passage of the text differs
     from it by at most one word edit in five; case and punctuation don't count. Each leak gives
-    ``item_id`` and ``distance``, the fewest edits found there. Null and empty texts have no leaks;
+    ``item_id`` and ``distance``, the fewest edits of any such passage. Null and empty texts have no leaks;
     items without an id or a word are passed over. A column named ``leaks`` is replaced.
     """
     items = benchmark.where(F.col("item_id").isNotNull() & F.col("text").isNotNull()) \

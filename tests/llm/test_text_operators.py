@@ -161,6 +161,37 @@ def test_edited_benchmark_passages_are_found(spark, empty):
     assert decontamination.find_leaks(empty, benchmark).count() == 0
 
 
+def test_benchmark_passages_are_found_wherever_their_edits_are(spark):
+    random.seed(4)
+    words = [f"w{k}" for k in range(40)]
+    items = [(k, random.choices(words, k=k)) for k in (1, 4, 5, 9, 10, 23, 50) for _ in range(3)]
+    items = [(k, item) for k, (_, item) in enumerate(items)]
+    texts = []
+    for _, item in items:
+        e = len(item) // 5
+        spread = [w if n % 2 == 0 or n > 2 * e else "other" for n, w in enumerate(item)]
+        one_more = ["other"] * (e + 1) + item[e + 1:]
+        for copy in (item, item[e:], item[:len(item) - e], ["other"] * e + item[e:], spread, one_more):
+            texts.append(random.choices(words, k=30) + copy + random.choices(words, k=30))
+            texts.append(copy)
+
+    def distance(item, text):
+        row = [0] * (len(text) + 1)
+        for k, word in enumerate(item, 1):
+            new = [k]
+            for n, other in enumerate(text):
+                new.append(min(row[n] + (word != other), row[n + 1] + 1, new[n] + 1))
+            row = new
+        return min(row)
+
+    expected = {(d, k, distance(item, text)) for d, text in enumerate(texts) for k, item in items
+                if distance(item, text) <= len(item) // 5}
+    benchmark = spark.createDataFrame([(k, " ".join(i)) for k, i in items], "item_id long, text string")
+    docs = spark.createDataFrame([(d, " ".join(t)) for d, t in enumerate(texts)], "doc_id long, text string")
+    found = decontamination.find_leaks(docs, benchmark).collect()
+    assert {(r.doc_id, x.item_id, x.distance) for r in found for x in r.leaks} == expected
+
+
 @pytest.mark.parametrize("job, label, least", [
     (language_id.language_id_job, "lang", 0.9), (quality.quality_job, "quality", 0.95),
     (toxicity.toxicity_job, "toxic", 0.85)])
