@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +30,15 @@ CELL_BITS = 22
 PUNCTUATION = byte_set(bytes(c for c in range(128) if not chr(c).isalnum()))
 
 
+def _plain(texts: pa.Array) -> pa.Array:
+    """Texts in lower case, with all but letters, marks, digits and ASCII replaced by spaces."""
+    texts = pc.utf8_lower(texts)
+    # Letters with two lower-case forms for one in capitals: STRASSE and Straße, ΛΟΓΟΣ and λογος.
+    for letter, same in (("ß", "ss"), ("ς", "σ")):
+        texts = pc.replace_substring(texts, letter, same)
+    return pc.replace_substring_regex(texts, r"[^\x00-\x7F\pL\pM\pN]+", " ")
+
+
 def edit_distances(items: np.ndarray, texts: np.ndarray) -> np.ndarray:
     """Fewest word edits that turn each item into some passage of the text in the same row."""
     n = np.arange(texts.shape[1] + 1)
@@ -67,7 +77,7 @@ class BenchmarkIndex:
     """Benchmark items as word hashes, with their pieces by length."""
 
     def __init__(self, ids: list[int], texts: list[str]):
-        column, self.ids, self.words = pa.array(texts, pa.large_string()), [], []
+        column, self.ids, self.words = _plain(pa.array(texts, pa.large_string())), [], []
         for block in text_blocks(column, 1):
             starts, ends, _ = runs(block, PUNCTUATION)
             if len(starts):
@@ -162,7 +172,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> Dat
 
             def compute(batch: pa.RecordBatch) -> list[pa.Array]:
                 leaks = [[] for _ in range(batch.num_rows)]
-                for block in text_blocks(batch.column(at), 1 << 20):
+                for block in text_blocks(_plain(batch.column(at)), 1 << 20):
                     starts, ends, owner = runs(block, PUNCTUATION)
                     if len(starts) and index.words:
                         for i, leak in index.leaks(hash_spans(block.data, starts, ends), owner):

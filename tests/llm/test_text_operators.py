@@ -192,6 +192,18 @@ def test_benchmark_passages_are_found_wherever_their_edits_are(spark):
     assert {(r.doc_id, x.item_id, x.distance) for r in found for x in r.leaks} == expected
 
 
+def test_case_and_punctuation_of_any_script_are_no_edits(spark):
+    # Made-up passages.
+    items = ["El niño comió después una piña", "Die große Straße führt übers schöne Gebirge", "Ο λογος της ημερας",
+             "L'été dernier à l'école"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    texts = [t for i in items for t in (i.upper(), "«\u00a0" + i.replace(" ", "”\u00a0—“").replace("'", "’") + "…»")]
+    docs = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "doc_id long, text string")
+    found = decontamination.find_leaks(docs, benchmark).collect()
+    assert {(r.doc_id, r.text, x.item_id, x.distance) for r in found for x in r.leaks} \
+        == {(k, t, k // 2, 0) for k, t in enumerate(texts)}
+
+
 @pytest.mark.parametrize("job, label, least", [
     (language_id.language_id_job, "lang", 0.9), (quality.quality_job, "quality", 0.95),
     (toxicity.toxicity_job, "toxic", 0.85)])
