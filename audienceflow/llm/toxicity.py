@@ -5,9 +5,8 @@ words a word follows in the class, and from there to the same count over both cl
 expression that is rare everywhere says nothing about either. A text is judged by the mean of
 log P(word | toxic) - log P(word | ordinary), over all its words and over its worst passage.
 
-The counts cover every labelled text that may be learnt from. What is sent to the tasks is bounded:
-the ``VOCABULARY`` most frequent words and the ``PAIRS`` most frequent pairs; all other words share
-one entry, and all other pairs use the backoff.
+The counts cover every labelled text that may be learnt from. Words and word pairs are kept in tables
+that grow with them, dealt over shards by hash; a task has some shards in memory at a time.
 """
 
 from __future__ import annotations
@@ -19,36 +18,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .sharded_table import ShardedTable
 from .tables import annotate, bounded_sample, fold_of, read_corpus, stored, with_label
 from .text_arrays import Block, byte_set, hash_spans, runs, text_blocks
 
-VOCABULARY = 1 << 18
-PAIRS = 1 << 19
-#: Occurrences from which on a word has an entry of its own.
-MIN_COUNT = 25
+#: Occurrences from which on a word, or a word pair, has an entry of its own.
+MIN_COUNT, MIN_PAIR_COUNT = 25, 2
 #: Taken off the count of a word pair, and off the number of words that a word follows.
 PAIR_DISCOUNT, WORD_DISCOUNT = 0.75, 0.75
 #: Words of the passage that is judged by itself.
 PASSAGE = 2
 #: Texts of each class for setting the decision; they are kept out of the counts.
 CALIBRATION_TEXTS = 3000
+#: Bytes of text looked up at once; every shard is gone through for each block.
+LOOKUP_BYTES = 1 << 21
 
 PUNCTUATION = byte_set(bytes(c for c in range(128) if not chr(c).isalnum()))
 
 
-@dataclass
-class Vocabulary:
-    """Numbers words by their hashes; number 0 is any word outside the vocabulary."""
-
-    hashes: np.ndarray
-
-    def numbers(self, words: np.ndarray) -> np.ndarray:
-        if not len(self.hashes):
-            return np.zeros(len(words), np.int64)
-        at = np.minimum(np.searchsorted(self.hashes, words), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == words, at + 1, 0)
-
-
 def _words(block: Block) -> tuple[np.ndarray, np.ndarray]:
     starts, ends, owner = runs(block, PUNCTUATION)
     return hash_spans(block.data, starts, ends), owner
@@ -72,31 +59,34 @@ def _class_counts(labelled: DataFrame, items) -> DataFrame:
             .groupBy("item").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")))
 
 
-def _most_frequent(counts: DataFrame, least: int, most: int) -> np.ndarray:
-    total = F.col("toxic") + F.col("ordinary")
-    rows = counts.where(total >= least).orderBy(total.desc(), "item").limit(most).toPandas()
-    return rows.sort_values("item").to_numpy(np.int64).reshape(-1, 3)
+def _pairs(vocabulary: ShardedTable, words: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number of each word, 0 outside the vocabulary, and that of the word before it times 2^32 plus its own."""
+    number, _ = vocabulary.find(words.view(np.int64))
+    before = np.r_[0, number[:-1]]
+    before[np.r_[True, owner[1:] != owner[:-1]]] = 0
+    return number, before << 32 | number
 
 
 @dataclass
 class ToxicityModel:
-    vocabulary: Vocabulary
-    backoff: np.ndarray       # class x word: probability without a context
-    left_over: np.ndarray     # class x word: weight of the backoff after this word
-    pairs: np.ndarray         # number of the first word times 2^32 plus that of the second
-    pair_shares: np.ndarray   # class x pair: discounted probability of the pair itself
+    vocabulary: ShardedTable
+    words: ShardedTable       # by number: for each class the probability without a context,
+                              # the occurrences before another word, and the weight of the backoff then
+    pairs: ShardedTable       # for each class the discounted count
+    other: np.ndarray         # what ``words`` has for number 0: starts of texts and words outside the vocabulary
     weights: np.ndarray       # decision: constant, whole text, worst passage
 
     def log_ratios(self, words: np.ndarray, owner: np.ndarray) -> np.ndarray:
         """log P(word | toxic) - log P(word | ordinary) of every word."""
-        word = self.vocabulary.numbers(words)
-        before = np.r_[0, word[:-1]]
-        before[np.r_[True, owner[1:] != owner[:-1]]] = 0
-        likely = self.left_over[:, before] * self.backoff[:, word]
-        if len(self.pairs):
-            pair = before << 32 | word
-            at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
-            likely += np.where(self.pairs[at] == pair, self.pair_shares[:, at], 0)
+        number, pair = _pairs(self.vocabulary, words, owner)
+        # Words and pairs repeat: each is looked up once, with number 0 in front.
+        present, word = np.unique(np.r_[0, number], return_inverse=True)
+        known = self.words.find(present)[1]
+        known[:, 0] = self.other
+        word, before = word[1:], np.searchsorted(present, pair >> 32)
+        distinct, nth = np.unique(pair, return_inverse=True)
+        likely = self.pairs.find(distinct)[1][:, nth] / np.maximum(known[2:4, before], 1)
+        likely += known[4:, before] * known[:2, word]
         return np.log(likely[0] / likely[1])
 
     def features(self, block: Block) -> np.ndarray:
@@ -121,44 +111,45 @@ def learn_toxicity(labelled: DataFrame) -> ToxicityModel:
     """Fit the models on ``doc_id``, ``text`` and ``label`` (1 is toxic)."""
     aside = F.pmod(F.xxhash64("doc_id", F.lit("aside")), F.lit(10)) == 0
     counted = labelled.where(~aside)
-    top = _most_frequent(_class_counts(counted, _words), MIN_COUNT, VOCABULARY)
-    vocabulary = Vocabulary(np.sort(top[:, 0].view(np.uint64)))
-    n = len(vocabulary.hashes) + 1
+    total = F.col("toxic") + F.col("ordinary")
+    vocabulary = ShardedTable.of(_class_counts(counted, _words).where(total >= MIN_COUNT).select("item"), "vocabulary")
+    n = vocabulary.size + 1
 
     def pairs_of(block: Block) -> tuple[np.ndarray, np.ndarray]:
         words, owner = _words(block)
-        number = vocabulary.numbers(words)
-        before = np.r_[0, number[:-1]]
-        before[np.r_[True, owner[1:] != owner[:-1]]] = 0
-        return before << 32 | number, owner
+        return _pairs(vocabulary, words, owner)[1], owner
 
     pairs = stored(_class_counts(counted, pairs_of), "word-pairs")
     classes = ("toxic", "ordinary")
-
-    def by_word(word, measures: dict) -> np.ndarray:
-        """Bounded by the vocabulary: one row for each of its words."""
-        rows = pairs.groupBy(word.alias("word")).agg(*[m.alias(c) for c, m in measures.items()]).toPandas()
-        out = np.zeros((len(measures), n))
-        out[:, rows["word"].to_numpy(np.int64)] = rows[list(measures)].to_numpy(float).T
-        return out
-
-    def seen(c: str):
-        return F.sum((F.col(c) > 0).cast("long"))
-
-    second, first = F.col("item").bitwiseAND(0xFFFFFFFF), F.shiftright("item", 32)
-    follows = by_word(second, {c: seen(c) for c in classes} | {"both": F.count("*")})
-    shared = (follows[2] + 1) / (follows[2].sum() + n)
-    follows, kinds = follows[:2], np.maximum(follows[:2].sum(axis=1, keepdims=True), 1)
-    backoff = np.maximum(follows - WORD_DISCOUNT, 0) / kinds
-    backoff += (1 - backoff.sum(axis=1, keepdims=True)) * shared
-
-    context = by_word(first, {c: F.sum(c) for c in classes})
-    frequent = _most_frequent(pairs, 2, PAIRS)
-    before = frequent[:, 0] >> 32
-    shares = np.maximum(frequent[:, 1:].T - PAIR_DISCOUNT, 0) / np.maximum(context[:, before], 1)
-    left_over = 1 - np.stack([np.bincount(before, s, minlength=n) for s in shares])
-    model = ToxicityModel(vocabulary, backoff, np.maximum(left_over, 1e-9), frequent[:, 0], shares,
-                          np.array([-1.0, 0.0, 1.0]))
+    frequent = total >= MIN_PAIR_COUNT
+
+    def discounted(c: str):
+        return F.when(frequent, F.greatest(F.col(c) - PAIR_DISCOUNT, F.lit(0.0))).otherwise(0.0)
+
+    follows = pairs.groupBy(F.col("item").bitwiseAND(0xFFFFFFFF).alias("word")).agg(
+        F.count("*").alias("both"), *[F.sum((F.col(c) > 0).cast("long")).alias(f"after_{c}") for c in classes])
+    context = pairs.groupBy(F.shiftright("item", 32).alias("word")).agg(
+        *[F.sum(c).alias(f"before_{c}") for c in classes], *[F.sum(discounted(c)).alias(f"own_{c}") for c in classes])
+    words = stored(follows.join(context, "word", "full").na.fill(0), "word-measures")
+
+    def lowered(c: str):
+        return F.greatest(F.col(f"after_{c}") - WORD_DISCOUNT, F.lit(0.0))
+
+    sums = words.agg(F.sum("both").alias("both"), *[F.sum(f"after_{c}").alias(f"after_{c}") for c in classes],
+                     *[F.sum(lowered(c)).alias(f"lowered_{c}") for c in classes]).na.fill(0).first()
+    shared = (F.col("both") + 1) / float(sums["both"] + n)
+    kinds = {c: float(max(sums[f"after_{c}"], 1)) for c in classes}
+    measures = words.select(
+        "word", *[(lowered(c) / kinds[c] + shared * (1 - sums[f"lowered_{c}"] / kinds[c])).alias(f"backoff_{c}") for c in classes],
+        *[F.col(f"before_{c}").cast("double") for c in classes],
+        *[F.greatest(1 - F.col(f"own_{c}") / F.greatest(f"before_{c}", F.lit(1)), F.lit(1e-9)).alias(f"left_{c}")
+          for c in classes])
+    outside = measures.where("word = 0").first()
+    unseen = [(1 - sums[f"lowered_{c}"] / kinds[c]) / (sums["both"] + n) for c in classes] + [0, 0, 1, 1]
+    model = ToxicityModel(
+        vocabulary, ShardedTable.of(measures.where("word != 0"), "words"),
+        ShardedTable.of(pairs.where(frequent).select("item", *[discounted(c).alias(c) for c in classes]), "pairs"),
+        np.array(outside[1:] if outside else unseen, float), np.array([-1.0, 0.0, 1.0]))
     model.weights = _decision(model, labelled.where(aside))
     return model
 
@@ -190,7 +181,7 @@ def _features(model: ToxicityModel, docs: DataFrame) -> DataFrame:
         own = shipped.value
 
         def compute(batch: pa.RecordBatch) -> list[pa.Array]:
-            found = np.concatenate([own.features(b) for b in text_blocks(batch.column(at))])
+            found = np.concatenate([own.features(b) for b in text_blocks(batch.column(at), LOOKUP_BYTES)])
             return [pa.array(found[:, 1]), pa.array(found[:, 2])]
         return compute
 

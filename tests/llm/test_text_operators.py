@@ -204,6 +204,18 @@ def test_case_and_punctuation_of_any_script_are_no_edits(spark):
         == {(k, t, k // 2, 0) for k, t in enumerate(texts)}
 
 
+def test_every_word_pair_counts_for_toxicity(spark):
+    # Made-up texts of 640,000 pairs. Words are as frequent in both classes; only pairs tell them apart.
+    n = 800
+    rows = [(1, " ".join(f"w{a} w{b}" for b in range(n) if (a + b) % 2 == odd) + f" w{a}", 1 - odd)
+            for a in range(n) for odd in (0, 1)]
+    model = toxicity.learn_toxicity(spark.createDataFrame(rows, "doc_id long, text string, label int"))
+    pairs = spark.createDataFrame([(a + b, f"w{a} w{b}") for a in range(0, n, 7) for b in range(0, n, 7)],
+                                  "doc_id long, text string")
+    wrong = toxicity.score_toxicity(pairs, model).where("(whole > 0) != (doc_id % 2 = 0)")
+    assert wrong.count() == 0
+
+
 @pytest.mark.parametrize("job, label, least", [
     (language_id.language_id_job, "lang", 0.9), (quality.quality_job, "quality", 0.95),
     (toxicity.toxicity_job, "toxic", 0.85)])
