@@ -14,11 +14,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.folds import ship_by_value
 from .tables import read_corpus
+from .vectors import finite, of_common_length
 
 COMPONENTS = 16
 INT64_MAX = 2 ** 63 - 1
@@ -120,17 +121,11 @@ def whiten(vectors: DataFrame, most: int = COMPONENTS) -> DataFrame:
     Rows with a null vector or entry take no part; of vectors of several lengths only the commonest
     length does (the longest of equally common ones). No vectors: no rows.
     """
-    spark = vectors.sparkSession
-    usable = vectors.where(F.col("vector").isNotNull() & F.forall("vector", lambda v: v.isNotNull())
-                           & (F.size("vector") > 0))
-    lengths = usable.groupBy(F.size("vector").alias("length")).count()
-    commonest = lengths.orderBy(F.desc("count"), F.desc("length")).first()
-    rows = usable.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
     schema = ", ".join(f"{name} {kind}" for name, kind in COLUMNS.items())
-    if commonest is None:
-        return spark.createDataFrame([], schema)
-    rows = rows.where(F.size("vector") == commonest.length)
+    rows = of_common_length(vectors).select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
     found = fit(rows, most)
+    if found is None:
+        return vectors.sparkSession.createDataFrame([], schema)
     mean = np.array([s / found.n for s in found.sums])
     scale = np.where(found.variances > 0, found.variances, 1) ** -0.5
     k = len(scale)
@@ -162,12 +157,6 @@ def whiten(vectors: DataFrame, most: int = COMPONENTS) -> DataFrame:
     return rows.mapInArrow(project, schema)
 
 
-def finite(vector: Column) -> Column:
-    """Whether a vector is there and holds ordinary numbers only."""
-    return vector.isNotNull() & F.forall(
-        vector, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
-
-
 def whitening_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sixteen whitened coordinates of every embedding, on entries in 64ths."""
     x = F.col("embedding")
