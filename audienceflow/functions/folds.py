@@ -8,21 +8,27 @@ spills), and streams the sorted rows through a small state machine in Arrow
 batches. A key's rows are never gathered into one in-memory group: memory
 per task is one batch plus one key's state.
 
-Callers split long keys into independent segments first (see
-``functions.scans.gap_segments``) so that one hot key spreads over tasks.
+``sliced_fold`` does the same for keys of any length: it spreads the rows of a
+key that fills the log, such as a flooding account, over many tasks.
 """
 
 from __future__ import annotations
 
+import json
 import sys
 from collections.abc import Iterator, Sequence
-from typing import Protocol
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import checkpoint_dir
+from .joins import broadcast_if_small
+
+# Rows of one key that a task goes through at a time.
+SLICE_ROWS = 50_000
+
 
 def ship_by_value(*modules: str) -> None:
     """Send the code of these modules to Python workers with each task.
@@ -48,95 +54,160 @@ def _co_locate(df: DataFrame, keys: list[str], order: Sequence[str]) -> DataFram
             .sortWithinPartitions(*keys, *order))
 
 
-class Machine(Protocol):
-    def start(self) -> object: ...
+class Rule:
+    """A state machine for the rows of one key, in order.
 
-    def step(self, state: object, values: tuple) -> tuple: ...
+    Its state is plain data (numbers, texts, lists and dictionaries), so that it can be stored as
+    JSON and taken up again by another task.
+    """
 
+    def start(self) -> dict:
+        """The state before a key's first row."""
+        raise NotImplementedError
 
-def keyed_fold(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-               inputs: Sequence[str], machine: Machine,
-               outputs: Sequence[tuple[str, T.DataType]]) -> DataFrame:
-    """Run ``machine`` over each key's rows in ``order``.
+    def step(self, state: dict, values: tuple) -> tuple:
+        """Take in one row, change ``state``, and return the row's results."""
+        raise NotImplementedError
 
-    The result has the key columns, the ``inputs`` columns and the
-    ``outputs`` columns returned by ``machine.step`` for every row.
-    ``inputs`` must not hold timestamps; pass microseconds instead.
-    """
-    keys, inputs = list(keys), list(inputs)
-    in_fields = {f.name: f for f in df.schema.fields}
-    schema = T.StructType(
-        [in_fields[c] for c in keys + inputs]
-        + [T.StructField(n, t, True) for n, t in outputs])
-    names = schema.names
-    nk = len(keys)
-    order_cols = [c for c in order if c not in keys]
-    ordered = _co_locate(df.select(*dict.fromkeys(keys + inputs + order_cols)), keys, order)
-
-    ship_by_value(__name__, type(machine).__module__)
+    def settle(self, state: dict, t_us: int) -> dict:
+        """The state at a later time, without what has expired by then."""
+        return state
+
+    def carry(self, state: dict, end: dict) -> dict:
+        """The likely end of rows entered in ``state``, if they end in ``end`` from another one."""
+        return end
+
+
+def pack_state(state: dict) -> str:
+    return json.dumps(state, sort_keys=True)
+
+
+def _fold(df: DataFrame, keys: list[str], order: Sequence[str], inputs: list[str], rule: Rule,
+          start: str | None, outputs: Sequence[tuple[str, T.DataType]] | None) -> DataFrame:
+    fields = {f.name: f for f in df.schema.fields}
+    given = [*keys, *inputs] if outputs is not None else [*keys, *([start] if start else [])]
+    added = outputs if outputs is not None else [("end", T.StringType())]
+    schema = T.StructType([fields[c] for c in given] + [T.StructField(n, t, True) for n, t in added])
+    columns = list(dict.fromkeys([*keys, *inputs, *([start] if start else [])]))
+    names, nk, ni = schema.names, len(keys), len(keys) + len(inputs)
+    ordered = _co_locate(df.select(*dict.fromkeys([*columns, *order])), keys, order)
+    ship_by_value(__name__, *(c.__module__ for c in type(rule).__mro__ if c is not object))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, state = None, None
+        current, state, entered = None, None, None
+
+        def end() -> tuple:
+            return (*current, *([entered] if start else []), pack_state(state))
+
         for pdf in batches:
             if pdf.empty:
                 continue
-            columns = [pdf[c].astype(object).where(pdf[c].notna(), None).tolist()
-                       for c in keys + inputs]
+            values = [pdf[c].astype(object).where(pdf[c].notna(), None).tolist() for c in columns]
             rows = []
-            for row in zip(*columns):
+            for row in zip(*values):
                 key = row[:nk]
                 if key != current:
-                    current, state = key, machine.start()
-                rows.append(row + machine.step(state, row[nk:]))
-            yield pd.DataFrame.from_records(rows, columns=names)
+                    if outputs is None and current is not None:
+                        rows.append(end())
+                    current, entered = key, row[columns.index(start)] if start else None
+                    state = rule.start() if entered is None else json.loads(entered)
+                results = rule.step(state, row[nk:ni])
+                if outputs is not None:
+                    rows.append(row[:ni] + results)
+            if rows:
+                yield pd.DataFrame.from_records(rows, columns=names)
+        if outputs is None and current is not None:
+            yield pd.DataFrame.from_records([end()], columns=names)
 
     return ordered.mapInPandas(run, schema)
 
 
-class Summarizer(Protocol):
-    def start(self) -> object: ...
+def keyed_fold(df: DataFrame, keys: Sequence[str], order: Sequence[str], inputs: Sequence[str], rule: Rule,
+               outputs: Sequence[tuple[str, T.DataType]], start: str | None = None) -> DataFrame:
+    """Run ``rule`` over each key's rows in ``order``.
 
-    def add(self, state: object, values: tuple) -> None: ...
+    The result has the key columns, the ``inputs`` columns and the ``outputs`` columns returned by
+    ``rule.step`` for every row. ``inputs`` must not hold timestamps; pass microseconds instead.
+    The column ``start``, if named, holds the packed state in which each key's rows begin.
+    """
+    return _fold(df, list(keys), order, list(inputs), rule, start, outputs)
 
-    def finish(self, state: object) -> tuple: ...
 
+def end_states(df: DataFrame, keys: Sequence[str], order: Sequence[str], inputs: Sequence[str], rule: Rule,
+               start: str | None = None) -> DataFrame:
+    """The packed state in which each key's rows end: the keys, ``start`` and ``end``."""
+    return _fold(df, list(keys), order, list(inputs), rule, start, None)
 
-def keyed_summaries(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                    inputs: Sequence[str], summarizer: Summarizer,
-                    outputs: Sequence[tuple[str, T.DataType]]) -> DataFrame:
-    """Fold each key's rows in ``order`` into one summary row (keys + ``outputs``).
 
-    Like ``keyed_fold`` it streams sorted partitions, holding one key's
-    summary state at a time.
-    """
-    keys, inputs = list(keys), list(inputs)
-    in_fields = {f.name: f for f in df.schema.fields}
-    schema = T.StructType([in_fields[c] for c in keys]
-                          + [T.StructField(n, t, True) for n, t in outputs])
-    names = schema.names
-    nk = len(keys)
-    order_cols = [c for c in order if c not in keys]
-    ordered = _co_locate(df.select(*dict.fromkeys(keys + inputs + order_cols)), keys, order)
-    ship_by_value(__name__, type(summarizer).__module__)
+# --------------------------------------------------------------------------
+# Keys too long for one task
+# --------------------------------------------------------------------------
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, state = None, None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            columns = [pdf[c].astype(object).where(pdf[c].notna(), None).tolist()
-                       for c in keys + inputs]
-            rows = []
-            for row in zip(*columns):
-                key = row[:nk]
-                if key != current:
-                    if current is not None:
-                        rows.append(current + summarizer.finish(state))
-                    current, state = key, summarizer.start()
-                summarizer.add(state, row[nk:])
-            if rows:
-                yield pd.DataFrame.from_records(rows, columns=names)
-        if current is not None:
-            yield pd.DataFrame.from_records([current + summarizer.finish(state)], columns=names)
+class _Chain(Rule):
+    """Follows one key from slice to slice, with the moves of each slice that are known so far."""
 
-    return ordered.mapInPandas(run, schema)
+    def __init__(self, rule: Rule):
+        self.rule = rule
+
+    def start(self) -> dict:
+        return {"state": self.rule.start()}
+
+    def step(self, chain: dict, values: tuple) -> tuple:
+        _, first_us, moves = values
+        state, moves = self.rule.settle(chain["state"], first_us), json.loads(moves)
+        entered = pack_state(state)
+        if entered in moves:
+            chain["state"] = json.loads(moves[entered])
+        else:
+            chain["state"] = self.rule.carry(state, json.loads(next(iter(moves.values()))))
+        return entered, entered in moves
+
+
+def _cut(rows: DataFrame, keys: list[str], slice_rows: int) -> DataFrame:
+    """Add ``slice``: each key's rows in runs of whole minutes with about ``slice_rows`` rows."""
+    minute = F.floor(F.col("t_us") / F.lit(60_000_000)).alias("_minute")
+    earlier = Window.partitionBy(*keys).orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
+    minutes = rows.groupBy(*keys, minute).count().select(
+        *keys, "_minute", F.floor(F.coalesce(F.sum("count").over(earlier), F.lit(0)) / slice_rows).alias("slice"))
+    return rows.withColumn("_minute", minute).join(minutes, [*keys, "_minute"]).drop("_minute")
+
+
+def sliced_fold(df: DataFrame, keys: Sequence[str], inputs: Sequence[str], rule: Rule,
+                outputs: Sequence[tuple[str, T.DataType]], slice_rows: int = SLICE_ROWS,
+                sized_by: DataFrame | None = None) -> DataFrame:
+    """``keyed_fold`` in (t_us, event_id) order, with keys of any length spread over many tasks.
+
+    A key of more than ``slice_rows`` rows is cut in time, and all its slices run at once from a
+    supposed state. Following the key from slice to slice then shows where the supposed state was
+    wrong. Those slices run again from the state they were really entered in, until all agree. A slice
+    remembers every start it was tried from, so this usually takes two or three runs: most
+    rules forget how a slice began long before it ends.
+
+    ``sized_by`` may name a table with the same keys that is cheaper to count than ``df``.
+    """
+    keys, inputs, order = list(keys), list(inputs), ["t_us", "event_id"]
+    counted = (df if sized_by is None else sized_by).groupBy(*keys).count()
+    long_keys = counted.where(F.col("count") > slice_rows).select(*keys)
+    if long_keys.isEmpty():
+        return keyed_fold(df, keys, order, inputs, rule, outputs)
+    long_keys = broadcast_if_small(long_keys)
+    checkpoint_dir(df.sparkSession)
+    rows = _cut(df.join(long_keys, keys, "left_semi"), keys, slice_rows).checkpoint()
+    by_slice = [*keys, "slice"]
+    slices = rows.groupBy(*by_slice).agg(F.min("t_us").alias("first_us"))
+    asked = slices.select(*by_slice, F.lit(pack_state(rule.start())).alias("start"))
+    tried = None
+    while True:
+        ends = end_states(rows.join(asked, by_slice), by_slice, order, inputs, rule, "start")
+        tried = (ends if tried is None else tried.unionByName(ends)).checkpoint()
+        moves = tried.groupBy(*by_slice).agg(
+            F.to_json(F.map_from_entries(F.collect_list(F.struct("start", "end")))).alias("moves"))
+        entered = keyed_fold(slices.join(moves, by_slice), keys, ["slice"], ["slice", "first_us", "moves"],
+                             _Chain(rule), [("start", T.StringType()), ("tried", T.BooleanType())]).checkpoint()
+        asked = entered.where(~F.col("tried")).select(*by_slice, "start")
+        if asked.isEmpty():
+            break
+    right = rows.join(entered.select(*by_slice, "start"), by_slice)
+    long = keyed_fold(right, by_slice, order, inputs, rule, outputs, "start").drop("slice")
+    short = keyed_fold(df.join(long_keys, keys, "left_anti"), keys, order, inputs, rule, outputs)
+    return short.unionByName(long)

@@ -7,26 +7,23 @@
 * suppression of repeated message edits;
 * membership status changes and reset epochs.
 
-Rules that read their own earlier output run as ``keyed_fold`` state
-machines. Each key is first cut at gaps long enough to reset the rule's
-state, so a flooding account's rows spread over many tasks. Rules that only
-need "the last value before this row" use the skew-safe ``carry_last`` scan.
+Rules that read their own earlier output run as ``sliced_fold`` state
+machines, which spread a flooding account's rows over many tasks. Rules that
+only need "the last value before this row" use the skew-safe ``carry_last`` scan.
 """
 
 from __future__ import annotations
 
-from collections import deque
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import config
 from ..functions.calendar import hour_bucket, minute_bucket
-from ..functions.folds import keyed_fold
+from ..functions.folds import SLICE_ROWS, Rule, sliced_fold
 from ..functions.joins import broadcast_if_small
 from ..functions.outcomes import is_subscribed
-from ..functions.scans import carry_last, gap_segments
+from ..functions.scans import carry_last
 from ..sources.tables import read_table
 from .updates import help_presses, throttled_messages
 
@@ -42,7 +39,7 @@ def _bucket() -> Column:
 # Rate limit
 # --------------------------------------------------------------------------
 
-class RateLimitMachine:
+class RateLimitMachine(Rule):
     """The anti-spam rule for one key; times are microseconds."""
 
     def __init__(self, cooldown_s: float, window_s: float, threshold: int):
@@ -51,62 +48,50 @@ class RateLimitMachine:
         self.threshold = threshold
 
     def start(self):
-        return {"accepted": deque(), "last": None, "banned": False}
+        return {"accepted": [], "last": None, "banned": False}
 
     def step(self, state, values):
-        (t,) = values[1:2]
+        t = values[1]
         if state["banned"]:
             return ("banned",)
         accepted = state["accepted"]
         while accepted and t - accepted[0] >= self.window:
-            accepted.popleft()
+            accepted.pop(0)
         if state["last"] is not None and t - state["last"] < self.cooldown:
             return ("cooldown",)
         if len(accepted) >= self.threshold:
-            state["banned"] = True
+            state.update(accepted=[], last=None, banned=True)
             return ("spam",)
         accepted.append(t)
         state["last"] = t
         return ("accepted",)
 
+    def settle(self, state, t_us):
+        last = state["last"]
+        return {"accepted": [a for a in state["accepted"] if t_us - a < self.window],
+                "last": last if last is not None and t_us - last < self.cooldown else None,
+                "banned": state["banned"]}
+
+    def carry(self, state, end):
+        return state if state["banned"] else end
+
 
 def rate_limit(rows: DataFrame, cooldown_s: float = config.COOLDOWN_SECONDS,
                window_s: float = config.RATE_WINDOW_SECONDS,
                threshold: int = config.RATE_THRESHOLD,
-               keys: tuple[str, ...] = ("tg_id",)) -> DataFrame:
+               keys: tuple[str, ...] = ("tg_id",), slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Label rows (event_id, ts, keys...) with the anti-spam ``verdict``.
 
     Per key in (ts, event_id) order: a banned key gets 'banned'; accepted
     times at least ``window_s`` old are forgotten; under ``cooldown_s`` since
     the last accepted row is 'cooldown'; ``threshold`` remembered times is
     'spam' and bans the key; otherwise 'accepted'. Rejected rows change
-    nothing.
-
-    A gap of ``max(cooldown_s, window_s)`` empties the remembered times and
-    ends any cooldown, so segments between such gaps are judged independently
-    and in parallel; only the ban crosses segments, through a per-key join
-    of the first 'spam' row.
+    nothing. Keys of more than ``slice_rows`` rows are spread over tasks.
     """
     keys = list(keys)
-    gap = max(cooldown_s, window_s)
-    timed = rows.withColumn("t_us", F.unix_micros("ts"))
-    segmented = gap_segments(timed, keys, ORDER, "ts", gap, _bucket(), out="segment",
-                             start_id="event_id")
-    folded = keyed_fold(segmented, keys + ["segment"], ["t_us", "event_id"],
-                        ["event_id", "t_us"],
-                        RateLimitMachine(cooldown_s, window_s, threshold),
-                        [("verdict", T.StringType())])
-    order_key = F.struct("t_us", "event_id")
-    if threshold * cooldown_s >= window_s:
-        # Accepted rows are at least a cooldown apart, so at most
-        # window / cooldown of them are remembered: the ban cannot fire.
-        judged = folded
-    else:
-        bans = (folded.where(F.col("verdict") == "spam")
-                .groupBy(*keys).agg(F.min(order_key).alias("_ban")))
-        judged = (folded.join(bans, keys, "left")
-                  .withColumn("verdict", F.when(order_key > F.col("_ban"), "banned")
-                              .otherwise(F.col("verdict"))))
+    judged = sliced_fold(rows.withColumn("t_us", F.unix_micros("ts")), keys, ["event_id", "t_us"],
+                         RateLimitMachine(cooldown_s, window_s, threshold),
+                         [("verdict", T.StringType())], slice_rows)
     return judged.select("event_id", *keys, F.timestamp_micros("t_us").alias("ts"), "verdict")
 
 
@@ -204,7 +189,7 @@ def rate_limit_with_resets_job(spark: SparkSession, tables_dir: str,
 # Debounce
 # --------------------------------------------------------------------------
 
-class DebounceMachine:
+class DebounceMachine(Rule):
     def __init__(self, gap_s: float):
         self.gap = int(round(gap_s * US))
 
@@ -212,23 +197,22 @@ class DebounceMachine:
         return {"last": None}
 
     def step(self, state, values):
-        (t,) = values[1:2]
+        t = values[1]
         if state["last"] is None or t - state["last"] >= self.gap:
             state["last"] = t
             return (True,)
         return (False,)
 
+    def settle(self, state, t_us):
+        return state if state["last"] is not None and t_us - state["last"] < self.gap else self.start()
+
 
 def debounce(rows: DataFrame, gap_s: float = config.HELP_GAP_SECONDS,
-             keys: tuple[str, ...] = ("tg_id",)) -> DataFrame:
+             keys: tuple[str, ...] = ("tg_id",), slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Mark each row ``kept`` unless it comes under ``gap_s`` after the last kept row."""
     keys = list(keys)
-    timed = rows.withColumn("t_us", F.unix_micros("ts"))
-    segmented = gap_segments(timed, keys, ORDER, "ts", gap_s, _bucket(), out="segment",
-                             start_id="event_id")
-    folded = keyed_fold(segmented, keys + ["segment"], ["t_us", "event_id"],
-                        ["event_id", "t_us"], DebounceMachine(gap_s),
-                        [("kept", T.BooleanType())])
+    folded = sliced_fold(rows.withColumn("t_us", F.unix_micros("ts")), keys, ["event_id", "t_us"],
+                         DebounceMachine(gap_s), [("kept", T.BooleanType())], slice_rows)
     return folded.select("event_id", *keys, F.timestamp_micros("t_us").alias("ts"), "kept")
 
 
@@ -245,7 +229,7 @@ def debounce_job(spark: SparkSession, tables_dir: str,
 # Membership cache
 # --------------------------------------------------------------------------
 
-class MembershipCacheMachine:
+class MembershipCacheMachine(Rule):
     def __init__(self, ttl_s: float):
         self.ttl = int(round(ttl_s * US))
 
@@ -261,24 +245,23 @@ class MembershipCacheMachine:
         state["value"], state["at"] = bool(fetched), t
         return (bool(fetched), "fetch")
 
+    def settle(self, state, t_us):
+        return state if state["at"] is not None and t_us - state["at"] < self.ttl else self.start()
+
 
 def cached_membership(checks: DataFrame, ttl_s: float = config.MEMBERSHIP_TTL_SECONDS,
-                      keys: tuple[str, ...] = ("tg_id",)) -> DataFrame:
+                      keys: tuple[str, ...] = ("tg_id",), slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Answer each check from the per-user cache or by the fresh answer.
 
     ``checks`` has event_id, tg_id, ts and status (null for an API error).
-    A gap of ``ttl_s`` expires the cache, so segments between such gaps run
-    in parallel. With ``epoch`` (see ``with_epoch``) among the ``keys`` the
-    cache starts empty after each reset.
+    With ``epoch`` (see ``with_epoch``) among the ``keys`` the cache starts
+    empty after each reset.
     """
     keys = list(keys)
     timed = (checks.withColumn("t_us", F.unix_micros("ts"))
              .withColumn("answer", F.when(F.col("status").isNotNull(), is_subscribed(F.col("status")))))
-    segmented = gap_segments(timed, keys, ORDER, "ts", ttl_s, _bucket(), out="segment",
-                             start_id="event_id")
-    folded = keyed_fold(segmented, keys + ["segment"], ["t_us", "event_id"],
-                        ["event_id", "t_us", "answer"], MembershipCacheMachine(ttl_s),
-                        [("subscribed", T.BooleanType()), ("source", T.StringType())])
+    folded = sliced_fold(timed, keys, ["event_id", "t_us", "answer"], MembershipCacheMachine(ttl_s),
+                         [("subscribed", T.BooleanType()), ("source", T.StringType())], slice_rows)
     return folded.select("event_id", *keys, F.timestamp_micros("t_us").alias("ts"),
                          "subscribed", "source")
 

@@ -19,7 +19,7 @@ grants it. Granted choices are the city selections that update
 ``users.last_city`` and the city history.
 
 Routing depends on the state and the state on earlier routing, so the
-rule is one ordered state machine per user (``keyed_fold``). Everything
+rule is one ordered state machine per user (``sliced_fold``). Everything
 that does not depend on the state is computed before it with joins: the
 city each text or button resolves to (broadcast lookups), the membership
 answer the API would give at that moment (an as-of scan) and the admin's
@@ -28,29 +28,22 @@ cache-reset epoch.
 
 from __future__ import annotations
 
-import json
-from collections import deque
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from .. import config
-from ..functions.calendar import hour_bucket
-from ..functions.folds import keyed_fold, keyed_summaries
-from ..functions.scans import gap_segments
+from ..functions.folds import SLICE_ROWS, Rule, sliced_fold
 from ..functions.text import (CHECK_BUTTON, CHOOSE_CITY_BUTTON, HELP_BUTTON, RENT_OUT_BUTTON,
                               SUBSCRIBE_BUTTON, is_start_command, search_key)
 from ..operators.campaigns import classify_content
 from ..operators.cities import _lookups, available_cities, membership_as_of, resolve
-from ..operators.stateful import cache_resets, with_epoch
+from ..operators.stateful import MembershipCacheMachine, RateLimitMachine, cache_resets, with_epoch
 from ..operators.updates import distinct_updates
 from ..operators.users import apply_last_city, city_history_rows, count_users
 from ..sources.tables import read_table
 
-US = 1_000_000
-
 # Route numbers, in the order the bot's handlers are registered.
 ROUTES = {
     1: "start", 2: "choose_city_button", 3: "info_button", 4: "check_button",
@@ -89,52 +82,43 @@ def callback_class(data: Column) -> Column:
             .otherwise("unhandled"))
 
 
-class ConversationMachine:
-    """One user's bot session; times are microseconds."""
+class ConversationMachine(Rule):
+    """One user's bot session; times are microseconds.
+
+    ``pending`` is the chosen city's stored code, whether it resolves, and its code and name.
+    """
 
     def __init__(self, cooldown_s, window_s, threshold, ttl_s):
-        self.cooldown = int(round(cooldown_s * US))
-        self.window = int(round(window_s * US))
-        self.threshold = threshold
-        self.ttl = int(round(ttl_s * US))
+        self.limiter = RateLimitMachine(cooldown_s, window_s, threshold)
+        self.memberships = MembershipCacheMachine(ttl_s)
+
+    def _caches(self, epoch):
+        return {"epoch": epoch, "limit": self.limiter.start(), "cache": self.memberships.start()}
+
+    def start(self):
+        return {"state": None, "pending": None, **self._caches(None)}
+
+    def settle(self, s, t_us):
+        caches = {"limit": self.limiter.settle(s["limit"], t_us),
+                  "cache": self.memberships.settle(s["cache"], t_us)}
+        # With empty caches it doesn't matter in which epoch they were filled.
+        empty = self._caches(None)
+        return s | (empty if caches == {c: empty[c] for c in caches} else caches)
 
-    def start(self, state=None, pending=None):
-        return {"state": state, "pending": pending, "epoch": None, "fresh": True,
-                "accepted": deque(), "last": None, "banned": False, "cache": None}
+    def carry(self, s, end):
+        return end | {"limit": s["limit"]} if s["limit"]["banned"] and end["epoch"] == s["epoch"] else end
 
     def _throttle(self, s, t):
-        if s["banned"]:
-            return "banned"
-        accepted = s["accepted"]
-        while accepted and t - accepted[0] >= self.window:
-            accepted.popleft()
-        if s["last"] is not None and t - s["last"] < self.cooldown:
-            return "cooldown"
-        if len(accepted) >= self.threshold:
-            s["banned"] = True
-            return "spam"
-        accepted.append(t)
-        s["last"] = t
-        return "accepted"
+        return self.limiter.step(s["limit"], (None, t))[0]
 
     def _subscribed(self, s, t, fresh):
-        cache = s["cache"]
-        if cache is not None and t - cache[1] < self.ttl:
-            return cache[0]
-        if fresh is None:
-            return False
-        s["cache"] = (bool(fresh), t)
-        return bool(fresh)
+        return self.memberships.step(s["cache"], (None, t, fresh))[0]
 
     def step(self, s, v):
-        (t, epoch, kind, cls, is_admin, fresh, audience, valid,
-         found, has_channel, code, name, stored, pend_found, pend_code, pend_name) = v[:16]
-        if s["fresh"]:
-            s["fresh"] = False
-            if len(v) > 16 and v[16] is not None:
-                s["state"], s["pending"] = decode_session(v[16])
+        (_, t, epoch, kind, cls, is_admin, fresh, audience, valid,
+         found, has_channel, code, name, stored, pend_found, pend_code, pend_name) = v
         if epoch != s["epoch"]:
-            s.update(epoch=epoch, accepted=deque(), last=None, banned=False, cache=None)
+            s.update(self._caches(epoch))
         before_state = s["state"]
         before_pending = s["pending"][0] if s["pending"] else None
         route, verdict, subscribed, granted, campaign = None, None, None, None, False
@@ -183,7 +167,7 @@ class ConversationMachine:
                             granted = (code, name)
                             clear()
                         else:
-                            s["pending"] = (stored, pend_found, pend_code, pend_name)
+                            s["pending"] = [stored, pend_found, pend_code, pend_name]
             elif cls == "cancel":
                 route = 10
                 clear()
@@ -195,7 +179,7 @@ class ConversationMachine:
             if cls == "city":
                 route = 13
                 if found and has_channel:
-                    s["pending"] = (stored, pend_found, pend_code, pend_name)
+                    s["pending"] = [stored, pend_found, pend_code, pend_name]
                     subscribed = self._subscribed(s, t, fresh)
                     if subscribed:
                         granted = (code, name)
@@ -227,114 +211,6 @@ class ConversationMachine:
                 campaign)
 
 
-# --------------------------------------------------------------------------
-# Splitting heavy users
-# --------------------------------------------------------------------------
-#
-# A user's rate-limit and membership-cache state is empty again after a
-# silence of max(cooldown, window, ttl); only the conversation state and the
-# pending city cross such a gap. For users with very many updates the
-# timeline is cut at those gaps and each segment is replayed from every
-# possible incoming session (4 states x no pending / pending that resolves /
-# pending that does not), which yields a small transition table per segment.
-# Tables compose, so the real incoming session of every segment follows from
-# composing them per hour and chaining the hours per user; the segments are
-# then replayed once more, in parallel, from their real incoming session.
-
-STATES = [None, "city", "admin", "campaign"]
-INHERITED = "<inherited>"
-
-
-def encode_session(state, pending) -> str:
-    return json.dumps([state, list(pending) if isinstance(pending, tuple) else pending])
-
-
-def decode_session(text: str):
-    state, pending = json.loads(text)
-    return state, tuple(pending) if isinstance(pending, list) else pending
-
-
-def _pending_kind(pending) -> int:
-    if pending is None:
-        return 0
-    return 1 if pending[1] else 2
-
-
-def _index(state, pending) -> int:
-    return STATES.index(state) * 3 + _pending_kind(pending)
-
-
-def _symbolic_starts():
-    for state in STATES:
-        for pending in (None, (INHERITED, True, None, None), (INHERITED, False, None, None)):
-            yield state, pending
-
-
-def _apply(table, state, pending):
-    new_state, new_pending = table[_index(state, pending)]
-    if isinstance(new_pending, tuple) and new_pending[0] == INHERITED:
-        new_pending = pending
-    return new_state, new_pending
-
-
-def _compose(first, then):
-    return [_apply(then, *_apply(first, state, pending)) for state, pending in _symbolic_starts()]
-
-
-def _encode_table(table) -> str:
-    return json.dumps([[st, list(p) if isinstance(p, tuple) else p] for st, p in table])
-
-
-def _decode_table(text: str):
-    return [(st, tuple(p) if isinstance(p, list) else p) for st, p in json.loads(text)]
-
-
-class SegmentTable:
-    """Summarise one segment as its transition table over the 12 incoming sessions."""
-
-    def __init__(self, machine: "ConversationMachine"):
-        self.machine = machine
-
-    def start(self):
-        return [self.machine.start(state, pending) for state, pending in _symbolic_starts()]
-
-    def add(self, runs, values):
-        for run in runs:
-            self.machine.step(run, values)
-
-    def finish(self, runs):
-        return (_encode_table([(r["state"], r["pending"]) for r in runs]),)
-
-
-class TableComposer:
-    """Compose consecutive transition tables of one key into one."""
-
-    def start(self):
-        return {"table": None}
-
-    def add(self, acc, values):
-        table = _decode_table(values[0])
-        acc["table"] = table if acc["table"] is None else _compose(acc["table"], table)
-
-    def finish(self, acc):
-        return (_encode_table(acc["table"]),)
-
-
-class SessionChain:
-    """Walk a key's tables in order from its incoming session; emit each row's incoming one."""
-
-    def start(self):
-        return {"session": None}
-
-    def step(self, acc, values):
-        table_text, incoming = values[1], values[2]
-        if acc["session"] is None:
-            acc["session"] = decode_session(incoming) if incoming else (None, None)
-        here = acc["session"]
-        acc["session"] = _apply(_decode_table(table_text), *here)
-        return (encode_session(*here),)
-
-
 OUTPUTS = [
     ("route", T.IntegerType()), ("verdict", T.StringType()),
     ("state_before", T.StringType()), ("state_after", T.StringType()),
@@ -410,87 +286,16 @@ def conversation(updates: DataFrame, users: DataFrame, checks: DataFrame, exact:
                  window_s: float = config.RATE_WINDOW_SECONDS,
                  threshold: int = config.RATE_THRESHOLD,
                  ttl_s: float = config.MEMBERSHIP_TTL_SECONDS,
-                 heavy_user_rows: int = 50_000) -> DataFrame:
+                 slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Every update with its route, throttle verdict and state before and after.
 
-    Users with more than ``heavy_user_rows`` updates are split into segments
-    replayed in parallel (see above). A spam ban crosses segments, so when
-    the constants make bans reachable every user is replayed whole.
+    Users with more than ``slice_rows`` updates are spread over several tasks.
     """
     prepared = prepare_updates(updates, users, checks, exact, index, admin_tg_id)
-    machine = ConversationMachine(cooldown_s, window_s, threshold, ttl_s)
-    columns = ["event_id", "tg_id", F.timestamp_micros("t_us").alias("ts"), "kind", "cls",
-               *[n for n, _ in OUTPUTS]]
-    if threshold * cooldown_s < window_s or heavy_user_rows is None:
-        whole = keyed_fold(prepared, ["tg_id"], ["t_us", "event_id"], INPUTS, _Adapter(machine),
-                           OUTPUTS)
-        return whole.select(*columns)
-
-    heavy = (updates.groupBy("tg_id").agg(F.count("*").alias("_n"))
-             .where(F.col("_n") > heavy_user_rows).select("tg_id", F.lit(True).alias("_heavy")))
-    # One small aggregate decides whether any user needs splitting at all.
-    if heavy.limit(1).count() == 0:
-        whole = keyed_fold(prepared, ["tg_id"], ["t_us", "event_id"], INPUTS, _Adapter(machine),
-                           OUTPUTS)
-        return whole.select(*columns)
-    flagged = prepared.join(F.broadcast(heavy), "tg_id", "left")
-    light = flagged.where(F.col("_heavy").isNull()).withColumn("_init", F.lit(None).cast("string"))
-    light_out = keyed_fold(light, ["tg_id"], ["t_us", "event_id"], INPUTS + ["_init"],
-                           _Adapter(machine), OUTPUTS)
-
-    rows = flagged.where(F.col("_heavy"))
-    gap = max(cooldown_s, window_s, ttl_s)
-    rows = gap_segments(rows, ["tg_id"], ["ts", "event_id"], "ts", gap,
-                        hour_bucket(F.col("ts")), out="segment", start_id="event_id")
-    order = ["t_us", "event_id"]
-    tables = keyed_summaries(rows, ["tg_id", "segment"], order, INPUTS, _SummaryAdapter(machine),
-                             [("_table", T.StringType())])
-    starts = rows.groupBy("tg_id", "segment").agg(F.min(F.struct("t_us", "event_id")).alias("_s"))
-    tables = (tables.join(starts, ["tg_id", "segment"])
-              .withColumn("_hour", F.floor(F.col("_s.t_us") / F.lit(3_600 * US)).cast("long"))
-              .withColumn("_s_us", F.col("_s.t_us")).withColumn("_s_id", F.col("_s.event_id")))
-    hours = keyed_summaries(tables, ["tg_id", "_hour"], ["_s_us", "_s_id"], ["_table"],
-                            TableComposer(), [("_hour_table", T.StringType())])
-    hour_starts = keyed_fold(hours.withColumn("_none", F.lit(None).cast("string")), ["tg_id"],
-                             ["_hour"], ["_hour", "_hour_table", "_none"], SessionChain(),
-                             [("_hour_in", T.StringType())])
-    seg_in = keyed_fold(
-        tables.join(hour_starts.select("tg_id", "_hour", "_hour_in"), ["tg_id", "_hour"]),
-        ["tg_id", "_hour"], ["_s_us", "_s_id"], ["segment", "_table", "_hour_in"], SessionChain(),
-        [("_init", T.StringType())])
-    heavy_rows = rows.join(seg_in.select("tg_id", "segment", "_init"), ["tg_id", "segment"])
-    heavy_out = keyed_fold(heavy_rows, ["tg_id", "segment"], order, INPUTS + ["_init"],
-                           _Adapter(machine), OUTPUTS)
-    return light_out.select(*columns).unionByName(heavy_out.select(*columns))
-
-
-class _SummaryAdapter:
-    """Feeds keyed_summaries' input tuples (event_id first) to SegmentTable."""
-
-    def __init__(self, machine: ConversationMachine):
-        self.inner = SegmentTable(machine)
-
-    def start(self):
-        return self.inner.start()
-
-    def add(self, runs, values):
-        self.inner.add(runs, values[1:])
-
-    def finish(self, runs):
-        return self.inner.finish(runs)
-
-
-class _Adapter:
-    """Feeds keyed_fold's input tuples (event_id first) to the machine."""
-
-    def __init__(self, machine: ConversationMachine):
-        self.machine = machine
-
-    def start(self):
-        return self.machine.start()
-
-    def step(self, state, values):
-        return self.machine.step(state, values[1:])
+    folded = sliced_fold(prepared, ["tg_id"], INPUTS, ConversationMachine(cooldown_s, window_s, threshold, ttl_s),
+                         OUTPUTS, slice_rows, sized_by=updates)
+    return folded.select("event_id", "tg_id", F.timestamp_micros("t_us").alias("ts"), "kind", "cls", "epoch",
+                         *[n for n, _ in OUTPUTS])
 
 
 def _conversation_for(spark: SparkSession, tables_dir: str, updates: DataFrame | None = None,

@@ -127,7 +127,7 @@ def test_final_sessions_and_selections(spark, dims):
     assert history.count() == 1
 
 
-def test_heavy_users_split_into_segments_give_the_same_replay(spark, odd):
+def test_users_spread_over_tasks_give_the_same_replay(spark, odd):
     from frames import spark_rows
 
     from audienceflow.sources.tables import read_table
@@ -135,6 +135,10 @@ def test_heavy_users_split_into_segments_give_the_same_replay(spark, odd):
                                   read_table(spark, odd, "cities"), 1)
     args = (read_table(spark, odd, "updates"), read_table(spark, odd, "users"),
             read_table(spark, odd, "membership_checks").dropDuplicates(["event_id"]), exact, index)
-    whole = spark_rows(cv.conversation(*args, heavy_user_rows=None))[1]
-    split = spark_rows(cv.conversation(*args, heavy_user_rows=300))[1]
-    assert whole == split
+    whole = spark_rows(cv.conversation(*args))[1]
+    assert spark_rows(cv.conversation(*args, slice_rows=300))[1] == whole
+    # A cooldown that lets users reach the spam ban, which then holds over all later slices.
+    banning = {"cooldown_s": 0.5, "threshold": 2}
+    whole = spark_rows(cv.conversation(*args, **banning))[1]
+    assert any("banned" in row for row in whole)
+    assert spark_rows(cv.conversation(*args, **banning, slice_rows=300))[1] == whole
