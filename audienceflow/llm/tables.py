@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.joins import broadcast_if_small
-from ..session import checkpoint_dir
+from ..session import shared_path
 from ..sources.tables import table_path
 
 
@@ -19,11 +18,6 @@ def read_corpus(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def shared_path(spark: SparkSession, name: str) -> str:
-    """A path that nothing uses yet, in the folder all machines of the cluster share."""
-    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
-
-
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a table to the shared folder and read it back.
 
