@@ -7,6 +7,8 @@
 3. Sets that meet are put into groups of bounded size. A group keeps the union of its tokens. A set
    is sent to the groups that it meets, not to their members, and opens a group only if enough of
    its tokens are in the union.
+   To find that out cheaply, a share of the tokens is compared first; whole sets only go to groups
+   in which they may still be similar to another.
 4. Groups return which sets hang together, not all pairs; components then grow over the groups.
 """
 
@@ -103,6 +105,43 @@ def shingle_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
         build, "doc_id long, n long, set long, first array<long>, tokens binary")
 
 
+def _numbers(raw: bytes) -> np.ndarray:
+    """Tokens stored in 6 bytes each, as numbers."""
+    wide = np.zeros((len(raw) // 6, 8), np.uint8)
+    wide[:, :6] = np.frombuffer(raw, np.uint8).reshape(-1, 6)
+    return wide.view(np.uint64).ravel()
+
+
+def _some_tokens(sets: DataFrame, percent: int) -> DataFrame:
+    """``set``, ``n`` and ``some``: those of its tokens that fall into a share of the token space.
+
+    The share is two and a half times that in which similar sets may differ.
+    """
+    share = np.uint64(min(1.0, 2.5 * (100 - percent) / 100) * (1 << 20))
+
+    def choose(batches):
+        for batch in batches:
+            some = []
+            for raw in batch.column(2):
+                tokens = _numbers(raw.as_py())
+                some.append(tokens[mix(tokens) >> np.uint64(44) < share].view(np.uint8).reshape(-1, 8)[:, :6].tobytes())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(some, pa.binary())], names=["set", "n", "some"])
+
+    return sets.mapInArrow(choose, "set long, n long, some binary")
+
+
+def _promising(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """The sets of a group, and those sent to it, that can be similar to another one there.
+
+    A set similar to another lacks at most ``100 - percent`` in a hundred of its tokens there.
+    """
+    sets = [_numbers(some) for some in rows["some"]]
+    union, count = np.unique(np.concatenate(sets), return_counts=True)
+    alone = np.array([np.count_nonzero(count[np.searchsorted(union, s)] == 1) for s in sets])
+    left = rows.loc[100 * alone <= (100 - percent) * rows["n"].to_numpy(), ["set", "home", "part", "load", "member"]]
+    return left if left["member"].any() and len(left) > 1 else left[:0]
+
+
 class _Group:
     """The sets of a group: the union of their tokens, and for each token the sets that have it."""
 
@@ -127,14 +166,8 @@ class _Group:
 
 def _link(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     """Edges that connect all sets of one group, and those sent to it, that hang together in it."""
-    # 6-byte tokens back to numbers.
-    def numbers(raw: bytes) -> np.ndarray:
-        wide = np.zeros((len(raw) // 6, 8), np.uint8)
-        wide[:, :6] = np.frombuffer(raw, np.uint8).reshape(-1, 6)
-        return wide.view(np.uint64).ravel()
-
     inside = rows["member"].to_numpy(bool)
-    names, sets = rows["set"].to_numpy(), [numbers(t) for t in rows["tokens"]]
+    names, sets = rows["set"].to_numpy(), [_numbers(t) for t in rows["tokens"]]
     members, others = np.flatnonzero(inside), np.flatnonzero(~inside)
     group, label = _Group([sets[i] for i in members]), np.arange(len(members))
     for k, i in enumerate(members):
@@ -154,8 +187,11 @@ def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
     # Similar sets are in the same band of sizes or in neighbouring ones, so with its own band and
     # the next one in the key they still meet, and sets of other sizes don't.
     band = F.floor(F.log("n") / F.log(F.lit(100.0 / percent)) - 1e-6)
-    firsts = (sets.where(F.size("first") > 0)
-              .select("set", "n", F.explode("first").alias("token"), F.array(band, band + 1).alias("bands"))
+    every = sets.where(F.size("first") > 0).select("set", "n", F.explode("first").alias("token"))
+    # Most tokens are in one set only. They are found by counting, before anything else is sent.
+    shared = every.groupBy("token").count().where("count > 1").select("token")
+    firsts = (every.join(broadcast_if_small(stored(shared, "shared-tokens")), "token")
+              .select("set", "n", "token", F.array(band, band + 1).alias("bands"))
               .select("set", "n", "token", F.explode("bands").alias("band"))
               .select("set", "n", F.xxhash64("token", "band").alias("token")))
     met = (firsts.groupBy("token").agg(F.min("set").alias("leader"), F.max("set").alias("last"))
@@ -184,11 +220,21 @@ def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
     # A set alone in its group, to which none is sent, has nothing to be compared with.
     busy = seats.groupBy("home", "part", "load").count().where("count > 1").drop("count")
     seats = stored(seats.join(busy, ["home", "part", "load"]), "seats")
-    wanted = seats.select("set").distinct()
-    contents = (sets.select("set", "doc_id", "tokens").join(broadcast_if_small(wanted), "set")
-                .groupBy("set").agg(F.max("tokens").alias("tokens")))
-    return (contents.join(broadcast_if_small(seats), "set").groupBy("home", "part", "load")
-            .applyInPandas(lambda rows: _link(rows, percent), "a long, b long"))
+
+    # Equal texts have equal sets; the one with the smallest id stands for them.
+    chosen = sets.groupBy("set").agg(F.min("doc_id").alias("_doc"))
+
+    def gathered(seats: DataFrame, shape):
+        wanted = broadcast_if_small(seats.select("set").distinct().join(chosen, "set"))
+        once = sets.select("doc_id", "set", "n", "tokens").join(wanted, "set").where(
+            F.col("doc_id").eqNullSafe(F.col("_doc")))
+        return shape(once.select("set", "n", "tokens")).join(broadcast_if_small(seats), "set").groupBy(
+            "home", "part", "load")
+
+    seats = stored(gathered(seats, lambda whole: _some_tokens(whole, percent)).applyInPandas(
+        lambda rows: _promising(rows, percent), seats.schema), "promising-seats")
+    return gathered(seats, lambda whole: whole.drop("n")).applyInPandas(
+        lambda rows: _link(rows, percent), "a long, b long")
 
 
 def components(edges: DataFrame) -> DataFrame:
