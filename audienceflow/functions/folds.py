@@ -83,10 +83,10 @@ def pack_state(state: dict) -> str:
 
 
 def _fold(df: DataFrame, keys: list[str], order: Sequence[str], inputs: list[str], rule: Rule,
-          start: str | None, outputs: Sequence[tuple[str, T.DataType]] | None) -> DataFrame:
+          start: str | None, outputs: Sequence[tuple[str, T.DataType]] | None, ends: bool) -> DataFrame:
     fields = {f.name: f for f in df.schema.fields}
     given = [*keys, *inputs] if outputs is not None else [*keys, *([start] if start else [])]
-    added = outputs if outputs is not None else [("end", T.StringType())]
+    added = [*(outputs or []), *([("end", T.StringType())] if ends else [])]
     schema = T.StructType([fields[c] for c in given] + [T.StructField(n, t, True) for n, t in added])
     columns = list(dict.fromkeys([*keys, *inputs, *([start] if start else [])]))
     names, nk, ni = schema.names, len(keys), len(keys) + len(inputs)
@@ -95,48 +95,59 @@ def _fold(df: DataFrame, keys: list[str], order: Sequence[str], inputs: list[str
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, state, entered = None, None, None
+        rows: list[tuple] = []
 
-        def end() -> tuple:
-            return (*current, *([entered] if start else []), pack_state(state))
+        def finish() -> None:
+            """Put the state in which a key ends on its last row, or in a row of its own."""
+            if not ends or current is None:
+                return
+            if outputs is None:
+                rows.append((*current, *([entered] if start else []), pack_state(state)))
+            else:
+                rows[-1] = (*rows[-1][:-1], pack_state(state))
 
         for pdf in batches:
             if pdf.empty:
                 continue
             values = [pdf[c].astype(object).where(pdf[c].notna(), None).tolist() for c in columns]
-            rows = []
             for row in zip(*values):
                 key = row[:nk]
                 if key != current:
-                    if outputs is None and current is not None:
-                        rows.append(end())
+                    finish()
                     current, entered = key, row[columns.index(start)] if start else None
                     state = rule.start() if entered is None else json.loads(entered)
                 results = rule.step(state, row[nk:ni])
                 if outputs is not None:
-                    rows.append(row[:ni] + results)
-            if rows:
-                yield pd.DataFrame.from_records(rows, columns=names)
-        if outputs is None and current is not None:
-            yield pd.DataFrame.from_records([end()], columns=names)
+                    rows.append((*row[:ni], *results, *([None] if ends else [])))
+            # The last row may still get its key's end.
+            done = len(rows) - (outputs is not None and ends)
+            if done > 0:
+                yield pd.DataFrame.from_records(rows[:done], columns=names)
+                rows = rows[done:]
+        finish()
+        if rows:
+            yield pd.DataFrame.from_records(rows, columns=names)
 
     return ordered.mapInPandas(run, schema)
 
 
 def keyed_fold(df: DataFrame, keys: Sequence[str], order: Sequence[str], inputs: Sequence[str], rule: Rule,
-               outputs: Sequence[tuple[str, T.DataType]], start: str | None = None) -> DataFrame:
+               outputs: Sequence[tuple[str, T.DataType]], start: str | None = None,
+               ends: bool = False) -> DataFrame:
     """Run ``rule`` over each key's rows in ``order``.
 
     The result has the key columns, the ``inputs`` columns and the ``outputs`` columns returned by
     ``rule.step`` for every row. ``inputs`` must not hold timestamps; pass microseconds instead.
-    The column ``start``, if named, holds the packed state in which each key's rows begin.
+    The column ``start``, if named, holds the packed state in which each key's rows begin. With ``ends``
+    there is a column ``end`` with the packed state after each key's last row, null in other rows.
     """
-    return _fold(df, list(keys), order, list(inputs), rule, start, outputs)
+    return _fold(df, list(keys), order, list(inputs), rule, start, outputs, ends)
 
 
 def end_states(df: DataFrame, keys: Sequence[str], order: Sequence[str], inputs: Sequence[str], rule: Rule,
                start: str | None = None) -> DataFrame:
     """The packed state in which each key's rows end: the keys, ``start`` and ``end``."""
-    return _fold(df, list(keys), order, list(inputs), rule, start, None)
+    return _fold(df, list(keys), order, list(inputs), rule, start, None, True)
 
 
 # --------------------------------------------------------------------------
@@ -150,10 +161,12 @@ class _Chain(Rule):
         self.rule = rule
 
     def start(self) -> dict:
-        return {"state": self.rule.start()}
+        return {"state": None}
 
     def step(self, chain: dict, values: tuple) -> tuple:
-        _, first_us, moves = values
+        _, first_us, moves, begin = values
+        if chain["state"] is None:
+            chain["state"] = self.rule.start() if begin is None else json.loads(begin)
         state, moves = self.rule.settle(chain["state"], first_us), json.loads(moves)
         entered = pack_state(state)
         if entered in moves:
@@ -174,7 +187,7 @@ def _cut(rows: DataFrame, keys: list[str], slice_rows: int) -> DataFrame:
 
 def sliced_fold(df: DataFrame, keys: Sequence[str], inputs: Sequence[str], rule: Rule,
                 outputs: Sequence[tuple[str, T.DataType]], slice_rows: int = SLICE_ROWS,
-                sized_by: DataFrame | None = None) -> DataFrame:
+                sized_by: DataFrame | None = None, begins: DataFrame | None = None) -> DataFrame:
     """``keyed_fold`` in (t_us, event_id) order, with keys of any length spread over many tasks.
 
     A key of more than ``slice_rows`` rows is cut in time, and all its slices run at once from a
@@ -183,18 +196,27 @@ def sliced_fold(df: DataFrame, keys: Sequence[str], inputs: Sequence[str], rule:
     remembers every start it was tried from, so this usually takes two or three runs: most
     rules forget how a slice began long before it ends.
 
-    ``sized_by`` may name a table with the same keys that is cheaper to count than ``df``.
+    ``sized_by`` may name a table with the same keys that is cheaper to count than ``df``. ``begins``
+    has the packed state ``begin`` of keys that go on from an earlier run; the result then has a column
+    ``end``, null but in some rows of each key, of which the last has the state after all its rows.
     """
     keys, inputs, order = list(keys), list(inputs), ["t_us", "event_id"]
+    ends, begin = begins is not None, "begin" if begins is not None else None
+
+    def begun(rows: DataFrame) -> DataFrame:
+        return rows.join(begins, keys, "left") if ends else rows
+
     counted = (df if sized_by is None else sized_by).groupBy(*keys).count()
     long_keys = counted.where(F.col("count") > slice_rows).select(*keys)
     if long_keys.isEmpty():
-        return keyed_fold(df, keys, order, inputs, rule, outputs)
+        return keyed_fold(begun(df), keys, order, inputs, rule, outputs, begin, ends)
     long_keys = broadcast_if_small(long_keys)
     checkpoint_dir(df.sparkSession)
     rows = _cut(df.join(long_keys, keys, "left_semi"), keys, slice_rows).checkpoint()
     by_slice = [*keys, "slice"]
-    slices = rows.groupBy(*by_slice).agg(F.min("t_us").alias("first_us"))
+    slices = begun(rows.groupBy(*by_slice).agg(F.min("t_us").alias("first_us")))
+    if not ends:
+        slices = slices.withColumn("begin", F.lit(None).cast("string"))
     asked = slices.select(*by_slice, F.lit(pack_state(rule.start())).alias("start"))
     tried = None
     while True:
@@ -202,12 +224,12 @@ def sliced_fold(df: DataFrame, keys: Sequence[str], inputs: Sequence[str], rule:
         tried = (ends if tried is None else tried.unionByName(ends)).checkpoint()
         moves = tried.groupBy(*by_slice).agg(
             F.to_json(F.map_from_entries(F.collect_list(F.struct("start", "end")))).alias("moves"))
-        entered = keyed_fold(slices.join(moves, by_slice), keys, ["slice"], ["slice", "first_us", "moves"],
+        entered = keyed_fold(slices.join(moves, by_slice), keys, ["slice"], ["slice", "first_us", "moves", "begin"],
                              _Chain(rule), [("start", T.StringType()), ("tried", T.BooleanType())]).checkpoint()
         asked = entered.where(~F.col("tried")).select(*by_slice, "start")
         if asked.isEmpty():
             break
     right = rows.join(entered.select(*by_slice, "start"), by_slice)
-    long = keyed_fold(right, by_slice, order, inputs, rule, outputs, "start").drop("slice")
-    short = keyed_fold(df.join(long_keys, keys, "left_anti"), keys, order, inputs, rule, outputs)
+    long = keyed_fold(right, by_slice, order, inputs, rule, outputs, "start", ends).drop("slice")
+    short = keyed_fold(begun(df.join(long_keys, keys, "left_anti")), keys, order, inputs, rule, outputs, begin, ends)
     return short.unionByName(long)

@@ -269,6 +269,33 @@ def unresolved_city_texts_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return unresolved_city_texts(requests, exact, index)
 
 
+def wildcard_matches(requests: DataFrame, dim: DataFrame, exact: DataFrame, index: DataFrame) -> DataFrame:
+    """Typed texts for which a search that reads ``%`` and ``_`` as wildcards finds another city.
+
+    Such a search takes the exact match if there is one, else the best alias that fits the text and
+    any ending; a backslash makes the next character plain. ``dim`` is the alias dimension.
+    """
+    key = search_key(F.col("text"))
+    typed = (requests.where(key.rlike(r"[%_\\]")).groupBy(key.alias("text"))
+             .agg(F.count("*").alias("requests"), F.count_distinct("tg_id").alias("users")))
+    # Spark only lets a backslash stand before a character that needs it.
+    pattern = F.regexp_replace(F.concat("text", F.lit("%")), r"(\\[%_\\])|\\([^%_\\])", "$1$2")
+    literal = resolve(typed, exact, index).withColumn("_pattern", pattern)
+    fitting = (literal.join(broadcast_if_small(dim.select("alias", "alias_key", F.col("code").alias("_code"))),
+                            F.expr("alias_key LIKE _pattern"))
+               .groupBy("text").agg(F.min_by("_code", F.struct(F.char_length("alias"), "alias", "_code")).alias("_fits")))
+    found = F.when(F.col("match_type") == "exact", F.col("code")).otherwise(F.col("_fits"))
+    return (literal.join(fitting, "text", "left").where(~found.eqNullSafe(F.col("code")))
+            .select(F.col("text").alias("search_key"), "requests", "users", found.alias("wildcard_code"),
+                    F.col("code").alias("literal_code")))
+
+
+def wildcard_matches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    dim = alias_dimension(read_table(spark, tables_dir, "city_aliases"), read_table(spark, tables_dir, "cities"))
+    return wildcard_matches(city_requests(read_table(spark, tables_dir, "updates")), dim,
+                            *_lookups(spark, tables_dir, 1))
+
+
 def approx_top_city_texts(requests: DataFrame, capacity: int = 2000,
                           min_share: float = 0.0075) -> DataFrame:
     """Frequent request keys from one mergeable frequent-items sketch.
@@ -408,6 +435,24 @@ WHERE r.match_type = 'none'
 GROUP BY r.key
 """
 
+WILDCARD_MATCHES_SQL = f"""
+WITH inputs AS ({_REQUESTS_SQL}),
+{_RESOLVE_SQL},
+typed AS (
+  SELECT r.key, r.code, r.match_type, count(*) AS requests, count(DISTINCT i.tg_id) AS users
+  FROM inputs i JOIN resolved r ON r.key = {_KEY_SQL.replace('text', 'i.text')}
+  GROUP BY ALL),
+fitting AS (
+  SELECT t.key, arg_min(c.code, (length(a.alias), a.alias, c.code)) AS code
+  FROM typed t, city_aliases a JOIN cities c ON c.code = a.city_code AND c.is_active
+  WHERE lower(a.alias) LIKE t.key || '%' ESCAPE '\\'
+  GROUP BY t.key)
+SELECT t.key AS search_key, t.requests, t.users,
+       CASE WHEN t.match_type = 'exact' THEN t.code ELSE f.code END AS wildcard_code, t.code AS literal_code
+FROM typed t LEFT JOIN fitting f ON f.key = t.key
+WHERE CASE WHEN t.match_type = 'exact' THEN t.code ELSE f.code END IS DISTINCT FROM t.code
+"""
+
 SEED_CITIES_SQL = """
 WITH missing AS (
   SELECT code AS city_code, code AS alias FROM cities c

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import config
@@ -75,6 +75,51 @@ def check_constraints_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return check_constraints({n: read_table(spark, tables_dir, n) for n in SNAPSHOTS})
 
 
+# --------------------------------------------------------------------------
+# Releasing a checked version
+# --------------------------------------------------------------------------
+
+# Every table comes after those it refers to.
+RELEASE_ORDER = ["cities", "users", "city_aliases", "user_city_history", "unsubscriptions", "broadcasts",
+                 "deliveries"]
+
+
+def set_aside(tables: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The tables without rows that the source database would have rejected, and those rows.
+
+    The rejected rows are ``table_name, row_key, rule``, by the first rule that applies: ``not_null``;
+    ``reference`` to a row that is missing or itself rejected (null refers to none); ``duplicate``
+    for all but the row stored first of those that share a unique key. Keys with a null never clash.
+    """
+    released, rejected = {}, []
+    for name in RELEASE_ORDER:
+        first, columns = SCHEMAS[name].names[0], tables[name].columns
+        missing = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in NOT_NULL[name]])
+        rows = tables[name].withColumn("_rule", F.when(missing, "not_null"))
+        for child, column, parent, parent_column in REFERENCES:
+            if child == name:
+                known = released[parent].select(F.col(parent_column).alias("_known")).distinct()
+                lost = F.col("_known").isNull() & F.col(column).isNotNull()
+                rows = (rows.join(known, F.col(column) == F.col("_known"), "left")
+                        .withColumn("_rule", F.coalesce("_rule", F.when(lost, "reference"))).drop("_known"))
+        for key in [[first], *UNIQUE.get(name, [])]:
+            # Rows that can't clash are kept apart by a key of their own, so that they don't gather in one task.
+            own = F.when(reduce(lambda a, b: a | b, [F.col(c).isNull() for c in key]) | F.col("_rule").isNotNull(),
+                         F.xxhash64(*columns))
+            nth = F.row_number().over(Window.partitionBy(*key, own).orderBy(first, F.xxhash64(*columns)))
+            rows = rows.withColumn("_nth", nth).withColumn("_rule", F.coalesce(
+                "_rule", F.when(own.isNull() & (F.col("_nth") > 1), "duplicate"))).drop("_nth")
+        released[name] = rows.where(F.col("_rule").isNull()).select(columns)
+        rejected.append(rows.where(F.col("_rule").isNotNull()).select(
+            F.lit(name).alias("table_name"), F.col(first).cast("string").alias("row_key"), F.col("_rule").alias("rule")))
+    return released, reduce(DataFrame.unionByName, rejected)
+
+
+def release_snapshot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows that a release of the snapshot tables leaves out."""
+    return set_aside({n: read_table(spark, tables_dir, n) for n in RELEASE_ORDER})[1]
+
+
 # --------------------------------------------------------------------------
 # Cascading delete of users
 # --------------------------------------------------------------------------

@@ -286,16 +286,20 @@ def conversation(updates: DataFrame, users: DataFrame, checks: DataFrame, exact:
                  window_s: float = config.RATE_WINDOW_SECONDS,
                  threshold: int = config.RATE_THRESHOLD,
                  ttl_s: float = config.MEMBERSHIP_TTL_SECONDS,
-                 slice_rows: int = SLICE_ROWS) -> DataFrame:
+                 slice_rows: int = SLICE_ROWS, begins: DataFrame | None = None,
+                 resets_before: int = 0) -> DataFrame:
     """Every update with its route, throttle verdict and state before and after.
 
-    Users with more than ``slice_rows`` updates are spread over several tasks.
+    Users with more than ``slice_rows`` updates are spread over several tasks. To go on from an earlier
+    replay, give the states in which it left its users (``tg_id``, ``begin``) and the number of cache
+    resets in it; the result then has ``end``, see ``sliced_fold``.
     """
-    prepared = prepare_updates(updates, users, checks, exact, index, admin_tg_id)
+    prepared = prepare_updates(updates, users, checks, exact, index, admin_tg_id).withColumn(
+        "epoch", F.col("epoch") + resets_before)
     folded = sliced_fold(prepared, ["tg_id"], INPUTS, ConversationMachine(cooldown_s, window_s, threshold, ttl_s),
-                         OUTPUTS, slice_rows, sized_by=updates)
+                         OUTPUTS, slice_rows, updates, begins)
     return folded.select("event_id", "tg_id", F.timestamp_micros("t_us").alias("ts"), "kind", "cls", "epoch",
-                         *[n for n, _ in OUTPUTS])
+                         *[n for n, _ in OUTPUTS], *(["end"] if begins is not None else []))
 
 
 def _conversation_for(spark: SparkSession, tables_dir: str, updates: DataFrame | None = None,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..operators.campaigns import campaign_fan_out
 from ..operators.cities import seed_cities
-from ..operators.constraints import delete_users
+from ..operators.constraints import delete_users, set_aside
 from ..operators.updates import start_events
 from ..operators.users import (apply_last_city, city_history_rows, reactivate, returned_users,
                                upsert_profiles)
@@ -61,19 +61,32 @@ def publish_sessions(store: TableStore, conversation: DataFrame) -> int:
     return store.publish({"sessions": sessions}, carry=store.tables())
 
 
-def publish_city_choices(store: TableStore, conversation: DataFrame) -> int:
-    """Save granted city choices: each user's last city and the history rows, in one version.
+def publish_snapshot(store: TableStore, tables: dict[str, DataFrame]) -> int:
+    """Release new snapshot tables together, without the rows their keys and references forbid.
+
+    Those rows are in the version's table ``quarantine``. Readers only see the version once all its
+    tables are written, so they never see rows that weren't checked.
+    """
+    released, rejected = set_aside(tables)
+    return store.publish(released | {"quarantine": rejected}, carry=store.tables())
+
+
+def with_city_choices(store: TableStore, choices: DataFrame) -> dict[str, DataFrame]:
+    """The users and history tables with granted ``choices`` in them.
 
     History rows are known again by user, city and time, so a rerun adds none. New rows get ids
     above those in the table.
     """
     users, history = store.read("users"), store.read("user_city_history")
-    choices = granted_selections(conversation)
     top = history.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
     new = city_history_rows(users, choices, id_offset=top + 1).join(
         history.select("user_id", "city_code", "selected_at"), ["user_id", "city_code", "selected_at"], "left_anti")
-    return store.publish({"users": apply_last_city(users, choices), "user_city_history": history.unionByName(new)},
-                         carry=store.tables())
+    return {"users": apply_last_city(users, choices), "user_city_history": history.unionByName(new)}
+
+
+def publish_city_choices(store: TableStore, conversation: DataFrame) -> int:
+    """Save granted city choices: each user's last city and the history rows, in one version."""
+    return store.publish(with_city_choices(store, granted_selections(conversation)), carry=store.tables())
 
 
 def publish_campaign_drafts(store: TableStore, conversation: DataFrame, updates: DataFrame) -> int:
