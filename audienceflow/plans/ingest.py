@@ -46,10 +46,14 @@ def write_updates(updates: DataFrame, table_path: str, quarantine_path: str) ->
     come in any batches, late rows included, and loading a batch again adds nothing.
     Copies of a malformed row are all kept if they come in one batch.
     """
+    _add_clean(updates, table_path)
+    _not_yet_in(quarantine_path, quarantined_updates(updates)).write.mode("append").parquet(quarantine_path)
+
+
+def _add_clean(updates: DataFrame, table_path: str) -> None:
     clean = _not_yet_in(table_path, clean_updates(updates), by_day=True)
     # Large days are split over several tasks, small ones share a file.
     clean.hint("rebalance", "event_date").write.mode("append").partitionBy("event_date").parquet(table_path)
-    _not_yet_in(quarantine_path, quarantined_updates(updates)).write.mode("append").parquet(quarantine_path)
 
 
 def _not_yet_in(path: str, rows: DataFrame, by_day: bool = False) -> DataFrame:
@@ -64,26 +68,19 @@ def _not_yet_in(path: str, rows: DataFrame, by_day: bool = False) -> DataFrame:
 
 
 def stream_updates(spark: SparkSession, source_dir: str, table_path: str, quarantine_path: str,
-                   checkpoint_root: str, dedup_horizon: str = "7 days",
-                   max_files_per_trigger: int = 1, available_now: bool = True
+                   checkpoint_root: str, max_files_per_trigger: int = 1, available_now: bool = True
                    ) -> tuple[StreamingQuery, StreamingQuery]:
     """Continuous load from a folder of update files, in file (arrival) order.
 
-    Two queries share the source: the clean table goes through the file
-    sink, whose commit log makes every micro-batch land exactly once across
-    restarts; malformed rows go to the quarantine sink. Repeated deliveries
-    are identical rows with the same arrival time, so deduplication keeps
-    event_ids for ``dedup_horizon`` of arrival time and then forgets them.
+    Two queries share the source: one adds each micro-batch's new updates to the clean table, the
+    other takes malformed rows to the quarantine. An update is new if the table doesn't hold its
+    event_id yet, so a batch that runs again adds nothing, and files may be filled in at any later
+    time, however old their rows are.
     """
     source = (spark.readStream.schema(SCHEMAS["updates"])
               .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir))
     trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
-    clean = (source.where(~malformed(source))
-             .withWatermark("ingested_at", dedup_horizon)
-             .dropDuplicatesWithinWatermark(["event_id"])
-             .select(*UPDATE_COLUMNS, utc_date(F.col("ts")).alias("event_date")))
-    q_clean = (clean.writeStream.format("parquet").partitionBy("event_date")
-               .option("path", table_path)
+    q_clean = (source.writeStream.foreachBatch(lambda batch, _: _add_clean(batch, table_path))
                .option("checkpointLocation", f"{checkpoint_root}/clean")
                .trigger(**trigger).start())
     q_bad = (source.where(malformed(source)).writeStream.format("parquet")

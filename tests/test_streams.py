@@ -140,6 +140,18 @@ def test_ingest_stream_and_batch_agree(spark, sf0001, workdir, update_files):
     _same(spark.read.parquet(batch_table), ingest.ingest_updates_job(spark, sf0001))
 
 
+def test_ingest_stream_loads_files_filled_in_later(spark, sf0001, workdir):
+    table = pq.read_table(os.path.join(sf0001, "updates.parquet")).sort_by("ingested_at")
+    src, clean = os.path.join(workdir, "updates"), os.path.join(workdir, "clean")
+    _split(table.slice(1000), src, 1)
+    for _ in range(2):
+        for query in ingest.stream_updates(spark, src, clean, os.path.join(workdir, "bad"), os.path.join(workdir, "ck")):
+            query.awaitTermination()
+        # The oldest rows, more than a month behind the newest, only come after a restart.
+        pq.write_table(table.slice(0, 1000), os.path.join(src, "part-500.parquet"))
+    _same(spark.read.parquet(clean), ingest.ingest_updates_job(spark, sf0001))
+
+
 def test_suppress_repeats_stream_equals_batch(spark, sf0001, workdir):
     table = pq.read_table(os.path.join(sf0001, "message_edits.parquet"))
     src = os.path.join(workdir, "edits")
