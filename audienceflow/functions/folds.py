@@ -73,8 +73,8 @@ class Rule:
         """The state at a later time, without what has expired by then."""
         return state
 
-    def carry(self, state: dict, end: dict) -> dict:
-        """The likely end of rows entered in ``state``, if they end in ``end`` from another one."""
+    def carry(self, state: dict, tried: dict, end: dict) -> dict:
+        """The likely end of rows entered in ``state``, if they lead from ``tried`` to ``end``."""
         return end
 
 
@@ -172,7 +172,7 @@ class _Chain(Rule):
         if entered in moves:
             chain["state"] = json.loads(moves[entered])
         else:
-            chain["state"] = self.rule.carry(state, json.loads(next(iter(moves.values()))))
+            chain["state"] = self.rule.carry(state, *map(json.loads, next(iter(moves.items()))))
         return entered, entered in moves
 
 
@@ -220,8 +220,8 @@ def sliced_fold(df: DataFrame, keys: Sequence[str], inputs: Sequence[str], rule:
     asked = slices.select(*by_slice, F.lit(pack_state(rule.start())).alias("start"))
     tried = None
     while True:
-        ends = end_states(rows.join(asked, by_slice), by_slice, order, inputs, rule, "start")
-        tried = (ends if tried is None else tried.unionByName(ends)).checkpoint()
+        run = end_states(rows.join(asked, by_slice), by_slice, order, inputs, rule, "start")
+        tried = (run if tried is None else tried.unionByName(run)).checkpoint()
         moves = tried.groupBy(*by_slice).agg(
             F.to_json(F.map_from_entries(F.collect_list(F.struct("start", "end")))).alias("moves"))
         entered = keyed_fold(slices.join(moves, by_slice), keys, ["slice"], ["slice", "first_us", "moves", "begin"],

@@ -72,7 +72,7 @@ class RateLimitMachine(Rule):
                 "last": last if last is not None and t_us - last < self.cooldown else None,
                 "banned": state["banned"]}
 
-    def carry(self, state, end):
+    def carry(self, state, tried, end):
         return state if state["banned"] else end
 
 

@@ -105,8 +105,12 @@ class ConversationMachine(Rule):
         empty = self._caches(None)
         return s | (empty if caches == {c: empty[c] for c in caches} else caches)
 
-    def carry(self, s, end):
-        return end | {"limit": s["limit"]} if s["limit"]["banned"] and end["epoch"] == s["epoch"] else end
+    def carry(self, s, tried, end):
+        # What a slice left alone in another run, it most likely leaves alone in this one.
+        same = {part: s[part] for part in ("state", "pending") if end[part] == tried[part]}
+        if s["limit"]["banned"] and end["epoch"] == s["epoch"]:
+            same["limit"] = s["limit"]
+        return end | same
 
     def _throttle(self, s, t):
         return self.limiter.step(s["limit"], (None, t))[0]

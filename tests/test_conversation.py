@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from audienceflow.functions import folds
 from audienceflow.functions.text import CHOOSE_CITY_BUTTON, HELP_BUTTON
 from audienceflow.operators import cities
 from audienceflow.plans import conversation as cv
@@ -142,3 +143,15 @@ def test_users_spread_over_tasks_give_the_same_replay(spark, odd):
     whole = spark_rows(cv.conversation(*args, **banning))[1]
     assert any("banned" in row for row in whole)
     assert spark_rows(cv.conversation(*args, **banning, slice_rows=300))[1] == whole
+
+
+def test_a_state_that_lasts_over_many_slices_takes_few_runs(spark, dims, monkeypatch):
+    # A user picks "choose a city" and then only types names of no city: the state never changes again.
+    rows = [(0, 5, "message", CHOOSE_CITY_BUTTON)] + [(3 * i, 5, "message", "nowhere") for i in range(1, 400)]
+    exact, index, users = dims
+    runs, run = [], folds.end_states
+    monkeypatch.setattr(folds, "end_states", lambda *args: runs.append(1) or run(*args))
+    got = cv.conversation(_updates(spark, rows), users, _checks(spark, []), exact, index, admin_tg_id=ADMIN,
+                          slice_rows=40).collect()
+    assert {r.state_after for r in got} == {"city"} and {r.route for r in got} == {2, 9}
+    assert len(runs) <= 3

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 import reference_rules
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from audienceflow.functions import folds
 from audienceflow.operators import stateful
@@ -54,3 +55,18 @@ def test_caches_and_debounce_of_a_restless_user(spark):
     expected = reference_rules.membership_cache([(*r, statuses[r[2] % 3]) for r in rows], 60_000_000)
     assert {r.event_id: (r.subscribed, r.source) for r in got} == expected
     assert min(r.ts for r in got) >= dt.datetime(2025, 3, 1)
+
+
+def test_a_long_key_goes_on_from_an_earlier_run(spark):
+    rows, df = restless(spark, [(i * 7919 % 31) * 300_000 for i in range(2000)])
+    timed = df.withColumn("t_us", F.unix_micros("ts"))
+    middle = sorted(t for key, t, _ in rows if key == 7)[1000]
+    rule = stateful.RateLimitMachine(2.0, 10.0, 5)
+    begins, got = spark.createDataFrame([], "tg_id long, begin string"), {}
+    for part in (F.col("t_us") < middle, F.col("t_us") >= middle):
+        out = folds.sliced_fold(timed.where(part), ["tg_id"], ["event_id", "t_us"], rule,
+                                [("verdict", T.StringType())], slice_rows=300, begins=begins).checkpoint()
+        got |= {r.event_id: r.verdict for r in out.collect()}
+        begins = out.where("end IS NOT NULL").groupBy("tg_id").agg(
+            F.max_by("end", F.struct("t_us", "event_id")).alias("begin"))
+    assert got == reference_rules.rate_limit(rows, 2_000_000, 10_000_000, 5)
