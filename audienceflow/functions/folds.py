@@ -78,6 +78,14 @@ class Rule:
         return end
 
 
+def ship_rule(rule: Rule) -> None:
+    """Send the code of a rule, and of the rules it is made of, with each task."""
+    ship_by_value(__name__, *(c.__module__ for c in type(rule).__mro__ if c is not object))
+    for part in vars(rule).values():
+        if isinstance(part, Rule):
+            ship_rule(part)
+
+
 def pack_state(state: dict) -> str:
     return json.dumps(state, sort_keys=True)
 
@@ -91,7 +99,7 @@ def _fold(df: DataFrame, keys: list[str], order: Sequence[str], inputs: list[str
     columns = list(dict.fromkeys([*keys, *inputs, *([start] if start else [])]))
     names, nk, ni = schema.names, len(keys), len(keys) + len(inputs)
     ordered = _co_locate(df.select(*dict.fromkeys([*columns, *order])), keys, order)
-    ship_by_value(__name__, *(c.__module__ for c in type(rule).__mro__ if c is not object))
+    ship_rule(rule)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, state, entered = None, None, None
