@@ -16,7 +16,9 @@ import os
 import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +35,12 @@ SEQUENCES_PER_BATCH = 64
 DOCUMENTS = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64())])
 
 # A space after other white space: there the library may join the two, so such texts go whole.
-_JOINED_SPACE = re.compile(r"\s ")
+_JOINED_SPACE = r"\s "
+#: The letters and numbers below U+0250, where the split of byte-level BPE is written out here.
+LETTERS, NUMBERS = "A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\u024f", "0-9\xb2\xb3\xb9\xbc-\xbe"
+_LATIN = re.compile("[\n!-~\xa1-\u024f]*").fullmatch
+_SPLIT = re.compile(f"'(?:s|t|re|ve|m|ll|d)| ?[{LETTERS}]+| ?[{NUMBERS}]+| ?[^ \n{LETTERS}{NUMBERS}]+"
+                    "|[ \n]+(?![^ \n])|[ \n]+").findall
 
 
 class ByteBpe:
@@ -41,23 +48,41 @@ class ByteBpe:
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
         self.library = Tokenizer.from_file(path)
-        self.library.encode_special_tokens = True
         self.dtype = np.dtype("<u2" if self.library.get_vocab_size() <= 1 << 16 else "<u4")
-        self.later = WordIds(lambda words: self._ids([" " + w for w in words]))
+        self.later, self.pieces = WordIds(self._words), WordIds(self._merged)
+        self.merge = self.library.model.tokenize
+        as_symbols = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.symbols = {c: as_symbols(chr(c))[0][0] for c in range(0x250)}
+        # Added tokens are found before a text is split, so texts that hold one go whole too.
+        added = [re.escape(t.content) for t in self.library.get_added_tokens_decoder().values()]
+        self.goes_whole = re.compile("|".join([_JOINED_SPACE, *added])).search
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.library.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, dtype=self.dtype).tobytes() for e in found]
 
+    def _merged(self, pieces: list[str]) -> list[bytes]:
+        """Ids of pieces that are not split any further."""
+        kind = "H" if self.dtype.itemsize == 2 else "I"
+        return [array(kind, [t.id for t in self.merge(p.translate(self.symbols))]).tobytes() for p in pieces]
+
+    def _words(self, words: list[str]) -> list[bytes]:
+        """Ids of words with a space before them, by way of pieces that many words share."""
+        latin = [w for w in words if _LATIN(w)]
+        found = dict(zip(latin, self.pieces([_SPLIT(" " + w) for w in latin])))
+        others = [w for w in words if w not in found]
+        found.update(zip(others, self._ids([" " + w for w in others])))
+        return [found[w] for w in words]
+
     def __call__(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as bytes of ``dtype``.
 
         The library never joins the end of a word with the space after it, so a text can be cut
         before its spaces and each word, with its space, be encoded by itself.
         """
-        whole = [i for i, t in enumerate(texts) if _JOINED_SPACE.search(t)]
+        whole = [i for i, t in enumerate(texts) if self.goes_whole(t)]
         words = [t.split(" ") for t in texts]
         for i in whole:
             words[i] = [texts[i]]
@@ -65,6 +90,12 @@ class ByteBpe:
         return [a + b for a, b in zip(first, self.later([w[1:] for w in words]))]
 
 
+@lru_cache(maxsize=1)
+def byte_bpe(path: str) -> ByteBpe:
+    """The encoder of this process, which keeps the words it knows from one task to the next."""
+    return ByteBpe(path)
+
+
 class _Writer:
     """Cuts a stream of ids into sequences and writes them a batch at a time."""
 
@@ -149,7 +180,8 @@ class TokenFile:
 def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int = 0) -> DataFrame:
     """Tokenise ``text`` and write the ids in ascending order of ``doc_id`` under ``path``.
 
-    Every document ends with ``end_id``; a null text is an empty one. Rows without an id come
+    Every document ends with ``end_id``; a null text is an empty one. The name of a special token in a
+    text becomes that token, as the library reads it. Rows without an id come
     first, and rows with the same id in the order of a hash of their texts. Returns the manifest:
     for each pair of files its number in that order, its path, and the ids before and in it.
     """
@@ -164,7 +196,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int = 0) ->
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 if writer is None:
-                    encode, name = ByteBpe(tokenizer), f"{path}/{uuid.uuid4().hex}"
+                    encode, name = byte_bpe(tokenizer), f"{path}/{uuid.uuid4().hex}"
                     writer = _Writer(name, encode.dtype, end_id)
                 writer.add(part.column(0), encode(pc.fill_null(part.column(1), "").to_pylist()))
         if writer is not None:

@@ -84,6 +84,17 @@ def test_tokens_read_from_files_are_the_library_s(spark, docs, empty, workdir):
     assert token_files.read_documents(token_files.write_tokens(empty, path, workdir)).count() == 0
 
 
+def test_words_are_encoded_as_in_their_text():
+    encode = token_files.ByteBpe(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    random.seed(4)
+    # Made up from characters at which the library splits, joins or replaces something.
+    parts = list("ab Z 9 ²½ª\n\t.,'s\"é×中の\u0085\xad\x1c-") + ["<|endoftext|>", "'re", " the", "\n\n"]
+    texts = ["".join(random.choices(parts, k=random.randint(0, 30))) for _ in range(5000)] + ["a<|endoftext|>b"]
+    found = [np.frombuffer(ids, encode.dtype).tolist() for ids in encode(texts)]
+    assert found == [e.ids for e in encode.library.encode_batch(texts, add_special_tokens=False)]
+    assert len(found[-1]) == 3
+
+
 def test_sequences_are_of_equal_length_and_masked(spark, workdir):
     rows = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
