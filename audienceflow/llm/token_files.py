@@ -35,7 +35,7 @@ SEQUENCES_PER_BATCH = 64
 DOCUMENTS = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64())])
 
 # A space after other white space: there the library may join the two, so such texts go whole.
-_JOINED_SPACE = r"\s "
+_JOINED_SPACE = re.compile(r" (?<=\s )").search
 #: The letters and numbers below U+0250, where the split of byte-level BPE is written out here.
 LETTERS, NUMBERS = "A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\u024f", "0-9\xb2\xb3\xb9\xbc-\xbe"
 _LATIN = re.compile("[\n!-~\xa1-\u024f]*").fullmatch
@@ -56,8 +56,10 @@ class ByteBpe:
         as_symbols = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.symbols = {c: as_symbols(chr(c))[0][0] for c in range(0x250)}
         # Added tokens are found before a text is split, so texts that hold one go whole too.
-        added = [re.escape(t.content) for t in self.library.get_added_tokens_decoder().values()]
-        self.goes_whole = re.compile("|".join([_JOINED_SPACE, *added])).search
+        self.added = [t.content for t in self.library.get_added_tokens_decoder().values()]
+
+    def goes_whole(self, text: str) -> bool:
+        return _JOINED_SPACE(text) is not None or any(t in text for t in self.added)
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.library.encode_batch_fast(texts, add_special_tokens=False)
@@ -71,7 +73,7 @@ class ByteBpe:
     def _words(self, words: list[str]) -> list[bytes]:
         """Ids of words with a space before them, by way of pieces that many words share."""
         latin = [w for w in words if _LATIN(w)]
-        found = dict(zip(latin, self.pieces([_SPLIT(" " + w) for w in latin])))
+        found = dict(zip(latin, self.pieces([[" " + w] if w.isalpha() else _SPLIT(" " + w) for w in latin])))
         others = [w for w in words if w not in found]
         found.update(zip(others, self._ids([" " + w for w in others])))
         return [found[w] for w in words]

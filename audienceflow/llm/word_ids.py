@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-#: Words after which those not seen since as many words ago are forgotten; with their ids they take about 60 MB.
-REMEMBERED = 250_000
+#: Words after which those not seen since as many words ago are forgotten; with their ids they take about 120 MB.
+REMEMBERED = 500_000
 #: Longer words are encoded every time they occur.
 LONGEST = 64
 
