@@ -11,6 +11,7 @@ that grow with them, dealt over shards by hash; a task has some shards in memory
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from .sharded_table import ShardedTable
 from .tables import annotate, bounded_sample, fold_of, read_corpus, stored, with_label
-from .text_arrays import Block, byte_set, hash_spans, runs, text_blocks
+from .text_arrays import byte_set, hash_spans, runs, text_blocks
 
 #: Occurrences from which on a word, or a word pair, has an entry of its own.
 MIN_COUNT, MIN_PAIR_COUNT = 25, 2
@@ -36,20 +37,41 @@ LOOKUP_BYTES = 1 << 21
 PUNCTUATION = byte_set(bytes(c for c in range(128) if not chr(c).isalnum()))
 
 
-def _words(block: Block) -> tuple[np.ndarray, np.ndarray]:
-    starts, ends, owner = runs(block, PUNCTUATION)
-    return hash_spans(block.data, starts, ends), owner
+@dataclass
+class Words:
+    """Hashed words of some rows: ``owner`` is the row of each word, counted from ``first_row``."""
+
+    first_row: int
+    n_texts: int
+    hashes: np.ndarray
+    owner: np.ndarray
+
+
+def words_of(column: pa.Array) -> Iterator[Words]:
+    """The words of a string column, for about ``LOOKUP_BYTES`` of text at a time.
+
+    Hashing takes many bytes for each one of the text, so it goes by smaller blocks.
+    """
+    first, rows, size, parts = 0, 0, 0, []
+    for block in text_blocks(column):
+        starts, ends, owner = runs(block, PUNCTUATION)
+        parts.append((hash_spans(block.data, starts, ends), owner + rows))
+        rows, size = rows + block.n_texts, size + len(block.data)
+        if size >= LOOKUP_BYTES:
+            yield Words(first, rows, *map(np.concatenate, zip(*parts)))
+            first, rows, size, parts = first + rows, 0, 0, []
+    if parts:
+        yield Words(first, rows, *map(np.concatenate, zip(*parts)))
 
 
 def _class_counts(labelled: DataFrame, items) -> DataFrame:
-    """Sum, by class, what ``items(block)`` finds: a 64-bit item and the text it is in."""
+    """Sum, by class, the 64-bit items that ``items(words)`` makes of each word."""
     def count(batches):
         for batch in batches:
             labels = batch.column(1).to_numpy(zero_copy_only=False)
-            for block in text_blocks(batch.column(0), 1 << 21):
-                found, owner = items(block)
-                toxic = labels[block.first_row + owner] == 1
-                item, at = np.unique(found, return_inverse=True)
+            for words in words_of(batch.column(0)):
+                toxic = labels[words.first_row + words.owner] == 1
+                item, at = np.unique(items(words), return_inverse=True)
                 sums = [np.bincount(at[c], minlength=len(item)) for c in (toxic, ~toxic)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(item.view(np.int64)), *[pa.array(s.astype(np.int64)) for s in sums]],
@@ -89,14 +111,14 @@ class ToxicityModel:
         likely += known[4:, before] * known[:2, word]
         return np.log(likely[0] / likely[1])
 
-    def features(self, block: Block) -> np.ndarray:
+    def features(self, texts: Words) -> np.ndarray:
         """Per text: 1, the mean log ratio, and that of its worst passage; 0 without words."""
-        words, owner = _words(block)
-        out = np.zeros((block.n_texts, 3))
+        words, owner = texts.hashes, texts.owner
+        out = np.zeros((texts.n_texts, 3))
         out[:, 0] = 1
         if len(words):
             sums = np.r_[0, np.cumsum(self.log_ratios(words, owner))]
-            n = np.bincount(owner, minlength=block.n_texts)
+            n = np.bincount(owner, minlength=texts.n_texts)
             last = np.cumsum(n)
             first = last - n
             out[:, 1] = (sums[last] - sums[first]) / np.maximum(n, 1)
@@ -112,12 +134,11 @@ def learn_toxicity(labelled: DataFrame) -> ToxicityModel:
     aside = F.pmod(F.xxhash64("doc_id", F.lit("aside")), F.lit(10)) == 0
     counted = labelled.where(~aside)
     total = F.col("toxic") + F.col("ordinary")
-    vocabulary = ShardedTable.of(_class_counts(counted, _words).where(total >= MIN_COUNT).select("item"), "vocabulary")
+    vocabulary = ShardedTable.of(_class_counts(counted, lambda words: words.hashes).where(total >= MIN_COUNT).select("item"), "vocabulary")
     n = vocabulary.size + 1
 
-    def pairs_of(block: Block) -> tuple[np.ndarray, np.ndarray]:
-        words, owner = _words(block)
-        return _pairs(vocabulary, words, owner)[1], owner
+    def pairs_of(words: Words) -> np.ndarray:
+        return _pairs(vocabulary, words.hashes, words.owner)[1]
 
     pairs = stored(_class_counts(counted, pairs_of), "word-pairs")
     classes = ("toxic", "ordinary")
@@ -181,7 +202,7 @@ def _features(model: ToxicityModel, docs: DataFrame) -> DataFrame:
         own = shipped.value
 
         def compute(batch: pa.RecordBatch) -> list[pa.Array]:
-            found = np.concatenate([own.features(b) for b in text_blocks(batch.column(at), LOOKUP_BYTES)])
+            found = np.concatenate([own.features(words) for words in words_of(batch.column(at))])
             return [pa.array(found[:, 1]), pa.array(found[:, 2])]
         return compute
 
