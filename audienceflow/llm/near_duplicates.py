@@ -1,9 +1,11 @@
 """Near-duplicate documents: an exact Jaccard join of word shingles through a token-group matrix.
 
 1. Each text becomes its set of shingles. Equal sets are one set from here on.
-2. At a similarity of ``s``, two sets share a token among the first ``(1 - s)`` part of each, in any
-   order common to all. The order puts rare tokens first, by a small table of counts that covers
-   every text, so sets that merely share a frequent passage don't meet.
+2. Sets meet if they may be similar. At a high similarity the tokens are dealt by their value into
+   one part more than similar sets have differences, so that one part at least is the same in both.
+   A part holds several tokens, so unrelated sets hardly ever meet, however many there are.
+   At a lower similarity the parts would be too small for that. There, two sets meet if they share a
+   token among the first ``(1 - s)`` part of each, in an order that puts rare tokens first.
 3. Sets that meet are put into groups of bounded size. A group keeps the union of its tokens. A set
    is sent to the groups that it meets, not to their members, and opens a group only if enough of
    its tokens are in the union.
@@ -31,6 +33,12 @@ TOKEN_MASK = np.uint64((1 << TOKEN_BITS) - 1)
 CELLS, CELLS_PER_PIECE = 1 << 20, 1 << 12
 #: Tokens of the sets in one group, and of the sets from outside that one task compares with it.
 GROUP_TOKENS = 1_000_000
+#: Least similarity, in a hundred, at which sets meet by equal parts.
+PARTS_FROM = 88
+#: Parts of fewer tokens are compared together with most of the next part.
+PART_TOKENS = 5
+#: Tokens whose parts are worked out at a time, and parts that one task compares.
+CHUNK_TOKENS, TASK_PARTS = 1 << 18, 2_000_000
 
 
 def _tokens(block, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -70,8 +78,11 @@ def shingle_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """``doc_id``, ``n`` shingles, ``set``, its hash, ``first``, its rarest tokens, and ``tokens``.
 
     ``set`` is null without words. Sets too small to be similar to any other have no ``first``.
+    Where sets meet by equal parts, none has one, and ``tokens`` are in the order of their values.
     """
-    shipped = docs.sparkSession.sparkContext.broadcast(_rarity(docs, width))
+    by_parts = percent >= PARTS_FROM
+    shipped = docs.sparkSession.sparkContext.broadcast(
+        np.zeros(CELLS, np.uint8) if by_parts else _rarity(docs, width))
 
     def build(batches):
         rarity = shipped.value.astype(np.uint64)
@@ -91,6 +102,7 @@ def shingle_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 # The least overlap of two similar sets is their size times ``percent``, rounded up.
                 # Sets so small that one more token is too much are similar to none but themselves.
                 prefix = np.where(n * 100 >= percent * (n + 1), n + (-n * percent) // 100 + 1, 0)
+                prefix = prefix * (not by_parts)
                 at = np.repeat(ends - n, prefix) + np.arange(prefix.sum()) - np.repeat(np.cumsum(prefix) - prefix, prefix)
                 raw = tokens.view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
                 offsets = (np.r_[0, ends] * 6).astype(np.int64)
@@ -105,13 +117,102 @@ def shingle_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
         build, "doc_id long, n long, set long, first array<long>, tokens binary")
 
 
-def _numbers(raw: bytes) -> np.ndarray:
-    """Tokens stored in 6 bytes each, as numbers."""
-    wide = np.zeros((len(raw) // 6, 8), np.uint8)
-    wide[:, :6] = np.frombuffer(raw, np.uint8).reshape(-1, 6)
+def _numbers(raw: bytes, size: int = 6) -> np.ndarray:
+    """Tokens stored in ``size`` bytes each, as numbers."""
+    wide = np.zeros((len(raw) // size, 8), np.uint8)
+    wide[:, :size] = np.frombuffer(raw, np.uint8).reshape(-1, size)
     return wide.view(np.uint64).ravel()
 
 
+def part_marks(tokens: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Marks of the parts of each set, and the number of the set; similar sets have one in common.
+
+    ``tokens`` are those of all sets in turn, ascending in each. Similar sets are in the same band of
+    sizes or in neighbouring ones. So each set is parted for its own band and for the one below.
+
+    With fewer differences than parts in a circle, some part without a difference is followed by one
+    with at most one. A part of few tokens is therefore marked three times, each time together with
+    the next part but for another third of it.
+    """
+    sums = np.r_[np.uint64(0), np.cumsum(mix(tokens + np.uint64(1)))]
+    high, owner = tokens >> np.uint64(TOKEN_BITS - 32), np.repeat(np.arange(len(sizes)), sizes)
+    own_band = np.floor(np.log(sizes) / np.log(100 / percent) - 1e-6)
+    marks, owners = [], []
+    for band in (own_band, own_band - 1):
+        # The smaller of two similar sets has at most ``largest`` tokens here.
+        largest = np.floor((100 / percent) ** (band + 1 + 2e-6)).astype(np.int64)
+        parts = largest * (100 - percent) // percent + 1
+        begin = np.cumsum(parts) - parts
+        cells = 3 * begin[owner] + (high * (3 * parts[owner]).astype(np.uint64) >> np.uint64(32)).astype(np.int64)
+        counts = np.bincount(cells, minlength=3 * parts.sum())
+        ends = np.cumsum(counts)
+        thirds = (sums[ends] - sums[ends - counts]).reshape(-1, 3)
+        whole, few = thirds.sum(axis=1), counts.reshape(-1, 3).sum(axis=1) < PART_TOKENS
+        of = np.repeat(np.arange(len(sizes)), parts)
+        number = np.arange(len(of)) - begin[of]
+        after = np.where(number + 1 == parts[of], begin[of], np.arange(len(of)) + 1)
+        place = ((band[of].astype(np.int64) + 2 << 32) + number).astype(np.uint64)
+        mark = mix(whole + mix(place + np.uint64(1)))
+        # Sets in a single part are similar to none but themselves.
+        several = parts[of] > 1
+        marks.append(mark[several & ~few])
+        owners.append(of[several & ~few])
+        weak = np.flatnonzero(several & few)
+        for k in range(3):
+            marks.append(mix(mark[weak] + mix(whole[after[weak]] - thirds[after[weak], k] + np.uint64(k + 1))))
+            owners.append(of[weak])
+    return np.concatenate(marks), np.concatenate(owners)
+
+
+def _meet(rows: pd.DataFrame) -> pd.DataFrame:
+    """For each mark that several sets have, these sets with the least of them."""
+    raw = np.frombuffer(b"".join(rows["marks"]), np.uint8).reshape(-1, 13)
+    marks = _numbers(raw[:, :5].tobytes(), 5)
+    order = np.argsort(marks)
+    equal = marks[order[1:]] == marks[order[:-1]]
+    order = order[np.r_[False, equal] | np.r_[equal, False]]
+    marks, sets = marks[order], raw[order, 5:].copy().view(np.int64).ravel()
+    order = np.lexsort((sets, marks))
+    marks, sets = marks[order], sets[order]
+    first = np.flatnonzero(np.r_[True, marks[1:] != marks[:-1]]) if len(marks) else np.zeros(0, np.int64)
+    length = np.diff(np.r_[first, len(marks)])
+    met = np.repeat(sets[first] != sets[first + length - 1], length)
+    return pd.DataFrame({"token": np.repeat(sets[first], length)[met], "set": sets[met]}).drop_duplicates()
+
+
+def _meeting_by_parts(sets: DataFrame, percent: int) -> DataFrame:
+    known = sets.where("n > 0")
+    tokens = known.agg(F.sum("n")).first()[0] or 0
+    tasks = 1 + int(tokens * 3 * (100 - percent) / percent / TASK_PARTS)
+
+    def mark(batches):
+        for batch in batches:
+            names = batch.column(0).to_numpy()
+            sizes = batch.column(1).to_numpy()
+            ends, first = np.cumsum(sizes), 0
+            while first < len(names):
+                done = ends[first] - sizes[first]
+                last = max(first + 1, int(np.searchsorted(ends, done + CHUNK_TOKENS, side="right")))
+                raw = b"".join(batch.column(2).slice(first, last - first).to_pylist())
+                marks, owner = part_marks(_numbers(raw), sizes[first:last], percent)
+                task = (marks >> np.uint64(40)) % np.uint64(tasks)
+                order = np.argsort(task, kind="stable")
+                packed = np.empty((len(marks), 13), np.uint8)
+                packed[:, :5] = marks[order].view(np.uint8).reshape(-1, 8)[:, :5]
+                packed[:, 5:] = names[first:last][owner[order]].view(np.uint8).reshape(-1, 8)
+                found, begin = np.unique(task[order], return_index=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found.astype(np.int64)),
+                     pa.array([packed[a:b].tobytes() for a, b in zip(begin, [*begin[1:], len(marks)])], pa.binary())],
+                    names=["task", "marks"])
+                first = last
+
+    marked = known.select("set", "n", "tokens").mapInArrow(mark, "task long, marks binary")
+    met = stored(marked.groupBy("task").applyInPandas(_meet, "token long, set long"), "met-sets").distinct()
+    return met.join(known.select("set", "n").distinct(), "set").select(
+        "set", "n", "token", F.col("token").alias("leader"))
+
+
 def _some_tokens(sets: DataFrame, percent: int) -> DataFrame:
     """``set``, ``n`` and ``some``: those of its tokens that fall into a share of the token space.
 
@@ -182,8 +283,7 @@ def _link(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     return pd.DataFrame(edges, columns=["a", "b"], dtype="int64")
 
 
-def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
-    """Edges (a, b) between sets that connect exactly the sets connected by similar pairs."""
+def _meeting_by_rare_tokens(sets: DataFrame, percent: int) -> DataFrame:
     # Similar sets are in the same band of sizes or in neighbouring ones, so with its own band and
     # the next one in the key they still meet, and sets of other sizes don't.
     band = F.floor(F.log("n") / F.log(F.lit(100.0 / percent)) - 1e-6)
@@ -196,7 +296,22 @@ def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
               .select("set", "n", F.xxhash64("token", "band").alias("token")))
     met = (firsts.groupBy("token").agg(F.min("set").alias("leader"), F.max("set").alias("last"))
            .where("leader < last").select("token", "leader"))
-    meeting = stored(firsts.join(broadcast_if_small(stored(met, "met-tokens")), "token").distinct(), "meeting-sets")
+    return firsts.join(broadcast_if_small(stored(met, "met-tokens")), "token").distinct()
+
+
+def meeting_sets(sets: DataFrame, percent: int) -> DataFrame:
+    """``set``, ``n``, ``token`` and ``leader``: sets that may be similar have a token in common.
+
+    ``leader`` is the least set with the token.
+    """
+    if percent >= PARTS_FROM:
+        return _meeting_by_parts(sets, percent)
+    return _meeting_by_rare_tokens(sets, percent)
+
+
+def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
+    """Edges (a, b) between sets that connect exactly the sets connected by similar pairs."""
+    meeting = stored(meeting_sets(sets, percent), "meeting-sets")
     # Sets that meet the same leader are likely alike; large groups are cut by a hash.
     home = meeting.groupBy("set").agg(F.min("leader").alias("home"), F.max("n").alias("n"))
     cuts = home.groupBy("home").agg(F.ceil(F.sum("n") / GROUP_TOKENS).alias("cuts"))

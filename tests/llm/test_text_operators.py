@@ -153,6 +153,31 @@ def test_near_duplicates_match_all_pairs(spark, width, percent):
     assert near_duplicates.near_duplicates(rows.limit(0)).count() == 0
 
 
+def test_only_similar_sets_have_a_part_in_common():
+    random.seed(6)
+    texts = []
+    for size in [10, 11, 19, 38, 57, 100, 171, 400, 3000] * 20:
+        # As different as similar sets may be: 90 in a hundred of all their tokens are in both.
+        tokens = random.sample(range(1 << near_duplicates.TOKEN_BITS), size)
+        lost = random.randint(0, size // 10)
+        texts += [tokens[lost:], tokens[:size - size // 10 + lost]]
+    sets = [np.sort(np.array(t, np.uint64)) for t in texts]
+    marks, owner = near_duplicates.part_marks(np.concatenate(sets), np.array([len(x) for x in sets]), 90)
+    holders = collections.defaultdict(set)
+    for mark, k in zip(marks.tolist(), owner.tolist()):
+        holders[mark].add(k)
+    met = {(a, b) for found in holders.values() for a in found for b in found if a < b}
+    assert met == {(k, k + 1) for k in range(0, len(sets), 2)}
+
+
+def test_unrelated_texts_with_common_shingles_do_not_meet(spark):
+    random.seed(7)
+    texts = [" ".join(random.choices("abcdefghijkl", k=300)) for _ in range(300)]
+    rows = spark.createDataFrame(list(enumerate([*texts, texts[0] + " m"])), "doc_id long, text string")
+    sets = near_duplicates.shingle_sets(rows, 3, 90)
+    assert near_duplicates.meeting_sets(sets, 90).select("set").distinct().count() == 2
+
+
 def test_edited_benchmark_passages_are_found(spark, empty):
     random.seed(3)
     words = [f"w{k}" for k in range(3000)]
