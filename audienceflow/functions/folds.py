@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..session import checkpoint_dir
+from ..session import checkpoint_dir, shared_path
 from .joins import broadcast_if_small
 
 # Rows of one key that a task goes through at a time.
@@ -220,6 +220,10 @@ def sliced_fold(df: DataFrame, keys: Sequence[str], inputs: Sequence[str], rule:
         return keyed_fold(begun(df), keys, order, inputs, rule, outputs, begin, ends)
     long_keys = broadcast_if_small(long_keys)
     checkpoint_dir(df.sparkSession)
+    # Long and short keys go separate ways from here; what leads to their rows is done once for both.
+    df, path = df.select(*dict.fromkeys([*keys, *order, *inputs])), shared_path(df.sparkSession, "fold-rows")
+    df.write.parquet(path)
+    df = df.sparkSession.read.schema(df.schema).parquet(path)
     rows = _cut(df.join(long_keys, keys, "left_semi"), keys, slice_rows).checkpoint()
     by_slice = [*keys, "slice"]
     slices = begun(rows.groupBy(*by_slice).agg(F.min("t_us").alias("first_us")))

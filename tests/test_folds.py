@@ -70,3 +70,18 @@ def test_a_long_key_goes_on_from_an_earlier_run(spark):
         begins = out.where("end IS NOT NULL").groupBy("tg_id").agg(
             F.max_by("end", F.struct("t_us", "event_id")).alias("begin"))
     assert got == reference_rules.rate_limit(rows, 2_000_000, 10_000_000, 5)
+
+
+def test_rows_are_worked_out_once_for_long_and_short_keys(spark):
+    _, df = restless(spark, [1_000_000] * 1000)
+    seen = spark.sparkContext.accumulator(0)
+
+    def prepare(parts):
+        for part in parts:
+            seen.add(len(part))
+            yield part
+
+    timed = df.select("tg_id", "event_id", F.unix_micros("ts").alias("t_us"))
+    out = folds.sliced_fold(timed.mapInPandas(prepare, timed.schema), ["tg_id"], ["event_id", "t_us"],
+                            stateful.RateLimitMachine(2.0, 10.0, 5), [("verdict", T.StringType())], 300, timed)
+    assert len(out.collect()) == seen.value == 1020
