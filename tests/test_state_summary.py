@@ -1,8 +1,11 @@
 """The live-state summary against direct counts on the tables."""
 
 import duckdb
+from pyspark.sql import functions as F
 
+from audienceflow.operators.stateful import cache_resets
 from audienceflow.plans import conversation as cv
+from audienceflow.sources.tables import read_table
 
 
 def test_state_summary_counts(spark, sf001):
@@ -28,3 +31,22 @@ def test_state_summary_counts(spark, sf001):
     # With the bot's constants the spam ban cannot fire.
     assert row.banned_users == 0
     assert row.cached_message_keys > 0
+
+
+def test_summary_goes_through_the_conversation_once(spark, sf0001):
+    seen = spark.sparkContext.accumulator(0)
+
+    def replay(parts):
+        for part in parts:
+            seen.add(len(part))
+            yield part
+
+    # Made-up verdicts, later than everything in the log.
+    rows = spark.createDataFrame(
+        [(1, 10, 5, "accepted"), (2, 10, 5, "accepted"), (3, 11, 5, "spam"), (4, 12, 1, "accepted"), (5, 13, 5, None)],
+        "event_id long, tg_id long, route int, verdict string").withColumn("ts", F.lit("2099-01-01").cast("timestamp"))
+    users, cities, checks, updates = (read_table(spark, sf0001, t) for t in ("users", "cities", "membership_checks", "updates"))
+    row = cv.state_summary(rows.mapInPandas(replay, rows.schema), users, cities, checks,
+                           cache_resets(updates, 6999999000)).first()
+    assert (row.banned_users, row.cached_message_keys) == (1, 1)
+    assert seen.value == 5
