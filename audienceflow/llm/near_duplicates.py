@@ -4,8 +4,8 @@
 2. Sets meet if they may be similar. At a high similarity the tokens are dealt by their value into
    one part more than similar sets have differences, so that one part at least is the same in both.
    A part holds several tokens, so unrelated sets hardly ever meet, however many there are.
-   At a lower similarity the parts would be too small for that. There, two sets meet if they share a
-   token among the first ``(1 - s)`` part of each, in an order that puts rare tokens first.
+   At a lower similarity the parts would be too small for that. There, two sets meet if they share
+   tokens among the first ``(1 - s)`` part of each, in an order that puts rare tokens first.
 3. Sets that meet are put into groups of bounded size. A group keeps the union of its tokens. A set
    is sent to the groups that it meets, not to their members, and opens a group only if enough of
    its tokens are in the union.
@@ -39,6 +39,8 @@ PARTS_FROM = 88
 PART_TOKENS = 5
 #: Tokens whose parts are worked out at a time, and parts that one task compares.
 CHUNK_TOKENS, TASK_PARTS = 1 << 18, 2_000_000
+#: Rare tokens that one task compares, and bits for the band of sizes after the token.
+TASK_TOKENS, BAND_BITS = 500_000, 16
 
 
 def _tokens(block, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -75,14 +77,13 @@ def _rarity(docs: DataFrame, width: int) -> np.ndarray:
 
 
 def shingle_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """``doc_id``, ``n`` shingles, ``set``, its hash, ``first``, its rarest tokens, and ``tokens``.
+    """``doc_id``, ``n`` shingles, ``set``, its hash, and ``tokens``, the rarest first.
 
-    ``set`` is null without words. Sets too small to be similar to any other have no ``first``.
-    Where sets meet by equal parts, none has one, and ``tokens`` are in the order of their values.
+    ``set`` is null without words. Where sets meet by equal parts, ``tokens`` are in the order of
+    their values.
     """
-    by_parts = percent >= PARTS_FROM
     shipped = docs.sparkSession.sparkContext.broadcast(
-        np.zeros(CELLS, np.uint8) if by_parts else _rarity(docs, width))
+        np.zeros(CELLS, np.uint8) if percent >= PARTS_FROM else _rarity(docs, width))
 
     def build(batches):
         rarity = shipped.value.astype(np.uint64)
@@ -99,22 +100,16 @@ def shingle_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 tokens = key & TOKEN_MASK
                 sums = np.r_[np.uint64(0), np.cumsum(mix(tokens + np.uint64(1)))]
                 name = mix(sums[ends] - sums[ends - n] + n.astype(np.uint64)).view(np.int64)
-                # The least overlap of two similar sets is their size times ``percent``, rounded up.
-                # Sets so small that one more token is too much are similar to none but themselves.
-                prefix = np.where(n * 100 >= percent * (n + 1), n + (-n * percent) // 100 + 1, 0)
-                prefix = prefix * (not by_parts)
-                at = np.repeat(ends - n, prefix) + np.arange(prefix.sum()) - np.repeat(np.cumsum(prefix) - prefix, prefix)
                 raw = tokens.view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
                 offsets = (np.r_[0, ends] * 6).astype(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(block.first_row, block.n_texts), pa.array(n), pa.array(name, mask=n == 0),
-                     pa.ListArray.from_arrays(np.r_[0, np.cumsum(prefix)].astype(np.int32), pa.array(tokens[at].view(np.int64))),
                      pa.LargeBinaryArray.from_buffers(pa.large_binary(), block.n_texts,
                                                       [None, pa.py_buffer(offsets), pa.py_buffer(raw)]).cast(pa.binary())],
-                    names=["doc_id", "n", "set", "first", "tokens"])
+                    names=["doc_id", "n", "set", "tokens"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        build, "doc_id long, n long, set long, first array<long>, tokens binary")
+        build, "doc_id long, n long, set long, tokens binary")
 
 
 def _numbers(raw: bytes, size: int = 6) -> np.ndarray:
@@ -124,11 +119,27 @@ def _numbers(raw: bytes, size: int = 6) -> np.ndarray:
     return wide.view(np.uint64).ravel()
 
 
+def _dealt(task: np.ndarray, packed: np.ndarray) -> pa.RecordBatch:
+    """``task`` and ``marks``: the rows of bytes that go to each task, in one value."""
+    order = np.argsort(task, kind="stable")
+    found, begin = np.unique(task[order], return_index=True)
+    packed = packed[order]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(found.astype(np.int64)),
+         pa.array([packed[a:b].tobytes() for a, b in zip(begin, [*begin[1:], len(task)])], pa.binary())],
+        names=["task", "marks"])
+
+
+def _bands(sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Similar sets are in the same band of sizes or in neighbouring ones."""
+    return np.floor(np.log(sizes) / np.log(100 / percent) - 1e-6)
+
+
 def part_marks(tokens: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Marks of the parts of each set, and the number of the set; similar sets have one in common.
 
-    ``tokens`` are those of all sets in turn, ascending in each. Similar sets are in the same band of
-    sizes or in neighbouring ones. So each set is parted for its own band and for the one below.
+    ``tokens`` are those of all sets in turn, ascending in each. Each set is parted for its own band of
+    sizes and for the one below.
 
     With fewer differences than parts in a circle, some part without a difference is followed by one
     with at most one. A part of few tokens is therefore marked three times, each time together with
@@ -136,7 +147,7 @@ def part_marks(tokens: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.
     """
     sums = np.r_[np.uint64(0), np.cumsum(mix(tokens + np.uint64(1)))]
     high, owner = tokens >> np.uint64(TOKEN_BITS - 32), np.repeat(np.arange(len(sizes)), sizes)
-    own_band = np.floor(np.log(sizes) / np.log(100 / percent) - 1e-6)
+    own_band = _bands(sizes, percent)
     marks, owners = [], []
     for band in (own_band, own_band - 1):
         # The smaller of two similar sets has at most ``largest`` tokens here.
@@ -195,16 +206,10 @@ def _meeting_by_parts(sets: DataFrame, percent: int) -> DataFrame:
                 last = max(first + 1, int(np.searchsorted(ends, done + CHUNK_TOKENS, side="right")))
                 raw = b"".join(batch.column(2).slice(first, last - first).to_pylist())
                 marks, owner = part_marks(_numbers(raw), sizes[first:last], percent)
-                task = (marks >> np.uint64(40)) % np.uint64(tasks)
-                order = np.argsort(task, kind="stable")
                 packed = np.empty((len(marks), 13), np.uint8)
-                packed[:, :5] = marks[order].view(np.uint8).reshape(-1, 8)[:, :5]
-                packed[:, 5:] = names[first:last][owner[order]].view(np.uint8).reshape(-1, 8)
-                found, begin = np.unique(task[order], return_index=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(found.astype(np.int64)),
-                     pa.array([packed[a:b].tobytes() for a, b in zip(begin, [*begin[1:], len(marks)])], pa.binary())],
-                    names=["task", "marks"])
+                packed[:, :5] = marks.view(np.uint8).reshape(-1, 8)[:, :5]
+                packed[:, 5:] = names[first:last][owner].view(np.uint8).reshape(-1, 8)
+                yield _dealt((marks >> np.uint64(40)) % np.uint64(tasks), packed)
                 first = last
 
     marked = known.select("set", "n", "tokens").mapInArrow(mark, "task long, marks binary")
@@ -283,32 +288,89 @@ def _link(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     return pd.DataFrame(edges, columns=["a", "b"], dtype="int64")
 
 
+def _rarest(sizes: np.ndarray, percent: int) -> np.ndarray:
+    """How many of its rarest tokens a set has to compare to share two of them with each similar set.
+
+    The least overlap of two similar sets is their size times ``percent``, rounded up. Sets so small
+    that one more token is too much are similar to none but themselves.
+    """
+    return np.where(sizes * 100 >= percent * (sizes + 1), np.minimum(sizes, sizes + (-sizes * percent) // 100 + 2), 0)
+
+
+def _share(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """For each token that several sets of similar size have, these sets with the least of them."""
+    raw = np.frombuffer(b"".join(rows["marks"]), np.uint8).reshape(-1, 18)
+    tokens = _numbers(raw[:, :6].tobytes())
+    order = np.argsort(tokens)
+    equal = tokens[order[1:]] == tokens[order[:-1]]
+    order = order[np.r_[False, equal] | np.r_[equal, False]]
+    sets, sizes = raw[order, 6:14].copy().view(np.int64).ravel(), raw[order, 14:].copy().view(np.uint32).ravel()
+    # With its own band and the next one in the key, similar sets still meet, and sets of other sizes don't.
+    key = (tokens[order] << np.uint64(BAND_BITS)).view(np.int64) + _bands(sizes, percent).astype(np.int64) + 1
+    key, sets, sizes = np.r_[key, key + 1], np.r_[sets, sets], np.r_[sizes, sizes]
+    order = np.lexsort((sets, key))
+    key, sets, sizes = key[order], sets[order], sizes[order]
+    once = np.r_[True, (key[1:] != key[:-1]) | (sets[1:] != sets[:-1])][:len(key)]
+    key, sets, sizes = key[once], sets[once], sizes[once]
+    first = np.flatnonzero(np.r_[True, key[1:] != key[:-1]][:len(key)])
+    length = np.diff(np.r_[first, len(key)])
+    met = np.repeat(length > 1, length)
+    return pd.DataFrame({"set": sets[met], "n": sizes[met].astype(np.int64), "token": key[met],
+                         "leader": np.repeat(sets[first], length)[met]})
+
+
 def _meeting_by_rare_tokens(sets: DataFrame, percent: int) -> DataFrame:
-    # Similar sets are in the same band of sizes or in neighbouring ones, so with its own band and
-    # the next one in the key they still meet, and sets of other sizes don't.
-    band = F.floor(F.log("n") / F.log(F.lit(100.0 / percent)) - 1e-6)
-    every = sets.where(F.size("first") > 0).select("set", "n", F.explode("first").alias("token"))
-    # Most tokens are in one set only. They are found by counting, before anything else is sent.
-    shared = every.groupBy("token").count().where("count > 1").select("token")
-    firsts = (every.join(broadcast_if_small(stored(shared, "shared-tokens")), "token")
-              .select("set", "n", "token", F.array(band, band + 1).alias("bands"))
-              .select("set", "n", "token", F.explode("bands").alias("band"))
-              .select("set", "n", F.xxhash64("token", "band").alias("token")))
-    met = (firsts.groupBy("token").agg(F.min("set").alias("leader"), F.max("set").alias("last"))
-           .where("leader < last").select("token", "leader"))
-    return firsts.join(broadcast_if_small(stored(met, "met-tokens")), "token").distinct()
+    known = sets.where("n > 0")
+    tokens = known.agg(F.sum("n")).first()[0] or 0
+    tasks = 1 + int(tokens * (100 - percent) / 100 / TASK_TOKENS)
+
+    def mark(batches):
+        for batch in batches:
+            # Equal sets need to be sent once only.
+            names, rows = np.unique(batch.column(0).to_numpy(), return_index=True)
+            sizes = batch.column(1).to_numpy()[rows]
+            count = _rarest(sizes, percent)
+            if count.any():
+                whole = batch.column(2)
+                raw = b"".join(whole[r].as_py()[:6 * c] for r, c in zip(rows.tolist(), count.tolist()))
+                packed = np.empty((count.sum(), 18), np.uint8)
+                packed[:, :6] = np.frombuffer(raw, np.uint8).reshape(-1, 6)
+                packed[:, 6:14] = np.repeat(names, count).view(np.uint8).reshape(-1, 8)
+                packed[:, 14:] = np.repeat(sizes.astype(np.uint32), count).view(np.uint8).reshape(-1, 4)
+                yield _dealt(mix(_numbers(raw)) % np.uint64(tasks), packed)
+
+    marked = known.select("set", "n", "tokens").mapInArrow(mark, "task long, marks binary")
+    return marked.groupBy("task").applyInPandas(
+        lambda rows: _share(rows, percent), "set long, n long, token long, leader long")
 
 
 def meeting_sets(sets: DataFrame, percent: int) -> DataFrame:
     """``set``, ``n``, ``token`` and ``leader``: sets that may be similar have a token in common.
 
-    ``leader`` is the least set with the token.
+    ``leader`` is the least set with the token. Rare tokens have the band of sizes in their last bits.
     """
     if percent >= PARTS_FROM:
         return _meeting_by_parts(sets, percent)
     return _meeting_by_rare_tokens(sets, percent)
 
 
+def sent_sets(meeting: DataFrame, place: DataFrame, percent: int) -> DataFrame:
+    """``set``, ``n``, ``home`` and ``part``: each set with the groups, except its own, that it has to go to."""
+    groups = (meeting.select("token", "set").join(place, "set").groupBy("token", "home", "part")
+              .agg(F.min("n").alias("least"), F.max("n").alias("most")))
+    # Similar sets are of similar size.
+    alike = (F.col("n") * 100 >= F.col("least") * percent) & (F.col("most") * 100 >= F.col("n") * percent)
+    met = meeting.select("token", "set", "n").join(groups, "token").where(alike)
+    if percent >= PARTS_FROM:
+        sent = met.select("set", "n", "home", "part").distinct()
+    else:
+        # Similar sets share two of their rarest tokens, unless they may have only one in common at all.
+        token = F.shiftright("token", BAND_BITS)
+        sent = (met.groupBy("set", "n", "home", "part").agg(F.min(token).alias("one"), F.max(token).alias("other"))
+                .where((F.col("one") < F.col("other")) | (F.col("n") * percent <= 100)).drop("one", "other"))
+    return sent.join(place.select("set", "home", "part"), ["set", "home", "part"], "left_anti")
+
+
 def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
     """Edges (a, b) between sets that connect exactly the sets connected by similar pairs."""
     meeting = stored(meeting_sets(sets, percent), "meeting-sets")
@@ -317,14 +379,7 @@ def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
     cuts = home.groupBy("home").agg(F.ceil(F.sum("n") / GROUP_TOKENS).alias("cuts"))
     place = stored(home.join(cuts, "home").select(
         "set", "n", "home", F.pmod(F.xxhash64("set"), "cuts").alias("part")), "set-groups")
-    groups = (meeting.select("token", "set").join(place, "set").groupBy("token", "home", "part")
-              .agg(F.min("n").alias("least"), F.max("n").alias("most")))
-    # Similar sets are of similar size.
-    alike = (F.col("n") * 100 >= F.col("least") * percent) & (F.col("most") * 100 >= F.col("n") * percent)
-    sent = (meeting.select("token", "set", "n").join(groups, "token").where(alike)
-            .select("set", "n", "home", "part").distinct()
-            .join(place.select("set", "home", "part"), ["set", "home", "part"], "left_anti"))
-    sent = stored(sent, "sent-sets")
+    sent = stored(sent_sets(meeting, place, percent), "sent-sets")
     loads = sent.groupBy("home", "part").agg(F.ceil(F.sum("n") / GROUP_TOKENS).alias("loads"))
     members = (place.join(loads, ["home", "part"], "left")
                .withColumn("load", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("loads", F.lit(1)) - 1))))

@@ -178,6 +178,30 @@ def test_unrelated_texts_with_common_shingles_do_not_meet(spark):
     assert near_duplicates.meeting_sets(sets, 90).select("set").distinct().count() == 2
 
 
+def test_sets_go_only_to_groups_with_two_of_their_rare_tokens(spark):
+    def met(token, *sets):
+        return [(s, 100, token << near_duplicates.BAND_BITS | band, min(sets)) for s in sets for band in (20, 21)]
+
+    meeting = spark.createDataFrame([*met(5, 1, 2), *met(6, 1, 3), *met(7, 1, 3)], "set long, n long, token long, leader long")
+    place = spark.createDataFrame([(k, 100, k, 0) for k in (1, 2, 3)], "set long, n long, home long, part long")
+    sent = near_duplicates.sent_sets(meeting, place, 80).select("set", "home").collect()
+    assert sorted(map(tuple, sent)) == [(1, 3), (3, 1)]
+
+
+@pytest.mark.parametrize("percent", [50, 80, 87])
+def test_similar_sets_share_two_of_their_rarest_tokens(percent):
+    random.seed(percent)
+    for _ in range(3000):
+        union = sorted(random.sample(range(10_000), random.randint(2, 60)))
+        lost = random.sample(union, random.randint(1, max(1, len(union) * (100 - percent) // 100)))
+        cut = random.randint(0, len(lost))
+        a, b = ([t for t in union if t not in gone] for gone in (lost[:cut], lost[cut:]))
+        common = len(set(a) & set(b))
+        if 100 * common >= percent * len(union):
+            count = near_duplicates._rarest(np.array([len(a), len(b)]), percent)
+            assert len(set(a[:count[0]]) & set(b[:count[1]])) >= min(2, common)
+
+
 def test_edited_benchmark_passages_are_found(spark, empty):
     random.seed(3)
     words = [f"w{k}" for k in range(3000)]
