@@ -25,6 +25,9 @@ def _split(table: pa.Table, folder: str, parts: int, order: str | None = None) -
         path = os.path.join(folder, f"part-{i:03d}.parquet")
         paths.append(path)
         pq.write_table(table.slice(lo, hi - lo), path)
+        # Streams read the oldest file first; files written at once could be of the same age.
+        written = os.path.getmtime(path) - parts + i
+        os.utime(path, (written, written))
     return paths
 
 
