@@ -8,6 +8,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow.dataset as ds
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,11 +22,11 @@ SHARDS_KEPT = 48
 
 @lru_cache(maxsize=SHARDS_KEPT)
 def _load(path: str, shard: int, width: int) -> tuple[np.ndarray, np.ndarray]:
-    files, inner = locate(path)
-    rows = ds.dataset(inner, filesystem=files, format="parquet").to_table(
-        filter=ds.field("shard") == shard).to_pylist()
-    if not rows:
+    # Each shard has a folder of its own, so that only its own rows are read; empty ones have none.
+    files, inner = locate(f"{path}/shard={shard}")
+    if files.get_file_info(inner).type == fs.FileType.NotFound:
         return np.zeros(0, np.int64), np.zeros((width, 0))
+    rows = ds.dataset(inner, filesystem=files, format="parquet").to_table(columns=["keys", "numbers"]).to_pylist()
     keys = np.frombuffer(rows[0]["keys"], np.int64)
     return keys, np.frombuffer(rows[0]["numbers"]).reshape(width, len(keys))
 
@@ -51,7 +52,7 @@ class ShardedTable:
                                  "numbers": [part[columns].to_numpy(float).T.tobytes()]})
 
         (rows.withColumn("shard", F.pmod(key, F.lit(table.shards)).cast("int")).groupBy("shard")
-         .applyInPandas(shard, "shard int, keys binary, numbers binary").write.parquet(table.path))
+         .applyInPandas(shard, "shard int, keys binary, numbers binary").write.partitionBy("shard").parquet(table.path))
         return table
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

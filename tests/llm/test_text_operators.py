@@ -3,15 +3,17 @@
 import collections
 import hashlib
 import os
+import pathlib
 import random
 import re
 import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from audienceflow.llm import (decontamination, language_id, licenses, line_dedup, near_duplicates,
-                              quality, sentence_pieces, token_files, toxicity)
+                              quality, sentence_pieces, sharded_table, token_files, toxicity)
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 LONG_LINE = "This line is long enough to count as repeated."
@@ -178,6 +180,22 @@ def test_unrelated_texts_with_common_shingles_do_not_meet(spark):
     assert near_duplicates.meeting_sets(sets, 90).select("set").distinct().count() == 2
 
 
+def test_a_shard_is_read_without_the_others(spark, monkeypatch):
+    monkeypatch.setattr(sharded_table, "SHARD_KEYS", 100)
+    rows = spark.range(1000).select("id", (F.col("id") * 2).cast("double").alias("twice"))
+    table = sharded_table.ShardedTable.of(rows, "numbers")
+    place, found = table.find(np.arange(1100))
+    assert len(set(place[:1000].tolist())) == 1000 and (place[:1000] > 0).all() and not place[1000:].any()
+    assert found[0].tolist() == [*range(0, 2000, 2), *[0] * 100]
+    sharded_table._load.cache_clear()
+    for other in range(table.shards - 1):
+        for file in pathlib.Path(table.path, f"shard={other}").glob("*.parquet"):
+            file.write_bytes(b"not a table, made up for the test")
+    assert table.find(np.array([table.shards - 1]))[1].tolist() == [[2.0 * (table.shards - 1)]]
+    none = sharded_table.ShardedTable.of(rows.limit(0), "none")
+    assert none.find(np.arange(3))[0].tolist() == [0, 0, 0]
+
+
 def test_sets_go_only_to_groups_with_two_of_their_rare_tokens(spark):
     def met(token, *sets):
         return [(s, 100, token << near_duplicates.BAND_BITS | band, min(sets)) for s in sets for band in (20, 21)]
