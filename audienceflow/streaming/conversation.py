@@ -88,6 +88,8 @@ class LiveConversation:
         (batch.observe(seen, F.max(F.unix_micros(arrived)).alias("clock_us"))
          .where(F.col("event_id").isNotNull() & ~late)
          .withColumn("hour", F.floor(F.unix_micros("ts") / HOUR_US))
+         # Each task then has a stretch of time, not a file for every hour.
+         .repartitionByRange("ts")
          .write.mode("overwrite").partitionBy("hour").parquet(f"{self.folder}/log/batch={number}"))
         return seen.get["clock_us"] or 0
 

@@ -61,3 +61,13 @@ def test_choices_are_saved_once_across_a_restart(spark, sf0001, workdir):
     version = store.current_version()
     follower(spark.createDataFrame([], live.FEED), store.read("live_progress").first().batch)
     assert store.current_version() == version
+
+
+def test_log_has_few_files_however_many_tasks_write_it(spark, sf0001, workdir):
+    updates = read_table(spark, sf0001, "updates").where("ts < '2025-03-05'")
+    batch = (updates.withColumn("status", F.lit(None).cast("string")).crossJoin(spark.range(50)).drop("id")
+             .repartition(12))
+    live.LiveConversation(TableStore(spark, os.path.join(workdir, "tables")), workdir)._log(batch, 0)
+    log = spark.read.parquet(os.path.join(workdir, "log"))
+    hours = log.select("hour").distinct().count()
+    assert 2 < hours <= len(log.inputFiles()) <= hours + 12
