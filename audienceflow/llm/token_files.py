@@ -28,17 +28,22 @@ from pyspark.sql import functions as F
 
 from .shared_files import locate
 from .tables import read_corpus, shared_path, stored
-from .word_ids import WordIds
+from .word_ids import REMEMBERED
 
 SEQUENCE = 2048
 SEQUENCES_PER_BATCH = 64
+#: Texts that are encoded together.
+PART_ROWS, PART_BYTES = 2000, 8_000_000
+#: Ids of remembered words after which all are forgotten; long words have many.
+MOST_IDS = 8_000_000
 DOCUMENTS = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64())])
 
 # A space after other white space: there the library may join the two, so such texts go whole.
 _JOINED_SPACE = re.compile(r" (?<=\s )").search
 #: The letters and numbers below U+0250, where the split of byte-level BPE is written out here.
 LETTERS, NUMBERS = "A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\u024f", "0-9\xb2\xb3\xb9\xbc-\xbe"
-_LATIN = re.compile("[\n!-~\xa1-\u024f]*").fullmatch
+#: Words that begin with white space would be joined with the space before them, and with the word before that.
+_LATIN = re.compile("[!-~\xa1-\u024f][\n!-~\xa1-\u024f]*").fullmatch
 _SPLIT = re.compile(f"'(?:s|t|re|ve|m|ll|d)| ?[{LETTERS}]+| ?[{NUMBERS}]+| ?[^ \n{LETTERS}{NUMBERS}]+"
                     "|[ \n]+(?![^ \n])|[ \n]+").findall
 
@@ -51,32 +56,53 @@ class ByteBpe:
         from tokenizers import Tokenizer, pre_tokenizers
         self.library = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self.library.get_vocab_size() <= 1 << 16 else "<u4")
-        self.later, self.pieces = WordIds(self._words), WordIds(self._merged)
         self.merge = self.library.model.tokenize
         as_symbols = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.symbols = {c: as_symbols(chr(c))[0][0] for c in range(0x250)}
+        vocabulary = self.library.get_vocab()
+        self.after_space = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.after_space[[i for t, i in vocabulary.items() if t.startswith(self.symbols[32])]] = True
         # Added tokens are found before a text is split, so texts that hold one go whole too.
         self.added = [t.content for t in self.library.get_added_tokens_decoder().values()]
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start with no words: ``known`` has their numbers, and word ``i`` has ``ids[ends[i]:ends[i + 1]]``."""
+        self.known: dict[str, int] = {}
+        self.pieces: dict[str, bytes] = {}
+        self.ends, self.ids = np.zeros(1, np.int64), np.zeros(0, self.dtype)
 
     def goes_whole(self, text: str) -> bool:
         return _JOINED_SPACE(text) is not None or any(t in text for t in self.added)
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
         found = self.library.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype=self.dtype).tobytes() for e in found]
+        return [np.array(e.ids, dtype=self.dtype) for e in found]
+
+    def _merge(self, pieces: list[str]) -> None:
+        """Remember the ids of pieces that are not split any further."""
+        kind, merge = "H" if self.dtype.itemsize == 2 else "I", self.merge
+        # One call turns all of them into symbols; the character between them is none.
+        symbols = "\uffff".join(pieces).translate(self.symbols).split("\uffff")
+        self.pieces.update(zip(pieces, [array(kind, [t.id for t in merge(s)]).tobytes() for s in symbols]))
 
-    def _merged(self, pieces: list[str]) -> list[bytes]:
-        """Ids of pieces that are not split any further."""
-        kind = "H" if self.dtype.itemsize == 2 else "I"
-        return [array(kind, [t.id for t in self.merge(p.translate(self.symbols))]).tobytes() for p in pieces]
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of words with a space before them.
 
-    def _words(self, words: list[str]) -> list[bytes]:
-        """Ids of words with a space before them, by way of pieces that many words share."""
-        latin = [w for w in words if _LATIN(w)]
-        found = dict(zip(latin, self.pieces([[" " + w] if w.isalpha() else _SPLIT(" " + w) for w in latin])))
-        others = [w for w in words if w not in found]
-        found.update(zip(others, self._ids([" " + w for w in others])))
-        return [found[w] for w in words]
+        Plain words are split into pieces all at once: only the first id of each begins with a space.
+        """
+        plain, others = [], []
+        for w in words:
+            (plain if _LATIN(w) else others).append(w)
+        found = _SPLIT(" " + " ".join(plain)) if plain else []
+        if new := list(set(found).difference(self.pieces)):
+            self._merge(new)
+        ids = np.frombuffer(b"".join(map(self.pieces.__getitem__, found)), self.dtype)
+        sizes = np.diff(np.r_[np.flatnonzero(self.after_space[ids]), len(ids)])
+        rest = self._ids([" " + w for w in others])
+        self.known.update(zip(plain + others, range(len(self.known), len(self.known) + len(words))))
+        self.ends = np.r_[self.ends, self.ends[-1] + np.cumsum(np.r_[sizes, [len(r) for r in rest]].astype(np.int64))]
+        self.ids = np.concatenate([self.ids, ids, *rest])
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as bytes of ``dtype``.
@@ -84,12 +110,27 @@ class ByteBpe:
         The library never joins the end of a word with the space after it, so a text can be cut
         before its spaces and each word, with its space, be encoded by itself.
         """
-        whole = [i for i, t in enumerate(texts) if self.goes_whole(t)]
-        words = [t.split(" ") for t in texts]
-        for i in whole:
-            words[i] = [texts[i]]
-        first = self._ids([w[0] for w in words])
-        return [a + b for a, b in zip(first, self.later([w[1:] for w in words]))]
+        if not texts:
+            return []
+        whole = [self.goes_whole(t) for t in texts]
+        first = self._ids([t if w else t.partition(" ")[0] for t, w in zip(texts, whole)])
+        split = pc.split_pattern(pa.array(["" if w else t for t, w in zip(texts, whole)], pa.large_string()), " ")
+        words = split.flatten().dictionary_encode()
+        names = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if len(self.known) > 2 * REMEMBERED or len(self.ids) > MOST_IDS:
+            self._forget()
+        new = [w for w in names if w not in self.known]
+        if new:
+            self._learn(new)
+        begin = split.offsets.to_numpy()
+        begin = begin - begin[0]
+        number = np.fromiter(map(self.known.__getitem__, names), np.int64, len(names))[words.indices.to_numpy()]
+        at, size = self.ends[number], self.ends[number + 1] - self.ends[number]
+        size[begin[:-1]] = 0  # the first words have no space before them
+        done = np.cumsum(size)
+        ids = self.ids[np.arange(done[-1]) + np.repeat(at - done + size, size)]
+        ends = done[begin[1:] - 1].tolist()
+        return [f.tobytes() + ids[a:b].tobytes() for f, a, b in zip(first, [0, *ends], ends)]
 
 
 @lru_cache(maxsize=1)
@@ -179,6 +220,16 @@ class TokenFile:
             source.close()
 
 
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Rows to encode together: their common words are looked up once, and long texts stay few."""
+    ends, at = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy().astype(np.int64)), 0
+    while at < batch.num_rows:
+        full = np.searchsorted(ends, (ends[at - 1] if at else 0) + PART_BYTES, side="right")
+        size = min(max(int(full) - at, 1), PART_ROWS)
+        yield batch.slice(at, size)
+        at += size
+
+
 def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int = 0) -> DataFrame:
     """Tokenise ``text`` and write the ids in ascending order of ``doc_id`` under ``path``.
 
@@ -195,8 +246,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int = 0) ->
         from pyspark import TaskContext
         writer = encode = None
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
+            for part in _parts(batch):
                 if writer is None:
                     encode, name = byte_bpe(tokenizer), f"{path}/{uuid.uuid4().hex}"
                     writer = _Writer(name, encode.dtype, end_id)

@@ -97,6 +97,21 @@ def test_words_are_encoded_as_in_their_text():
     assert len(found[-1]) == 3
 
 
+def test_new_words_are_split_together_and_encoded_once(monkeypatch):
+    encode = token_files.ByteBpe(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    merged, merge, splits, split = [], encode.merge, [], token_files._SPLIT
+    encode.merge = lambda piece: merged.append(piece) or merge(piece)
+    monkeypatch.setattr(token_files, "_SPLIT", lambda text: splits.append(text) or split(text))
+    # Made-up words; the same ones come back in other texts, alone and before a full stop.
+    words = [f"w{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(600)]
+    for end in (" ", ". ", " "):
+        texts = ["x " + end.join(words), "x " + end.join(reversed(words))]
+        found = [np.frombuffer(ids, encode.dtype).tolist() for ids in encode(texts)]
+        assert found == [e.ids for e in encode.library.encode_batch(texts, add_special_tokens=False)]
+    assert len(merged) == len(set(merged)) == len(words) + 2  # with x and the full stop
+    assert len(splits) == 2
+
+
 def test_sequences_are_of_equal_length_and_masked(spark, workdir):
     rows = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
