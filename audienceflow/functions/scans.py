@@ -52,28 +52,34 @@ def carry_last(df: DataFrame, keys: Sequence[str], order: Sequence[str], value:
 
 
 def running_sums(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                 sums: dict[str, Column], bucket: Column) -> DataFrame:
-    """Add one column per ``sums`` entry: its running total up to each row, inclusive."""
-    keys, order = list(keys), list(order)
-    base = df.withColumn(_B, bucket)
-    for name, expr in sums.items():
-        base = base.withColumn(f"_x_{name}", expr.cast("long"))
+                 sums: dict[str, Column], bucket: Column,
+                 highest: dict[str, Column] | None = None) -> DataFrame:
+    """Add one column per ``sums`` entry: its running total up to each row, inclusive.
+
+    A column per ``highest`` entry has the largest value so far, null before the first; it is found
+    in the same scan.
+    """
+    keys, order, highest = list(keys), list(order), highest or {}
+    names = [*sums, *highest]
+    total = {name: F.max if name in highest else F.sum for name in names}
+    base = df.withColumn(_B, bucket).withColumns(
+        {f"_x_{name}": expr.cast("long") for name, expr in sums.items()}
+        | {f"_x_{name}": expr for name, expr in highest.items()})
     w_in = (Window.partitionBy(*keys, _B).orderBy(*order)
             .rowsBetween(Window.unboundedPreceding, 0))
-    local = base
-    for name in sums:
-        local = local.withColumn(f"_l_{name}", F.sum(f"_x_{name}").over(w_in))
+    local = base.withColumns({f"_l_{name}": total[name](f"_x_{name}").over(w_in) for name in names})
     per_slice = base.groupBy(*keys, _B).agg(
-        *[F.sum(f"_x_{name}").alias(f"_t_{name}") for name in sums])
+        *[total[name](f"_x_{name}").alias(f"_t_{name}") for name in names])
     w_prev = (Window.partitionBy(*keys).orderBy(_B)
               .rowsBetween(Window.unboundedPreceding, -1))
+    before = {name: total[name](f"_t_{name}").over(w_prev) for name in names}
     carry = per_slice.select(*keys, _B, *[
-        F.coalesce(F.sum(f"_t_{name}").over(w_prev), F.lit(0)).alias(f"_c_{name}")
-        for name in sums])
-    joined = local.join(carry, keys + [_B], "left")
-    for name in sums:
-        joined = joined.withColumn(name, F.col(f"_l_{name}") + F.col(f"_c_{name}"))
-    return joined.drop(_B, *[f"_{p}_{n}" for p in "xlc" for n in sums])
+        (before[name] if name in highest else F.coalesce(before[name], F.lit(0))).alias(f"_c_{name}")
+        for name in names])
+    joined = local.join(carry, keys + [_B], "left").withColumns(
+        {name: F.greatest(f"_l_{name}", f"_c_{name}") if name in highest
+         else F.col(f"_l_{name}") + F.col(f"_c_{name}") for name in names})
+    return joined.drop(_B, *[f"_{p}_{n}" for p in "xlc" for n in names])
 
 
 def gap_segments(df: DataFrame, keys: Sequence[str], order: Sequence[str], ts: str,

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from .. import config
 from ..functions.calendar import hour_bucket
 from ..functions.outcomes import reachable
-from ..functions.scans import carry_last, running_sums
+from ..functions.scans import running_sums
 from ..session import checkpoint_dir
 from ..sources.tables import read_table
 from .updates import distinct_updates
@@ -75,10 +75,10 @@ def _probe_features(probes: DataFrame, updates: DataFrame, results: DataFrame,
     bucket = hour_bucket(F.col("ts"))
     sums = running_sums(timeline, ["tg_id"], order,
                         {"cu": F.col("_u"), "cc": F.col("_c"), "cr": F.col("_r"),
-                         "cf": F.col("_f"), "cx": F.col("_x"), "cb": F.col("_b")}, bucket)
-    last = carry_last(sums, ["tg_id"], order, F.when(F.col("_u") == 1, F.col("ts")), bucket,
-                      "_last_update")
-    at = last.where(F.col("_tag") == 0)
+                         "cf": F.col("_f"), "cx": F.col("_x"), "cb": F.col("_b")}, bucket,
+                        # Rows come in the order of time, so the last update is the latest one.
+                        {"_last_update": F.when(F.col("_u") == 1, F.col("ts"))})
+    at = sums.where(F.col("_tag") == 0)
     now = at.where(F.col("_src") == 0).select(
         F.col("_seq").alias("probe_id"), "tg_id", "ts", "cu", "cc", "cr", "cf", "cx", "cb",
         "_last_update")

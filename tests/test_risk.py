@@ -32,6 +32,16 @@ def test_features_only_see_the_past(spark):
     assert row.days_since_update == 10.0 and row.account_days == 60.0 and row.has_source == 1.0
 
 
+def test_last_update_is_found_in_the_scan_that_counts(spark, monkeypatch):
+    none = [spark.createDataFrame([], SCHEMAS[name])
+            for name in ("updates", "send_results", "users", "unsubscriptions")]
+    probes = spark.createDataFrame([(1, 10, T0)], "probe_id long, tg_id long, ts timestamp")
+    made, sums = [], risk.running_sums
+    monkeypatch.setattr(risk, "running_sums", lambda *a, **k: made.append(sums(*a, **k)) or made[0])
+    assert risk._probe_features(probes, *none).first().days_since_update == 365.0
+    assert "_last_update" in made[0].columns
+
+
 def test_model_learns_a_planted_signal(spark):
     # Made-up histories: users who blocked the bot before are the ones who block again.
     rnd = random.Random(3)
