@@ -18,7 +18,7 @@ import json
 import sys
 from collections.abc import Iterator, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +28,9 @@ from .joins import broadcast_if_small
 
 # Rows of one key that a task goes through at a time.
 SLICE_ROWS = 50_000
+#: Arrow types of the results of a rule.
+_ARROW = {T.LongType: pa.int64(), T.IntegerType: pa.int32(), T.StringType: pa.string(), T.BooleanType: pa.bool_(),
+          T.DoubleType: pa.float64()}
 
 
 def ship_by_value(*modules: str) -> None:
@@ -97,46 +100,70 @@ def _fold(df: DataFrame, keys: list[str], order: Sequence[str], inputs: list[str
     added = [*(outputs or []), *([("end", T.StringType())] if ends else [])]
     schema = T.StructType([fields[c] for c in given] + [T.StructField(n, t, True) for n, t in added])
     columns = list(dict.fromkeys([*keys, *inputs, *([start] if start else [])]))
+    at_start = columns.index(start) if start else None
     names, nk, ni = schema.names, len(keys), len(keys) + len(inputs)
     ordered = _co_locate(df.select(*dict.fromkeys([*columns, *order])), keys, order)
     ship_rule(rule)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, state, entered = None, None, None
-        rows: list[tuple] = []
-
-        def finish() -> None:
-            """Put the state in which a key ends on its last row, or in a row of its own."""
-            if not ends or current is None:
-                return
-            if outputs is None:
-                rows.append((*current, *([entered] if start else []), pack_state(state)))
-            else:
-                rows[-1] = (*rows[-1][:-1], pack_state(state))
-
-        for pdf in batches:
-            if pdf.empty:
+    types = [_ARROW[type(t)] for _, t in outputs or []]
+
+    def marked(rows: pa.RecordBatch, results: list[tuple], finals: list[str | None]) -> pa.RecordBatch:
+        """Rows as they came, with their results; only these are built anew."""
+        arrays = [rows.column(i) for i in range(ni)]
+        arrays += [pa.array(values, t) for values, t in zip(zip(*results), types)]
+        return pa.RecordBatch.from_arrays(arrays + ([pa.array(finals, pa.string())] if ends else []), names=names)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, state = None, None
+        waiting = None  # the last row, which may still get its key's end
+        for batch in batches:
+            if not batch.num_rows:
                 continue
-            values = [pdf[c].astype(object).where(pdf[c].notna(), None).tolist() for c in columns]
-            for row in zip(*values):
+            results, finals = [], []
+            for row in zip(*[batch.column(i).to_pylist() for i in range(len(columns))]):
+                key = row[:nk]
+                if key != current:
+                    if ends and current is not None:
+                        if finals:
+                            finals[-1] = pack_state(state)
+                        else:
+                            waiting[2][0] = pack_state(state)
+                    current, entered = key, row[at_start] if start else None
+                    state = rule.start() if entered is None else json.loads(entered)
+                results.append(rule.step(state, row[nk:ni]))
+                finals.append(None)
+            if waiting:
+                yield marked(*waiting)
+            if ends:
+                waiting = batch.slice(batch.num_rows - 1), results[-1:], finals[-1:]
+                batch, results, finals = batch.slice(0, batch.num_rows - 1), results[:-1], finals[:-1]
+            if results:
+                yield marked(batch, results, finals)
+        if waiting:
+            waiting[2][0] = pack_state(state)
+            yield marked(*waiting)
+
+    def run_to_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, state, entered, found = None, None, None, []
+        kinds = None
+        for batch in batches:
+            kinds = kinds or [batch.schema.field(c).type for c in names[:-1]] + [pa.string()]
+            for row in zip(*[batch.column(i).to_pylist() for i in range(len(columns))]):
                 key = row[:nk]
                 if key != current:
-                    finish()
-                    current, entered = key, row[columns.index(start)] if start else None
+                    if current is not None:
+                        found.append((*current, *([entered] if start else []), pack_state(state)))
+                    current, entered = key, row[at_start] if start else None
                     state = rule.start() if entered is None else json.loads(entered)
-                results = rule.step(state, row[nk:ni])
-                if outputs is not None:
-                    rows.append((*row[:ni], *results, *([None] if ends else [])))
-            # The last row may still get its key's end.
-            done = len(rows) - (outputs is not None and ends)
-            if done > 0:
-                yield pd.DataFrame.from_records(rows[:done], columns=names)
-                rows = rows[done:]
-        finish()
-        if rows:
-            yield pd.DataFrame.from_records(rows, columns=names)
-
-    return ordered.mapInPandas(run, schema)
+                rule.step(state, row[nk:ni])
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(zip(*found), kinds)], names=names)
+                found = []
+        if current is not None:
+            last = (*current, *([entered] if start else []), pack_state(state))
+            yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(last, kinds)], names=names)
+
+    return ordered.mapInArrow(run_to_end if outputs is None else run, schema)
 
 
 def keyed_fold(df: DataFrame, keys: Sequence[str], order: Sequence[str], inputs: Sequence[str], rule: Rule,

@@ -85,3 +85,22 @@ def test_rows_are_worked_out_once_for_long_and_short_keys(spark):
     out = folds.sliced_fold(timed.mapInPandas(prepare, timed.schema), ["tg_id"], ["event_id", "t_us"],
                             stateful.RateLimitMachine(2.0, 10.0, 5), [("verdict", T.StringType())], 300, timed)
     assert len(out.collect()) == seen.value == 1020
+
+
+class _Last(folds.Rule):
+    """Each row's value, or the key's last one where there is none."""
+
+    def start(self):
+        return {"value": None}
+
+    def step(self, state, values):
+        if values[0] is not None:
+            state["value"] = values[0]
+        return (state["value"],)
+
+
+def test_whole_numbers_stay_exact_beside_nulls(spark):
+    large = (1 << 60) + 1
+    rows = spark.createDataFrame([(1, 1, large), (1, 2, None), (2, 1, None)], "k long, n long, value long")
+    got = folds.keyed_fold(rows, ["k"], ["n"], ["value"], _Last(), [("last", T.LongType())])
+    assert sorted(got.collect(), key=str) == [(1, large, large), (1, None, large), (2, None, None)]
